@@ -1,0 +1,82 @@
+"""Save a layer-table image network as ONNX, so that a fine-tuned model can run wherever a pretrained one does."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+
+from pixelframe.kernels.backbones import EMBEDDING, FEATURE_MAP, LOGITS, LayerBackbone
+from pixelframe.sources.model_files import write_model_bytes
+
+# The field numbers of the messages in the public ONNX protocol-buffer schema, and the enum values used here.
+_FIELDS = {
+    "model": {"ir_version": 1, "graph": 7, "opset_import": 8},
+    "opset": {"version": 2},
+    "graph": {"node": 1, "name": 2, "initializer": 5, "input": 11, "output": 12},
+    "node": {"input": 1, "output": 2, "op_type": 4, "attribute": 5},
+    "attribute": {"name": 1, "ints": 8, "type": 20},
+    "tensor": {"dims": 1, "data_type": 2, "name": 8, "raw_data": 9},
+    "value": {"name": 1, "type": 2},
+    "type": {"tensor_type": 1},
+    "tensor_type": {"elem_type": 1},
+}
+_FLOAT, _INTS = 1, 7
+_IR_VERSION, _OPSET = 8, 13
+
+
+def write_onnx(model: LayerBackbone, path: str) -> None:
+    """Write a graph from normalised, channels-first 'images' to 'feature_map', 'embedding' and any head's 'logits'."""
+    nodes, tensors, current = [], [], "images"
+    for layer in model.trunk:
+        filters = layer.weights.reshape(layer.kernel, layer.kernel, -1, len(layer.bias)).transpose(3, 2, 0, 1)
+        weights, bias, sums = (f"{layer.name}.{part}" for part in ("weights", "bias", "sums"))
+        strides = _message("attribute", name="strides", ints=[layer.kernel] * 2, type=_INTS)
+        tensors += [_tensor(weights, filters), _tensor(bias, layer.bias)]
+        nodes.append(_node("Conv", [current, weights, bias], sums, strides))
+        current = f"{layer.name}.output"
+        nodes.append(_node("Relu" if layer.activation == "relu" else "Identity", [sums], current))
+    nodes += [
+        _node("Identity", [current], FEATURE_MAP),
+        _node("GlobalAveragePool", [current], "pooled"),
+        _node("Flatten", ["pooled"], EMBEDDING),
+    ]
+    outputs = [FEATURE_MAP, EMBEDDING]
+    for head in model.layers[len(model.trunk) :]:
+        tensors += [_tensor("head.weights", head.weights), _tensor("head.bias", head.bias)]
+        nodes.append(_node("Gemm", [EMBEDDING, "head.weights", "head.bias"], LOGITS))
+        outputs.append(LOGITS)
+    ends = {"input": _value("images"), "output": [_value(name) for name in outputs]}
+    graph = _message("graph", name="backbone", node=nodes, initializer=tensors, **ends)
+    opset = _message("opset", version=_OPSET)
+    write_model_bytes(_message("model", ir_version=_IR_VERSION, graph=graph, opset_import=opset), path)
+
+
+def _node(operation: str, inputs: Sequence[str], output: str, *attributes: bytes) -> bytes:
+    return _message("node", input=list(inputs), output=output, op_type=operation, attribute=list(attributes))
+
+
+def _tensor(name: str, values: np.ndarray) -> bytes:
+    return _message("tensor", dims=[*values.shape], data_type=_FLOAT, name=name, raw_data=values.astype("<f4").tobytes())
+
+
+def _value(name: str) -> bytes:
+    return _message("value", name=name, type=_message("type", tensor_type=_message("tensor_type", elem_type=_FLOAT)))
+
+
+def _message(kind: str, **fields: object) -> bytes:
+    """Protocol-buffer wire format for fields that hold integers, text, bytes or lists of them."""
+    parts = []
+    for name, values in fields.items():
+        tag = _FIELDS[kind][name] << 3
+        for value in values if isinstance(values, list) else [values]:
+            if isinstance(value, int):
+                parts += [_varint(tag), _varint(value)]
+            else:
+                content = value.encode() if isinstance(value, str) else value
+                parts += [_varint(tag | 2), _varint(len(content)), content]
+    return b"".join(parts)
+
+
+def _varint(number: int) -> bytes:
+    return bytes([number]) if number < 0x80 else bytes([number & 0x7F | 0x80]) + _varint(number >> 7)
