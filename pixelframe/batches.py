@@ -73,6 +73,12 @@ def map_records(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tu
     return map_batches(df, apply, result_type)
 
 
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
+    """A DataFrame of a few rows. Built from Arrow it is a local relation, which needs no Python tasks."""
+    schema = DataType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(pa.Table.from_struct_array(pa.array(rows, to_arrow_type(schema))), schema)
+
+
 def to_vectors(lists: pa.Array) -> list[np.ndarray | None]:
     """One NumPy view per row of a numeric array column."""
     return [row.values.to_numpy(zero_copy_only=False) if row.is_valid else None for row in lists]

@@ -60,7 +60,8 @@ def is_valid() -> Column:
 def is_pixel_grid(grid: Column | str) -> Column:
     """Whether an array of rows is a non-empty rectangle of values in 0..255; never null."""
     width = F.size(F.get(grid, 0))
-    return F.forall(grid, lambda row: F.size(row) == width) & all_between(F.flatten(grid), -1, 256)
+    holds_bytes = all_between(F.flatten(grid), F.lit(-1).cast("smallint"), F.lit(256).cast("smallint"))
+    return F.forall(grid, lambda row: F.size(row) == width) & holds_bytes
 
 
 def from_pixel_grid(grid: Column | str) -> Column:

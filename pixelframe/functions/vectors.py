@@ -6,18 +6,22 @@ import json
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pixelframe.batches import to_vectors, value_udf
+
 EMBEDDING_SIZE = 2048
 MIN_PROBABILITY = 1e-7
 
 
-def all_between(values: Column | str, low: float, high: float) -> Column:
+def all_between(values: Column | str, low: Column, high: Column) -> Column:
     """Whether an array is non-empty and every element lies strictly between two bounds; never null.
 
     This stays in generated code, which ``forall`` would leave. NaN sorts above everything, so the maximum reveals
-    it, and the search for an absent value gives null exactly when the array has a null element.
+    it, and the search for an absent value gives null exactly when the array has a null element. Bounds of a type
+    wider than the elements' cost a copy of the array.
     """
     inside = (F.array_min(values) > low) & (F.array_max(values) < high) & ~F.array_contains(values, low)
     return F.coalesce(inside, F.lit(False))
@@ -25,12 +29,26 @@ def all_between(values: Column | str, low: float, high: float) -> Column:
 
 def is_sound(vector: Column | str, size: int = EMBEDDING_SIZE) -> Column:
     """Whether a vector has exactly ``size`` elements, all non-null and finite; never null."""
-    return (F.size(vector) == size) & all_between(vector, -math.inf, math.inf)
+    infinity = F.lit(math.inf).cast("float")
+    return (F.size(vector) == size) & all_between(vector, -infinity, infinity)
+
+
+def _length(vector: np.ndarray) -> float:
+    return float(np.linalg.norm(vector.astype(np.float64)))
 
 
 def norm(vector: Column | str) -> Column:
-    """Euclidean length, computed in double precision."""
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value.cast("double") * value))
+    """Euclidean length in double precision. On long vectors NumPy beats ``aggregate``, which Spark interprets."""
+    return value_udf(_length, "double", to_vectors, rows=1024)(vector)
+
+
+def with_norm(vector: Column | str) -> Column:
+    """A struct of a float vector's ``values`` and its ``norm``, for a vector that another UDF has just made."""
+
+    def measured(values: np.ndarray) -> tuple:
+        return values, _length(values)
+
+    return value_udf(measured, "values array<float>, norm double", to_vectors, rows=1024)(vector)
 
 
 def position_weighted_sum(vector: Column | str) -> Column:

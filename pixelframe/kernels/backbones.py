@@ -71,10 +71,21 @@ class LayerBackbone:
             return replace(self, layers=stem), [last]
         return self.without_head(), []
 
+    def rescaled(self, scales: tuple[float, float, float]) -> LayerBackbone:
+        """The same function of an image, written for inputs that are multiplied by other ``scales``."""
+        first, *rest = self.layers
+        ratios = np.tile(np.float32(self.spec.scales) / np.float32(scales), first.kernel**2)
+        first = replace(first, weights=first.weights * ratios[:, None])
+        return LayerBackbone([first, *rest], replace(self.spec, scales=scales))
+
     @cached_property
     def _on_bytes(self) -> Network:
-        """The layers in double precision, with the input's means and scales folded into the first."""
-        first, *rest = (layer.astype(np.float64) for layer in self.layers)
+        """The layers with the input's means and scales folded into the first.
+
+        They run in double precision, but for the last convolution, which is the widest and whose errors average out.
+        """
+        first = self.layers[0].astype(np.float64)
+        rest = [layer.astype(np.float32 if layer is self.trunk[-1] else np.float64) for layer in self.layers[1:]]
         weights = first.weights * np.tile(self.spec.scales, first.kernel**2)[:, None]
         bias = first.bias - np.tile(self.spec.means, first.kernel**2) @ weights
         return [replace(first, weights=weights, bias=bias), *rest]

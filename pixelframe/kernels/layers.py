@@ -53,13 +53,13 @@ class Layer:
         return tiles.swapaxes(2, 3).reshape(shape)
 
     def activate(self, gathered: np.ndarray) -> np.ndarray:
-        values = gathered.reshape(-1, gathered.shape[-1]) @ self.weights
+        values = gathered @ self.weights
         values += self.bias
         if self.activation == "relu":
             np.maximum(values, np.zeros_like(self.bias), out=values)
         elif self.activation == "softmax":
             values = softmax(values)
-        return values.reshape(*gathered.shape[:-1], -1)
+        return values
 
 
 Network = Sequence[Layer]

@@ -51,7 +51,8 @@ def _transpose(image: np.ndarray) -> np.ndarray:
 def _resample_rows(image: np.ndarray, n_rows: int) -> np.ndarray:
     rows = image.reshape(len(image), -1)
     result = np.empty((n_rows, rows.shape[1]), np.int16)
-    for outputs, inputs, weights in _weight_bands(len(image), n_rows):
+    is_thumbnail = len(rows) <= 64 and rows.shape[1] <= 256
+    for outputs, inputs, weights in _weight_bands(len(rows), n_rows, n_rows if is_thumbnail else _BAND_ROWS):
         band = weights @ rows[inputs].astype(np.float64)
         band += 0.5
         result[outputs] = band
@@ -59,8 +60,8 @@ def _resample_rows(image: np.ndarray, n_rows: int) -> np.ndarray:
     return result.astype(np.uint8).reshape(n_rows, *image.shape[1:])
 
 
-@lru_cache(maxsize=256)
-def _weight_bands(n_in: int, n_out: int) -> list[tuple[slice, slice, np.ndarray]]:
+@lru_cache(maxsize=128)
+def _weight_bands(n_in: int, n_out: int, band_rows: int) -> list[tuple[slice, slice, np.ndarray]]:
     """The non-zero blocks of the matrix that resamples one axis by cubic convolution (Keys, 1981; a = -0.5).
 
     Weights are multiples of 2^-22, so their products with bytes add up exactly in double precision, in any order.
@@ -68,14 +69,14 @@ def _weight_bands(n_in: int, n_out: int) -> list[tuple[slice, slice, np.ndarray]
     step = n_in / n_out
     stretch = max(step, 1.0)
     bands = []
-    for first in range(0, n_out, _BAND_ROWS):
-        centres = (np.arange(first, min(first + _BAND_ROWS, n_out)) + 0.5) * step
+    for first in range(0, n_out, band_rows):
+        centres = (np.arange(first, min(first + band_rows, n_out)) + 0.5) * step
         low, high = max(int(centres[0] - 2 * stretch), 0), min(int(centres[-1] + 2 * stretch) + 1, n_in)
         t = np.abs(np.arange(low, high) + 0.5 - centres[:, None]) / stretch
         kernel = np.select([t < 1, t < 2], [(1.5 * t - 2.5) * t * t + 1, ((-0.5 * t + 2.5) * t - 4) * t + 2])
         units = _WEIGHT_UNIT * kernel / kernel.sum(axis=1, keepdims=True)
         weights = np.trunc(units + np.copysign(0.5, units)) / _WEIGHT_UNIT
-        bands.append((slice(first, first + _BAND_ROWS), slice(low, high), weights))
+        bands.append((slice(first, first + band_rows), slice(low, high), weights))
     return bands
 
 

@@ -1,4 +1,4 @@
-"""Class centres of feature vectors: their statistics, nearest-centre search and k-means."""
+"""Class centres of feature vectors: group means, nearest-centre search and k-means."""
 
 from __future__ import annotations
 
@@ -9,8 +9,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import Broadcast
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,16 +23,6 @@ _ROWS_PER_BATCH = 1024
 _NAME_BYTES = 1024
 
 
-def position_statistics(df: DataFrame, by: str = "label", vectors: str = "features") -> DataFrame:
-    """Per group and vector position: the count, the mean and the sample standard deviation (null for one vector)."""
-    summary = Summarizer.metrics("count", "mean", "std").summary(array_to_vector(F.col(vectors)))
-    groups = df.groupBy(by).agg(summary.alias("summary"))
-    pairs = F.arrays_zip(*(vector_to_array(F.col("summary")[name]).alias(name) for name in ("mean", "std")))
-    positions = groups.select(by, F.col("summary.count").alias("n_vectors"), F.posexplode(pairs).alias("feature_no", "at"))
-    std = F.when(F.col("n_vectors") > 1, F.col("at.std"))
-    return positions.select(by, "feature_no", "n_vectors", F.col("at.mean").alias("mean_value"), std.alias("std_value"))
-
-
 def group_means(df: DataFrame, by: str = "label", vectors: str = "features") -> DataFrame:
     """``(name, centre)``: the mean vector for each non-null value of a string column."""
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,3 +40,14 @@ def coverage(photos: DataFrame, stored: DataFrame, size: int = EMBEDDING_SIZE) -
         .otherwise("current")
     )
     return with_label(origins).groupBy("label").agg(*(F.count_if(state == name).alias(f"n_{name}") for name in STATES))
+
+
+def position_statistics(df: DataFrame, by: str = "label", vectors: str = "features") -> DataFrame:
+    """Per group and vector position: the count, the mean and the sample standard deviation (null for one vector)."""
+    summary = Summarizer.metrics("count", "mean", "std").summary(array_to_vector(F.col(vectors)))
+    groups = df.groupBy(by).agg(summary.alias("summary"))
+    pairs = F.arrays_zip(*(vector_to_array(F.col("summary")[name]).alias(name) for name in ("mean", "std")))
+    n_vectors = F.col("summary.count").alias("n_vectors")
+    positions = groups.select(by, n_vectors, F.posexplode(pairs).alias("feature_no", "at"))
+    std = F.when(F.col("n_vectors") > 1, F.col("at.std"))
+    return positions.select(by, "feature_no", "n_vectors", F.col("at.mean").alias("mean_value"), std.alias("std_value"))

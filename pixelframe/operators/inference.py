@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pixelframe.batches import batch_udf, from_matrix, matrix_udf
 from pixelframe.functions.images import image, tensor_udf, unpack_images
 from pixelframe.kernels import pixels
 from pixelframe.kernels.backbones import EMBEDDING, FEATURE_MAP, PROBABILITIES, Backbone
+from pixelframe.kernels.layers import Network, forward
 from pixelframe.operators.images import valid_images
 
 BATCH_SIZE = 32
@@ -61,6 +62,15 @@ def apply_model(vectors: Column | str, weights: object, build: Callable[[object]
     return matrix_udf(predict, "float")(vectors)
 
 
+def run_layers(vectors: Column | str, network: Network) -> Column:
+    """A dense network's outputs. They are computed in double precision, so equal inputs round to equal floats."""
+
+    def build(layers: Network) -> Predict:
+        return partial(forward, [layer.astype(np.float64) for layer in layers])
+
+    return apply_model(vectors, network, build)
+
+
 def top_classes(probabilities: Column | str, n: int) -> Column:
     """The ``n`` most probable ``(class_no, probability)`` in descending order, the lower class first on ties."""
 

@@ -37,10 +37,15 @@ def mark_conflicts(objects: DataFrame, among: DataFrame | None = None) -> DataFr
     ``among`` may give a cheaper source of the same keys.
     """
     keys = (objects if among is None else among).select("object_key").where(paths.is_safe_key("object_key"))
-    parents = keys.select(paths.parent_folder("object_key").alias("parent")).distinct()
-    folders = parents.select(F.explode(paths.enclosing_folders("parent")).alias("folder")).distinct()
-    conflicts = keys.join(folders, F.concat("object_key", F.lit("/")) == F.col("folder"), "left_semi")
-    marks = broadcast_if_small(conflicts.withColumn("is_conflict", F.lit(True)))
+    # Every key names itself as if it were a folder, at place 0, and then the folders that it needs.
+    names = F.array_prepend(paths.enclosing_folders("object_key"), F.concat("object_key", F.lit("/")))
+    conflicts = (
+        keys.select(F.posexplode(names).alias("place", "name"))
+        .groupBy("name")
+        .agg(((F.min("place") == 0) & (F.max("place") > 0)).alias("is_conflict"))
+        .where("is_conflict")
+    )
+    marks = broadcast_if_small(conflicts.select(F.left("name", F.length("name") - 1).alias("object_key"), "is_conflict"))
     return objects.join(marks, "object_key", "left").fillna({"is_conflict": False})
 
 

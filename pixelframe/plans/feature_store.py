@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelframe.functions.images import image
-from pixelframe.functions.vectors import arg_max, norm
+from pixelframe.functions.vectors import arg_max, with_norm
 from pixelframe.kernels.backbones import EMBEDDING, PROBABILITIES, Backbone
 from pixelframe.operators.images import valid_images
 from pixelframe.operators.inference import embed, model_outputs
 from pixelframe.operators.labels import with_label
-from pixelframe.runtime import broadcast_if_small, spread, task_limit
+from pixelframe.runtime import broadcast_if_small, full_parallelism, spread
 from pixelframe.sources.folders import Folder
 from pixelframe.sources.keyed_table import KeyedTable
 
@@ -20,7 +20,8 @@ _FEATURE_COLUMNS = "origin string, label string, features array<float>, feature_
 
 def with_embedding(df: DataFrame, images: Column | str, model: Backbone) -> DataFrame:
     """Add ``label``, the embedding ``features`` and its length ``feature_norm``; null for an invalid image."""
-    return with_label(df).withColumn("features", embed(images, model)).withColumn("feature_norm", norm("features"))
+    embedded = with_label(df).withColumn("_out", with_norm(embed(images, model)))
+    return embedded.withColumns({"features": F.col("_out.values"), "feature_norm": F.col("_out.norm")}).drop("_out")
 
 
 def embed_photos(photos: DataFrame, model: Backbone) -> DataFrame:
@@ -30,7 +31,8 @@ def embed_photos(photos: DataFrame, model: Backbone) -> DataFrame:
 
 def embed_and_classify(photos: DataFrame, model: Backbone) -> DataFrame:
     """Each valid photo's embedding, most probable class and that class's probability, from one run of the model."""
-    results = with_label(valid_images(photos)).withColumn("out", model_outputs(image(), model, (EMBEDDING, PROBABILITIES)))
+    outputs = model_outputs(image(), model, (EMBEDDING, PROBABILITIES))
+    results = with_label(valid_images(photos)).withColumn("out", outputs)
     features, probabilities = F.col("out")[EMBEDDING], F.col("out")[PROBABILITIES]
     return results.select(
         "origin",
@@ -80,5 +82,5 @@ def merge_changes(table: KeyedTable, arrivals: DataFrame, model: Backbone) -> No
         .agg(F.max_by(change, F.struct("event_time", "arrival_id")).alias("change"))
         .select("origin", "change.*")
     )
-    changes = with_embedding(latest.repartition(task_limit(arrivals.sparkSession), "origin"), "image", model)
-    table.merge(changes, deleted=F.col("features").isNull())
+    with full_parallelism(arrivals.sparkSession):
+        table.merge(with_embedding(latest, "image", model), deleted=F.col("features").isNull())

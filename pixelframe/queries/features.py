@@ -70,7 +70,7 @@ FROM ({SOUND_VECTORS})"""
 
 def class_centroids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each class's mean vector and its spread, position by position."""
-    return centres.position_statistics(vectors(spark, sf_dir))
+    return features.position_statistics(vectors(spark, sf_dir))
 
 
 CLASS_CENTROIDS_SQL = f"""

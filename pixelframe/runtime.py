@@ -8,7 +8,7 @@ import uuid
 import weakref
 import zipfile
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 from pyspark import Broadcast, SparkContext
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pixelframe.sources.folders import Folder
 
+BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 << 20
 
 _contexts_with_package: weakref.WeakSet[SparkContext] = weakref.WeakSet()
@@ -106,15 +107,20 @@ def spread(scan: DataFrame, *keys: Column | str) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() > n_cores else scan.repartition(n_cores, *keys)
 
 
-def broadcast_if_small(keys: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def full_parallelism(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, keep small shuffle partitions apart; their rows cost far more than their bytes suggest."""
+    return default_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"})
+
+
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
     """Measure a table of join keys, and mark it for a broadcast join if it fits and a sort-merge join if not.
 
     Adaptive execution would come to the same choice only after shuffling the other side, which holds the pixels.
     """
-    keys = materialize(keys)
-    row_bytes = sum(F.coalesce(F.octet_length(keys[name].cast("string")), F.lit(0)) + 16 for name in keys.columns)
-    n_bytes = keys.agg(F.sum(row_bytes)).first()[0] or 0
-    return keys.hint("broadcast" if n_bytes <= max_bytes else "merge")
+    head = keys.limit(BROADCAST_ROWS + 1).toArrow()
+    if len(head) > BROADCAST_ROWS or head.nbytes > BROADCAST_BYTES:
+        return keys.hint("merge")
+    return F.broadcast(keys.sparkSession.createDataFrame(head, keys.schema))
 
 
 def ship_package(spark: SparkSession) -> None:

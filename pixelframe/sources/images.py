@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pixelframe.batches import value_udf
 from pixelframe.functions import paths
 from pixelframe.functions.images import FIELDS
-from pixelframe.runtime import cores
+from pixelframe.runtime import cores, default_settings, task_limit
 from pixelframe.sources.folders import Folder
 from pixelframe.sources.tables import file_stream_options
 
@@ -33,6 +33,7 @@ _READ_OPTIONS = {
 
 # Spark puts at most 32 files in a split, however small they are, which is too little work for a task.
 _SPLITS_PER_TASK = 32
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 _PNG_START, _PNG_END = b"\x89PNG", b"IEND\xaeB`\x82"
 _JPEG_START, _JPEG_SCAN, _JPEG_END = b"\xff\xd8", b"\xff\xda", b"\xff\xd9"
@@ -56,7 +57,8 @@ def read_images(
     if on_invalid not in ON_INVALID:
         raise ValueError(f"on_invalid must be one of {ON_INVALID}, not {on_invalid!r}")
     folders = [Folder.at(root) for root in ([roots] if isinstance(roots, str) else roots)]
-    files = spark.read.format("image").options(**_READ_OPTIONS).load([_pattern(folder) for folder in folders])
+    with default_settings(spark, {_LISTING_TASKS: task_limit(spark)}):
+        files = spark.read.format("image").options(**_READ_OPTIONS).load([_pattern(folder) for folder in folders])
     if depth is not None:
         ancestor = F.regexp_replace(_file_path(), rf"(/[^/]*){{{depth + 1}}}\z", "")
         files = files.where(ancestor.isin([folder.path for folder in folders]))
@@ -70,7 +72,12 @@ def read_images(
 def stream_images(
     spark: SparkSession, root: str, *, base: str | None = None, files_per_batch: int = 100_000
 ) -> DataFrame:
-    """Each file below ``root`` once, as it appears. Undecodable files are kept and marked as in a batch read."""
+    """Each file below ``root`` once, as it appears. Undecodable files are kept and marked as in a batch read.
+
+    Spark looks up each file of each batch in a task of its own, so this limits the session's listing tasks to its
+    cores, unless a limit has been set.
+    """
+    spark.conf.set(_LISTING_TASKS, spark.conf.get(_LISTING_TASKS, None) or cores(spark))
     folder = Folder.at(root)
     reader = spark.readStream.format("image").options(**_READ_OPTIONS, **file_stream_options(files_per_batch))
     schema = "image struct<origin: string, height: int, width: int, nChannels: int, mode: int, data: binary>"

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from pixelframe.batches import small_table
 from pixelframe.runtime import broadcast_if_small
 from pixelframe.sources.folders import Folder
 
@@ -35,7 +36,7 @@ class KeyedTable:
         """The current rows. While the changed keys are few enough to broadcast, the snapshot is not shuffled."""
         live = self._live_folders()
         if not live:
-            return self.spark.createDataFrame([], self.schema)
+            return small_table(self.spark, [], self.schema)
         rows = self._scan(live[:1])
         if len(live) > 1:
             changes = self._scan(live[1:])
