@@ -1,7 +1,7 @@
 """The border between Spark and NumPy: Arrow UDFs with bounded batches, and copy-free views of their columns."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -81,7 +81,9 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType |
 
 def to_vectors(lists: pa.Array) -> list[np.ndarray | None]:
     """One NumPy view per row of a numeric array column."""
-    return [row.values.to_numpy(zero_copy_only=False) if row.is_valid else None for row in lists]
+    values, ends = lists.flatten().to_numpy(zero_copy_only=False), np.cumsum(lists.value_lengths().fill_null(0))
+    spans = zip(pairwise([0, *ends.tolist()]), lists.is_valid().to_pylist())
+    return [values[start:end] if is_valid else None for (start, end), is_valid in spans]
 
 
 def to_matrix(vectors: pa.Array) -> np.ndarray:

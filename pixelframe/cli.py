@@ -90,8 +90,9 @@ def download(spark: SparkSession, args: Namespace) -> None:
 
 def upload(spark: SparkSession, args: Namespace) -> None:
     """Copy the files of a tree that pass a name filter, under keys that start with the tree's own name."""
-    receipts = mirror.upload_tree(spark, args.root, args.destination, args.name_contains, args.only_changed, args.verify)
-    _show_outcomes(receipts)
+    _show_outcomes(
+        mirror.upload_tree(spark, args.root, args.destination, args.name_contains, args.only_changed, args.verify)
+    )
 
 
 def build_parser() -> ArgumentParser:

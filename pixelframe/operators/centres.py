@@ -9,13 +9,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelframe.batches import Batches, batch_udf, packed, slices, to_matrix, value_udf
 from pixelframe.functions.vectors import EMBEDDING_SIZE
 from pixelframe.operators.sums import PartialSums, sum_by_key
-from pixelframe.runtime import BROADCAST_BYTES, cached, materialize, scratch_folder, task_limit
+from pixelframe.runtime import BROADCAST_BYTES, broadcast_model, cached, materialize, scratch_folder, task_limit
 from pixelframe.sources.folders import Folder
 
 _PAGE_ROWS = 2048
@@ -73,7 +73,7 @@ class Centres:
         if len(head) > max_rows:
             return cls._store(centres)
         points = [row.values.to_numpy() for row in head["centre"]]
-        return cls._broadcast(centres.sparkSession, dict(zip(head["name"].to_pylist(), points)))
+        return cls._broadcast(dict(zip(head["name"].to_pylist(), points)))
 
     def nearest(self, vectors: Column | str, other_than: Column | str | None = None) -> Column:
         """``(name, square_distance)`` of the closest centre, the first name on ties; nulls if there is none."""
@@ -100,20 +100,19 @@ class Centres:
 
     def moved_to(self, sums: PartialSums) -> Centres:
         """Each centre at the mean of its counted sum; a centre without one stays where it is."""
-        spark = sums.rows.sparkSession
         if isinstance(self.pages, Folder):
-            old = spark.read.parquet(self.pages.uri()).withColumnRenamed("centre", "old")
+            old = sums.rows.sparkSession.read.parquet(self.pages.uri()).withColumnRenamed("centre", "old")
             both = old.join(_means(sums), "name", "left")
             return self._store(both.select("name", F.coalesce("centre", "old").alias("centre")))
         points = {name: page.points[slot] for page in self.pages.value for name, slot in zip(page.names, page.slots)}
         points |= {name: total[:-1] / total[-1] for name, total in sums.collect(self.n_bytes).items()}
-        return self._broadcast(spark, points)
+        return self._broadcast(points)
 
     @classmethod
-    def _broadcast(cls, spark: SparkSession, points: dict[str, np.ndarray]) -> Centres:
+    def _broadcast(cls, points: dict[str, np.ndarray]) -> Centres:
         items = list(points.items())
         pages = [_Page(*zip(*items[start : start + _PAGE_ROWS])) for start in range(0, len(items), _PAGE_ROWS)]
-        return cls(spark.sparkContext.broadcast(pages), sum(len(name) + point.nbytes for name, point in items))
+        return cls(broadcast_model(pages), sum(len(name) + point.nbytes for name, point in items))
 
     @classmethod
     def _store(cls, centres: DataFrame) -> Centres:

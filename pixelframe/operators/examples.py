@@ -18,9 +18,9 @@ def is_well_formed(side: int = DIGIT_SIDE) -> Column:
     return (F.size("pixels") == side) & (F.size(F.get("pixels", 0)) == side) & is_pixel_grid("pixels")
 
 
-def pixel_features() -> Column:
-    """``pixels`` row by row, scaled to 0..1."""
-    return unit_scale(F.flatten("pixels"))
+def pixel_features(grid: Column | str = "pixels") -> Column:
+    """A grid's values row by row, scaled to 0..1."""
+    return unit_scale(F.flatten(grid))
 
 
 def labelled_vectors(grids: DataFrame, side: int = DIGIT_SIDE, n_classes: int = DIGIT_CLASSES) -> DataFrame:

@@ -11,7 +11,7 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixelframe.batches import batch_udf, from_matrix, matrix_udf
@@ -20,6 +20,7 @@ from pixelframe.kernels import pixels
 from pixelframe.kernels.backbones import EMBEDDING, FEATURE_MAP, PROBABILITIES, Backbone
 from pixelframe.kernels.layers import Network, forward
 from pixelframe.operators.images import valid_images
+from pixelframe.runtime import broadcast_model
 
 BATCH_SIZE = 32
 
@@ -43,7 +44,7 @@ def classify(images: Column | str, model: Backbone) -> Column:
 
 def model_outputs(images: Column | str, model: Backbone, outputs: Sequence[str]) -> Column:
     """A struct with several of 'feature_map', 'embedding' and 'probabilities', from one run of the model."""
-    handle = SparkSession.active().sparkContext.broadcast(model)
+    handle = broadcast_model(model)
 
     def infer(batch: pa.Array) -> pa.Array:
         return pa.StructArray.from_arrays(_infer(handle.value, batch, outputs), outputs)
@@ -53,7 +54,7 @@ def model_outputs(images: Column | str, model: Backbone, outputs: Sequence[str])
 
 def apply_model(vectors: Column | str, weights: object, build: Callable[[object], Predict]) -> Column:
     """Run any model on a column of vectors: ``build(weights)`` gives a function from a batch to its outputs."""
-    handle = SparkSession.active().sparkContext.broadcast(weights)
+    handle = broadcast_model(weights)
     model = _Lazy(lambda: build(handle.value))
 
     def predict(batch: np.ndarray) -> np.ndarray:
@@ -101,7 +102,7 @@ def classes_by_label(images: DataFrame, model: Backbone) -> DataFrame:
 
 def colour_dependence(images: DataFrame, model: Backbone) -> DataFrame:
     """Per ``label``: how often the top class survives the loss of colour, and how far the embedding moves."""
-    handle = images.sparkSession.sparkContext.broadcast(model)
+    handle = broadcast_model(model)
 
     def compare(batch: pa.Array) -> pa.Array:
         network = handle.value
@@ -136,7 +137,7 @@ class _Lazy:
 
 
 def _one_output(images: Column | str, model: Backbone, output: str) -> Column:
-    handle = SparkSession.active().sparkContext.broadcast(model)
+    handle = broadcast_model(model)
 
     def infer(batch: pa.Array) -> pa.Array:
         return _infer(handle.value, batch, [output])[0]

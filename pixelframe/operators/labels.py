@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pixelframe.functions.paths import folder_label
 from pixelframe.operators.ranking import with_position
+from pixelframe.runtime import broadcast_if_small
 
 
 def with_label(df: DataFrame) -> DataFrame:
@@ -25,4 +26,5 @@ def index_labels(df: DataFrame) -> DataFrame:
 
 def with_label_index(df: DataFrame) -> DataFrame:
     """Add ``label_index`` to every row; it is null for a null label."""
-    return df.join(index_labels(df).drop("n_rows"), "label", "left").select(*df.columns, "label_index")
+    numbers = broadcast_if_small(index_labels(df).drop("n_rows"))
+    return df.join(numbers, "label", "left").select(*df.columns, "label_index")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pixelframe.batches import Batches, matrix_udf, slices, to_matrix
 from pixelframe.functions.vectors import EMBEDDING_SIZE
 from pixelframe.operators.sums import sum_over_tasks
+from pixelframe.runtime import broadcast_model
 from pixelframe.sources.model_files import read_arrays, write_arrays
 
 MAX_SIZE = 4096
@@ -43,7 +44,7 @@ class PrincipalAxes:
 
     def project(self, vectors: Column | str) -> Column:
         """The dot products with the axes. As in Spark ML, vectors are not centred first."""
-        handle = SparkSession.active().sparkContext.broadcast(self.axes)
+        handle = broadcast_model(self.axes)
 
         def coordinates(batch: np.ndarray) -> np.ndarray:
             return _row_products(batch, handle.value)
@@ -56,7 +57,7 @@ class PrincipalAxes:
 
     def with_losses(self, df: DataFrame, vectors: Column | str = "features") -> DataFrame:
         """Add each centred vector's squared length, ``total_square``, and the part off the axes, ``lost_square``."""
-        handle = df.sparkSession.sparkContext.broadcast(self)
+        handle = broadcast_model(self)
         loses_nothing = self.n_vectors <= len(self.eigenvalues) + 1
 
         def squares(batch: np.ndarray) -> np.ndarray:

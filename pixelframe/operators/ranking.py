@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixelframe.functions.vectors import constant_array
-from pixelframe.runtime import materialize
+from pixelframe.runtime import broadcast_if_small, materialize
 
 # monotonically_increasing_id() keeps the position within the partition in its low 33 bits.
 _POSITION_BITS = 33
@@ -27,9 +27,10 @@ def with_position(df: DataFrame, name: str, *order: Column | str) -> DataFrame:
 
 def with_descending_rank(df: DataFrame, name: str, score: str) -> DataFrame:
     """One plus the number of rows with a strictly higher non-null ``score``, so that ties share a rank."""
-    placed = with_position(df, name, F.desc(score))
-    ranks = placed.groupBy(score).agg((F.min(name) + 1).cast("int").alias(name))
-    return placed.drop(name).join(ranks, score).select(*df.columns, name)
+    # The hash lets the sort split a large tie among tasks.
+    placed = with_position(df, name, F.desc(score), F.xxhash64(*df.columns))
+    ranks = materialize(placed.groupBy(score).agg((F.min(name) + 1).cast("int").alias(name)))
+    return placed.drop(name).join(broadcast_if_small(ranks), score).select(*df.columns, name)
 
 
 def first_n(df: DataFrame, n: int, key: str) -> DataFrame:

@@ -7,29 +7,21 @@ jobs materialize them, and streams hand them to a sink.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from enum import Enum
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelframe.batches import map_records
 from pixelframe.functions import paths
-from pixelframe.runtime import broadcast_if_small
+from pixelframe.runtime import broadcast_if_small, materialize
 from pixelframe.sources.folders import Folder
 
 RECEIPT_SCHEMA = "object_key string, outcome string, n_bytes bigint, content_md5 string"
 
 
-class Keep(Enum):
-    """Which files at the destination are left untouched."""
-
-    NOTHING = "nothing"
-    SAME_SIZE = "same-size"
-    SAME_BYTES = "same-bytes"
-
-
 def mark_conflicts(objects: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """Add ``is_conflict``: a bucket may hold both ``a`` and ``a/b``, but on a disk ``a`` has to be the folder.
 
@@ -44,28 +36,67 @@ def mark_conflicts(objects: DataFrame, among: DataFrame | None = None) -> DataFr
         .groupBy("name")
         .agg(((F.min("place") == 0) & (F.max("place") > 0)).alias("is_conflict"))
         .where("is_conflict")
+        .select(F.left("name", F.length("name") - 1).alias("object_key"), "is_conflict")
     )
-    marks = broadcast_if_small(conflicts.select(F.left("name", F.length("name") - 1).alias("object_key"), "is_conflict"))
-    return objects.join(marks, "object_key", "left").fillna({"is_conflict": False})
+    return objects.join(broadcast_if_small(conflicts), "object_key", "left").fillna({"is_conflict": False})
+
+
+def mark_stored(objects: DataFrame, destination: str, *, source: str | None = None, by_content: bool) -> DataFrame:
+    """Add ``is_stored``: null if the destination lacks the file, else whether its length, or its content, matches.
+
+    The verdicts are materialized before anything is written. A retried writer would otherwise find its own files,
+    and report them as having been there.
+    """
+    target, read = Folder.at(destination), _reader(source)
+    origin = None if source is None else Folder.at(source)
 
+    def matches(key: str, content: bytes | None) -> bool | None:
+        stored_size = target.size(key)
+        if stored_size is None:
+            return None
+        if stored_size != (origin.size(key) if origin else -1 if content is None else len(content)):
+            return False
+        return not by_content or _Digest(read(key, content) or ()).result() == _Digest(target.chunks(key)).result()
 
-def write_objects(
-    objects: DataFrame, destination: str, *, source: str | None = None, keep: Keep = Keep.NOTHING, verify: bool = True
-) -> DataFrame:
+    def compare(rows: Iterable[tuple]) -> Iterator[tuple]:
+        for key, refusal, _, content in rows:
+            is_stored = None if refusal else matches(key, content)
+            yield key, refusal == "conflict", is_stored, None if is_stored else content
+
+    schema = "object_key string, is_conflict boolean, is_stored boolean, content binary"
+    return materialize(map_records(_orders(objects), compare, schema))
+
+
+def write_objects(objects: DataFrame, destination: str, *, source: str | None = None, verify: bool = True) -> DataFrame:
     """Write each row under its ``object_key`` below ``destination``, and give a receipt for it.
 
     The bytes are the row's ``content`` or, with ``source``, the file of that key below that folder. ``outcome`` is
-    'rejected' for a key that could leave the destination, 'conflict' (see :func:`mark_conflicts`), 'folder',
-    'unreadable', 'created', 'replaced' or 'kept'. For the last three, ``n_bytes`` is the stored length and, with
-    ``verify``, ``content_md5`` is computed by reading the stored file back.
+    'rejected' for a key that could leave the destination, 'conflict' (after :func:`mark_conflicts`), 'folder',
+    'unreadable', 'kept' or 'replaced' (after :func:`mark_stored`), or 'copied'. With ``verify``, each file is read
+    back, must equal what was sent, and is described by ``n_bytes`` and ``content_md5``.
     """
-    refusal = F.when(~F.coalesce(paths.is_safe_key("object_key"), F.lit(False)), "rejected")
-    if "is_conflict" in objects.columns:
-        refusal = refusal.when(F.col("is_conflict"), "conflict")
-    content = F.col("content") if source is None else F.lit(None).cast("binary")
-    writer = _Writer(Folder.at(destination), None if source is None else Folder.at(source), keep, verify)
-    work = objects.select("object_key", refusal.alias("refusal"), content.alias("content"))
-    return map_records(work, writer.write_all, RECEIPT_SCHEMA)
+    target, read = Folder.at(destination), _reader(source)
+
+    def store(key: str, is_stored: bool | None, content: bytes | None) -> tuple:
+        if key.endswith("/"):
+            target.make_folder(key)
+            return "folder", None, None
+        chunks = () if is_stored else read(key, content)
+        if chunks is None:
+            return "unreadable", None, None
+        sent = _Digest(chunks)
+        if not is_stored:
+            target.write(key, sent if verify else chunks)
+        stored = _Digest(target.chunks(key)).result() if verify else (None, None)
+        if verify and not is_stored and stored != sent.result():
+            raise OSError(f"The stored file {key!r} differs from what was sent")
+        return {True: "kept", False: "replaced", None: "copied"}[is_stored], *stored
+
+    def write(rows: Iterable[tuple]) -> Iterator[tuple]:
+        for key, refusal, is_stored, content in rows:
+            yield (key, refusal, None, None) if refusal else (key, *store(key, is_stored, content))
+
+    return map_records(_orders(objects), write, RECEIPT_SCHEMA)
 
 
 def describe_files(manifest: DataFrame, root: str) -> DataFrame:
@@ -73,54 +104,55 @@ def describe_files(manifest: DataFrame, root: str) -> DataFrame:
     folder = Folder.at(root)
 
     def describe(keys: Iterable[tuple[str]]) -> Iterator[tuple]:
-        return ((key, *_measure(folder.chunks(key))) for (key,) in keys)
+        return ((key, *_Digest(folder.chunks(key)).result()) for (key,) in keys)
 
     return map_records(manifest.select("object_key"), describe, "object_key string, n_bytes bigint, content_md5 string")
 
 
-def _measure(chunks: Iterable[bytes]) -> tuple[int, str]:
-    n_bytes, digest = 0, hashlib.md5(usedforsecurity=False)
-    for chunk in chunks:
-        n_bytes += len(chunk)
-        digest.update(chunk)
-    return n_bytes, digest.hexdigest()
+def _orders(objects: DataFrame) -> DataFrame:
+    """``(object_key, refusal, is_stored, content)``, with nulls for the optional columns that are absent."""
 
+    def optional(name: str, kind: str) -> Column:
+        return F.col(name) if name in objects.columns else F.lit(None).cast(kind)
 
-@dataclass(frozen=True)
-class _Writer:
-    destination: Folder
-    source: Folder | None
-    keep: Keep
-    verify: bool
+    is_safe = F.coalesce(paths.is_safe_key("object_key"), F.lit(False))
+    return objects.select(
+        "object_key",
+        F.when(~is_safe, "rejected").when(optional("is_conflict", "boolean"), "conflict").alias("refusal"),
+        optional("is_stored", "boolean").alias("is_stored"),
+        optional("content", "binary").alias("content"),
+    )
 
-    def write_all(self, rows: Iterable[tuple[str, str | None, bytes | None]]) -> Iterator[tuple]:
-        for key, refusal, content in rows:
-            yield (key, refusal, None, None) if refusal else (key, *self._write(key, content))
 
-    def _write(self, key: str, content: bytes | None) -> tuple[str, int | None, str | None]:
-        if key.endswith("/"):
-            self.destination.make_folder(key)
-            return "folder", None, None
-        size = self._size(key, content)
-        if size is None:
-            return "unreadable", None, None
-        stored_size = self.destination.size(key)
-        if stored_size == size and self._may_stay(key, content):
-            outcome = "kept"
-        else:
-            self.destination.write(key, self._chunks(key, content))
-            outcome = "created" if stored_size is None else "replaced"
-        return (outcome, *_measure(self.destination.chunks(key))) if self.verify else (outcome, size, None)
-
-    def _may_stay(self, key: str, content: bytes | None) -> bool:
-        if self.keep is Keep.SAME_BYTES:
-            return _measure(self._chunks(key, content)) == _measure(self.destination.chunks(key))
-        return self.keep is Keep.SAME_SIZE
-
-    def _size(self, key: str, content: bytes | None) -> int | None:
-        if self.source:
-            return self.source.size(key)
-        return None if content is None else len(content)
-
-    def _chunks(self, key: str, content: bytes | None) -> Iterable[bytes]:
-        return self.source.chunks(key) if self.source else [content]
+def _reader(source: str | None) -> Callable[[str, bytes | None], Iterable[bytes] | None]:
+    """A function from a row's key and content to the object's bytes, or to None if they cannot be had."""
+    folder = None if source is None else Folder.at(source)
+
+    def read(key: str, content: bytes | None) -> Iterable[bytes] | None:
+        if folder is None:
+            return None if content is None else [content]
+        chunks = folder.chunks(key)
+        try:
+            return chain([next(chunks, b"")], chunks)
+        except (FileNotFoundError, PermissionError):
+            return None
+
+    return read
+
+
+class _Digest:
+    """Passes chunks on while counting and hashing them."""
+
+    def __init__(self, chunks: Iterable[bytes]):
+        self._chunks, self._n_bytes, self._md5 = iter(chunks), 0, hashlib.md5(usedforsecurity=False)
+
+    def __iter__(self) -> Iterator[bytes]:
+        for chunk in self._chunks:
+            self._n_bytes += len(chunk)
+            self._md5.update(chunk)
+            yield chunk
+
+    def result(self) -> tuple[int, str]:
+        """The length and hex MD5 of all chunks, including any that nobody has asked for."""
+        deque(self, maxlen=0)
+        return self._n_bytes, self._md5.hexdigest()

@@ -19,12 +19,12 @@ from pixelframe.batches import Batches, matrix_udf, slices, to_matrix
 from pixelframe.kernels.layers import Network, forward
 from pixelframe.operators.pca import PrincipalAxes, axis_signs, measure_moments
 from pixelframe.operators.sums import sum_over_tasks
-from pixelframe.runtime import materialize, shared, task_limit
-from pixelframe.sources.model_files import check_model_size
+from pixelframe.runtime import broadcast_for_pass, check_model_size, materialize, task_limit
 
 log = logging.getLogger(__name__)
 
 _ROWS_PER_BATCH = 128
+_COLUMNS_PER_BLOCK = 512
 _MIN_ROWS_PER_TASK = 400
 
 
@@ -43,14 +43,14 @@ def fit_transform_wide_pca(
     size: int,
     vectors: str = "features",
     widen: Network = (),
-    tolerance: float = 0.03,
-    max_passes: int = 30,
+    tolerance: float = 0.01,
+    max_passes: int = 50,
 ) -> tuple[PrincipalAxes, DataFrame]:
     """Fit ``k`` axes, and replace the column ``vectors`` by the uncentred coordinates ``pca_features``.
 
     ``df`` is read several times, so it should be materialized. If ``widen`` is given, the column holds compact cells
     that these layers turn into the real vectors of length ``size``; recomputing those is cheaper than storing them.
-    Passes go on until another would raise no component's variance by more than ``tolerance``.
+    Passes go on until each component's variance is estimated to lie within ``tolerance`` of its eigenvalue.
     """
     width = min(2 * k + 28, size)
     check_model_size(4 * width * size, "The basis")
@@ -72,10 +72,10 @@ def fit_transform_wide_pca(
     else:
         log.warning("The principal axes were still improving after %d passes", max_passes)
 
-    with shared(df.sparkSession, basis) as handle:
+    with broadcast_for_pass(basis) as handle:
 
         def in_basis(batch: np.ndarray) -> np.ndarray:
-            return _widen(widen, batch) @ handle.value.T
+            return _precise_products(_widen(widen, batch), handle.value)
 
         reduced = materialize(df.withColumn(vectors, matrix_udf(in_basis, "float", _ROWS_PER_BATCH)(vectors)))
     inner = measure_moments(reduced, vectors, width, n_tasks).principal_axes(k)
@@ -92,6 +92,12 @@ def _widen(layers: Network, batch: np.ndarray) -> np.ndarray:
     return forward(layers, batch.reshape(-1, len(layers[0].weights))).reshape(len(batch), -1)
 
 
+def _precise_products(rows: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """``rows @ basis.T`` in double precision, so that equal rows round to equal floats wherever they sit."""
+    blocks = (slice(start, start + _COLUMNS_PER_BLOCK) for start in range(0, rows.shape[1], _COLUMNS_PER_BLOCK))
+    return sum(rows[:, block].astype(np.float64) @ basis[:, block].astype(np.float64).T for block in blocks)
+
+
 def _multiply(
     rows: DataFrame, widen: Network, basis: np.ndarray | None, shift: np.ndarray, width: int, n_tasks: int
 ) -> _Pass:
@@ -99,7 +105,7 @@ def _multiply(
     size = len(shift)
     borders = np.cumsum([1, 1, width, size, width * size])
 
-    with shared(rows.sparkSession, (basis, shift, widen)) as handle:
+    with broadcast_for_pass((basis, shift, widen)) as handle:
 
         def task_sums(batches: Batches) -> np.ndarray | None:
             directions, origin, layers = handle.value
@@ -139,9 +145,14 @@ def _orthonormal(rows: np.ndarray, previous: np.ndarray) -> np.ndarray:
 
 
 def _has_converged(basis: np.ndarray, product: np.ndarray, k: int, tolerance: float) -> bool:
-    """Compare the variances within the basis with their Nystrom estimates, which look half a pass ahead."""
+    """Rate the next basis from the variances within this one and their Nystrom estimates, half a pass ahead.
+
+    Further gains shrink geometrically, by about the ratio of the basis's smallest variance to the component's own.
+    """
     variances, rotation = np.linalg.eigh((basis @ product.T).astype(np.float64))
     is_real = variances > max(1e-6 * variances[-1], 0.0)
     whitened = (rotation[:, is_real] / np.sqrt(variances[is_real])).T.astype(np.float32) @ product
     ahead = np.linalg.eigvalsh((whitened @ whitened.T).astype(np.float64))
-    return bool(np.all(variances[is_real][-k:] >= (1 - tolerance) * ahead[-k:]))
+    leading = variances[is_real][-k:]
+    gains, ratios = 1 - leading / ahead[-k:], variances[0] / leading
+    return bool(np.all((gains * ratios <= tolerance * (1 - ratios)) & (gains <= 3 * tolerance)))

@@ -75,7 +75,8 @@ def continue_training(
 
 def score(digits: DataFrame, model: NetworkClassifierModel) -> DataFrame:
     """Add the model's outputs to every row, whatever its label; they are null for malformed pixels."""
-    return model.transform(digits.withColumn("features", F.when(is_well_formed(), pixel_features()))).drop("features")
+    features = pixel_features(F.when(is_well_formed(), F.col("pixels")))
+    return model.transform(digits.withColumn("features", features)).drop("features")
 
 
 def _split(digits: DataFrame, name: str) -> DataFrame:

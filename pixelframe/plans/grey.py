@@ -1,7 +1,7 @@
 """Greyscale jobs over folders of image files.
 
 Both read the files that lie ``depth`` levels below the given folders, by default directly in them, and name the
-undecodable ones in ``output/undecodable``.
+undecodable ones in ``output/undecodable.csv``.
 """
 
 from __future__ import annotations
@@ -9,22 +9,25 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pixelframe.functions.images import image, resize, to_grey
 from pixelframe.kernels.backbones import Backbone
 from pixelframe.operators.images import with_image
 from pixelframe.operators.inference import classify
 from pixelframe.operators.labels import with_label
-from pixelframe.plans.validation import set_aside_undecodable
-from pixelframe.sources.images import read_images
+from pixelframe.plans.tree_scan import scan_decodable
 
 
 def grey_then_resize(
     spark: SparkSession, folders: str | Sequence[str], output: str, depth: int = 0, base: str | None = None
 ) -> DataFrame:
     """A labelled image table of 224x224 grey images, with each grey image at its own size in ``source``."""
-    scan = read_images(spark, folders, base=base, depth=depth, on_invalid="keep")
-    grey = set_aside_undecodable(scan.select("origin", to_grey(image()).alias("source")), "source", output)
+
+    def add_grey(images: DataFrame) -> DataFrame:
+        return images.withColumn("source", to_grey(image()))
+
+    grey = scan_decodable(spark, folders, add_grey, output, base=base, depth=depth)
     return with_image(with_label(grey), resize("source"))
 
 
@@ -36,9 +39,10 @@ def classify_in_grey(
     depth: int = 0,
     base: str | None = None,
 ) -> DataFrame:
-    """A labelled image table of images resized for ``model`` and then made grey, with their ``probabilities``."""
-    scan = read_images(spark, folders, base=base, depth=depth, on_invalid="keep")
-    grey = to_grey(resize(image(), model.spec.height, model.spec.width))
-    images = set_aside_undecodable(scan.select("origin", grey.alias("grey")), "grey", output)
-    classified = with_label(images).withColumn("probabilities", classify("grey", model))
-    return with_image(classified, classified["grey"]).drop("grey")
+    """Resize each image for ``model``, make it grey, and give its ``probabilities`` and the ``grey_md5`` it saw."""
+
+    def add_probabilities(images: DataFrame) -> DataFrame:
+        grey = images.withColumn("grey", to_grey(resize(image(), model.spec.height, model.spec.width)))
+        return grey.withColumns({"grey_md5": F.md5("grey.data"), "probabilities": classify("grey", model)}).drop("grey")
+
+    return with_label(scan_decodable(spark, folders, add_probabilities, output, base=base, depth=depth))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelframe.functions import paths
-from pixelframe.operators.transfer import Keep, mark_conflicts, write_objects
+from pixelframe.operators.transfer import mark_conflicts, mark_stored, write_objects
 from pixelframe.runtime import cores, materialize, spread
 from pixelframe.sources.folders import Folder
 from pixelframe.sources.listing import list_tree
@@ -25,8 +25,10 @@ def download_tree(
     With ``resume``, a file that already has its full length is left alone.
     """
     manifest = list_tree(spark, source, prefix)
-    objects = _deal_out(manifest if Folder.at(source).is_mounted else mark_conflicts(manifest))
-    return _copy(objects, destination, source, Keep.SAME_SIZE if resume else Keep.NOTHING, verify)
+    objects = deal_out(manifest if Folder.at(source).is_mounted else mark_conflicts(manifest))
+    if resume:
+        objects = mark_stored(objects, destination, source=source, by_content=False)
+    return _copy(objects, destination, source, verify)
 
 
 def download_objects(
@@ -35,7 +37,9 @@ def download_objects(
     """Like :func:`download_tree`, for a bucket that is held as a table ``(object_key, content)``."""
     chosen = objects.select("object_key", "content").where(F.col("object_key").startswith(prefix))
     marked = mark_conflicts(spread(chosen, "object_key"), among=chosen)
-    return _copy(marked, destination, None, Keep.SAME_SIZE if resume else Keep.NOTHING, verify)
+    if resume:
+        marked = mark_stored(marked, destination, by_content=False)
+    return _copy(marked, destination, None, verify)
 
 
 def upload_tree(
@@ -54,17 +58,19 @@ def upload_tree(
     if not disk.is_folder(name):
         raise FileNotFoundError(f"No folder at {root}")
     manifest = list_tree(spark, disk.uri(), f"{name}/")
-    files = manifest.where(~F.col("is_folder") & paths.name_contains("object_key", name_contains))
-    return _copy(_deal_out(files), destination, disk.uri(), Keep.SAME_BYTES if only_changed else Keep.NOTHING, verify)
+    files = deal_out(manifest.where(~F.col("is_folder") & paths.name_contains("object_key", name_contains)))
+    if only_changed:
+        files = mark_stored(files, destination, source=disk.uri(), by_content=True)
+    return _copy(files, destination, disk.uri(), verify)
 
 
-def _deal_out(manifest: DataFrame) -> DataFrame:
+def deal_out(manifest: DataFrame) -> DataFrame:
     """Share files evenly among tasks; a listing leaves all files of a large folder in one partition."""
     n_files, n_bytes = manifest.agg(F.count("*"), F.coalesce(F.sum("n_bytes"), F.lit(0))).first()
     n_tasks = math.ceil(max(cores(manifest.sparkSession), n_files / _FILES_PER_TASK, n_bytes / _BYTES_PER_TASK))
     return manifest.repartition(n_tasks, "object_key")
 
 
-def _copy(objects: DataFrame, destination: str, source: str | None, keep: Keep, verify: bool) -> DataFrame:
+def _copy(objects: DataFrame, destination: str, source: str | None, verify: bool) -> DataFrame:
     Folder.at(destination).make_folder()
-    return materialize(write_objects(objects, destination, source=source, keep=keep, verify=verify))
+    return materialize(write_objects(objects, destination, source=source, verify=verify))

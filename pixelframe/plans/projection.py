@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelframe.batches import packed
@@ -17,12 +15,9 @@ from pixelframe.operators.labels import with_label, with_label_index
 from pixelframe.operators.pca import PrincipalAxes, fit_pca
 from pixelframe.operators.scatter import to_points
 from pixelframe.operators.wide_pca import fit_transform_wide_pca
-from pixelframe.plans.validation import set_aside_undecodable
+from pixelframe.plans.tree_scan import scan_decodable
 from pixelframe.runtime import materialize
 from pixelframe.sources.csv_files import read_csv, write_csv_file
-from pixelframe.sources.images import read_images
-
-log = logging.getLogger(__name__)
 
 
 def project_tree(
@@ -30,12 +25,11 @@ def project_tree(
 ) -> DataFrame:
     """Turn a tree of image files, labelled by their folders, into ``k`` principal coordinates per image.
 
-    Writes ``result.csv`` (origin, label, pca_features), ``axes.npz`` and ``undecodable/`` in ``output``, replacing
+    Writes ``result.csv`` (origin, label, pca_features), ``axes.npz`` and ``undecodable.csv`` in ``output``, replacing
     those of an earlier run, and returns the rows of the CSV file. Each file is decoded and embedded exactly once.
     """
-    scan = read_images(spark, root, base=base, on_invalid="keep")
-    embedded = scan.select("origin", packed(embed(image(), model)).alias("features"))
-    features = set_aside_undecodable(embedded, "features", output)
+    embedding = packed(embed(image(), model))
+    features = scan_decodable(spark, root, lambda images: images.withColumn("features", embedding), output, base=base)
     axes = fit_pca(features, k, size=output_size(model, EMBEDDING))
     axes.save(f"{output}/axes.npz")
     rows = axes.transform(with_label(features)).withColumn("pca_features", to_text(F.col("pca_features")))
@@ -50,15 +44,12 @@ def reduce_tree_maps(
 ) -> DataFrame:
     """Reduce the whole, unpooled feature map of every image file of a tree to ``k`` principal coordinates.
 
-    Writes the table ``coordinates/`` (origin, label, pca_features), ``axes.npz`` and ``undecodable/`` in ``output``,
-    and returns the table.
+    Writes the table ``coordinates/`` (origin, label, pca_features), ``axes.npz`` and ``undecodable.csv`` in
+    ``output``, and returns the table.
     """
-    scanned = Observation()
-    scan = read_images(spark, root, base=base, on_invalid="keep")
     stem, widen = model.split()
-    cells = scan.select("origin", packed(feature_map(image(), stem)).alias("features"))
-    cells = set_aside_undecodable(cells.observe(scanned, F.count("*").alias("n_rows")), "features", output)
-    log.info("The scan of %s has %d rows and %d columns", root, scanned.get["n_rows"], len(scan.columns))
+    compact_map = packed(feature_map(image(), stem))
+    cells = scan_decodable(spark, root, lambda images: images.withColumn("features", compact_map), output, base=base)
     axes, projected = fit_transform_wide_pca(cells, k, output_size(model, FEATURE_MAP), widen=widen)
     axes.save(f"{output}/axes.npz")
     table = with_label(projected).select("origin", "label", "pca_features")

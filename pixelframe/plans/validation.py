@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from pixelframe.functions.images import verdict
 from pixelframe.operators.images import require_valid_images
-from pixelframe.runtime import materialize
-from pixelframe.sources.csv_files import write_csv
 
 
 def split_valid(images: DataFrame, output: str, strict: bool = False) -> DataFrame:
@@ -16,14 +14,7 @@ def split_valid(images: DataFrame, output: str, strict: bool = False) -> DataFra
 
     Both come from one scan. With ``strict``, the job fails instead and names a bad file. Returns the written rows.
     """
-    judged = (require_valid_images(images) if strict else images).withColumn("verdict", verdict())
-    routed = judged.withColumn("table", F.when(F.col("verdict") == "valid", "valid").otherwise("quarantine"))
+    checked = (require_valid_images(images) if strict else images).withColumn("verdict", verdict())
+    routed = checked.withColumn("table", F.when(F.col("verdict") == "valid", "valid").otherwise("quarantine"))
     routed.write.partitionBy("table").parquet(output)
     return images.sparkSession.read.schema(routed.schema).parquet(output)
-
-
-def set_aside_undecodable(results: DataFrame, column: str, output: str) -> DataFrame:
-    """Compute per-file results once, name the files with a null ``column`` in ``output/undecodable``, and drop them."""
-    results = materialize(results)
-    write_csv(results.where(F.col(column).isNull()).select("origin"), f"{output}/undecodable")
-    return results.where(F.col(column).isNotNull())

@@ -12,7 +12,7 @@ from pixelframe.operators.labels import index_labels, with_label
 from pixelframe.plans.validation import split_valid
 from pixelframe.queries.sql_parts import IS_VALID, LABEL
 from pixelframe.runtime import scratch_folder
-from pixelframe.sources.tables import read_table
+from pixelframe.sources.tables import read_table, table_path
 
 
 def flatten_image_struct(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ FROM (SELECT origin, {LABEL} AS label FROM photos)"""
 
 def dataset_shape(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row with the photo table's size and schema."""
-    return describe_table(read_table(spark, sf_dir, "photos"))
+    return describe_table(spark.read.parquet(table_path(sf_dir, "photos")))
 
 
 DATASET_SHAPE_SQL = f"""

@@ -55,7 +55,7 @@ def features_to_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the vectors as bracketed text in CSV files, and return a checksum of each as it is read back."""
     path = scratch_folder(spark, "features-csv")
     export = vectors(spark, sf_dir).select("origin", "label", to_text(F.col("features")).alias("features"))
-    multi_line = write_csv(export, path)
+    multi_line = write_csv(export, path, overwrite=True)
     records = read_csv(spark, path, "origin string, label string, features string", multi_line).fillna({"origin": ""})
     return records.withColumn("features", from_text("features")).select(
         "origin", "label", F.size("features").alias("n_values"), position_weighted_sum("features").alias("weighted_sum")

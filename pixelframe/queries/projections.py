@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from pixelframe.batches import packed
 from pixelframe.functions.paths import is_training
 from pixelframe.operators import scatter
 from pixelframe.operators.examples import DIGIT_SIDE, is_well_formed, pixel_features
@@ -61,11 +61,12 @@ def approx_projection_ranges(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def digits_pixel_projection(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each well-formed digit on the two leading axes of the raw pixels."""
-    scaled = digits(spark, sf_dir).where(is_well_formed()).withColumn("features", pixel_features())
+    features = packed(pixel_features()).alias("features")
+    scaled = materialize(digits(spark, sf_dir).where(is_well_formed()).select("digit_id", "label", features))
     axes = fit_pca(scaled, 2, size=DIGIT_SIDE * DIGIT_SIDE)
     return scatter.to_points(axes.transform(scaled), "digit_id", "label")
 
 
 def _projected(spark: SparkSession, sf_dir: str) -> DataFrame:
-    labelled = materialize(vectors(spark, sf_dir).select("label", F.col("features")))
+    labelled = materialize(vectors(spark, sf_dir).select("label", "features"))
     return fit_pca(labelled, 2).transform(labelled)

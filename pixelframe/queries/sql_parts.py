@@ -40,21 +40,21 @@ DOWNLOAD_PLAN = """
 WITH keyed AS (
     SELECT *, string_split(CASE WHEN ends_with(object_key, '/') THEN object_key[:-2] ELSE object_key END, '/') AS parts
     FROM bucket_objects),
-judged AS (
+checked AS (
     SELECT *, len(list_filter(parts, lambda s: s IN ('', '.', '..') OR contains(s, chr(0)) OR strlen(s) > 255)) > 0
               AS rejected
     FROM keyed),
 parents AS (
     SELECT unnest(list_transform(range(1, len(string_split(object_key, '/'))),
                                  lambda n: array_to_string(parts[:n], '/'))) AS parent
-    FROM judged WHERE NOT rejected)
+    FROM checked WHERE NOT rejected)
 SELECT object_key, last_modified, content,
        CASE WHEN rejected THEN 'rejected'
             WHEN ends_with(object_key, '/') THEN 'folder'
             WHEN object_key IN (SELECT parent FROM parents) THEN 'conflict'
             WHEN content IS NULL THEN 'unreadable'
             ELSE 'copied' END AS status
-FROM judged"""
+FROM checked"""
 
 # The disk's files that the upload's name filter selects.
 JPG_FILES = """

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from pixelframe.operators import usage
 from pixelframe.operators.transfer import describe_files
-from pixelframe.plans.mirror import download_objects, upload_tree
+from pixelframe.plans.mirror import deal_out, download_objects, upload_tree
 from pixelframe.queries.inputs import CAMERA, bucket_folder, disk_folder
 from pixelframe.queries.sql_parts import DOWNLOAD_PLAN, JPG_FILES
-from pixelframe.runtime import scratch_folder, task_limit
+from pixelframe.runtime import scratch_folder
 from pixelframe.sources.listing import list_tree
 from pixelframe.sources.tables import read_table
 
@@ -18,7 +18,7 @@ from pixelframe.sources.tables import read_table
 def bucket_download(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Copy the whole bucket into a new folder, and say what became of each object."""
     receipts = download_objects(read_table(spark, sf_dir, "bucket_objects"), scratch_folder(spark, "bucket"))
-    return receipts.withColumnRenamed("outcome", "status").replace(["created", "replaced"], "copied", "status")
+    return receipts.withColumnRenamed("outcome", "status")
 
 
 BUCKET_DOWNLOAD_SQL = f"""
@@ -99,8 +99,8 @@ def upload_changed_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     bucket = bucket_folder(spark, sf_dir, CAMERA)
     before = list_tree(spark, bucket).where(~F.col("is_folder"))
     receipts = upload_tree(spark, f"{disk_folder(spark, sf_dir)}/{CAMERA}", bucket, only_changed=True)
-    others = before.join(receipts, "object_key", "left_anti").repartition(task_limit(spark), "object_key")
-    outcomes = {"created": "inserted", "replaced": "updated", "kept": "unchanged"}
+    others = deal_out(before.join(receipts, "object_key", "left_anti"))
+    outcomes = {"copied": "inserted", "replaced": "updated", "kept": "unchanged"}
     return receipts.replace(outcomes, subset="outcome").unionByName(
         describe_files(others, bucket).withColumn("outcome", F.lit("bucket_only"))
     )

@@ -16,6 +16,7 @@ from pixelframe.operators.scatter import by_component, to_points
 from pixelframe.operators.transfer import mark_conflicts, write_objects
 from pixelframe.plans import grey, projection
 from pixelframe.plans.mirror import upload_tree
+from pixelframe.plans.tree_scan import scan_tree
 from pixelframe.queries.inputs import CAMERA, DATASET, backbone, bucket_folder, disk_folder
 from pixelframe.runtime import run, scratch_folder
 from pixelframe.sources.folders import Folder
@@ -27,10 +28,13 @@ TRAINING_SET = f"{DATASET}Training/"
 
 def scan_image_tree(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Decode every file of the dataset. Undecodable files have -1 in their four integers."""
+
+    def describe(images: DataFrame) -> DataFrame:
+        data_md5 = F.when(is_valid(), F.md5("data")).alias("data_md5")
+        return with_label(images).select("origin", "label", "height", "width", "nchannels", "mode", data_md5)
+
     bucket = bucket_folder(spark, sf_dir, DATASET)
-    images = with_label(read_images(spark, f"{bucket}/{DATASET}", base=bucket, on_invalid="keep"))
-    data_md5 = F.when(is_valid(), F.md5("data")).alias("data_md5")
-    return images.select("origin", "label", "height", "width", "nchannels", "mode", data_md5)
+    return scan_tree(spark, f"{bucket}/{DATASET}", describe, base=bucket, on_invalid="keep")
 
 
 def scan_jpeg_uploads(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -39,10 +43,13 @@ def scan_jpeg_uploads(spark: SparkSession, sf_dir: str) -> DataFrame:
     def mean_colours(samples: np.ndarray) -> tuple:
         return tuple(float(plane.mean()) for plane in np.moveaxis(to_rgb(samples), 2, 0))
 
+    def describe(images: DataFrame) -> DataFrame:
+        measured = map_images(images, mean_colours, "means", "mean_red double, mean_green double, mean_blue double")
+        return with_label(measured).select("origin", "label", "height", "width", "means.*")
+
     bucket = bucket_folder(spark, sf_dir, CAMERA)
-    images = read_images(spark, f"{bucket}/{CAMERA}", base=bucket, name_contains=paths.JPG_MARK, on_invalid="drop")
-    measured = map_images(images, mean_colours, "means", "mean_red double, mean_green double, mean_blue double")
-    return with_label(measured).select("origin", "label", "height", "width", "means.*")
+    uploads = f"{bucket}/{CAMERA}"
+    return scan_tree(spark, uploads, describe, base=bucket, name_contains=paths.JPG_MARK, on_invalid="drop")
 
 
 def single_image_read(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -104,7 +111,7 @@ def grey_classify_folders(spark: SparkSession, sf_dir: str) -> DataFrame:
     return classified.select(
         "origin",
         "label",
-        F.md5("data").alias("grey_md5"),
+        "grey_md5",
         arg_max("probabilities").alias("class_no"),
         F.array_max("probabilities").cast("double").alias("probability"),
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import pickle
 import tempfile
 import uuid
 import weakref
@@ -11,7 +12,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
-from pyspark import Broadcast, SparkContext
+from pyspark import Broadcast, SparkContext, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +20,9 @@ from pixelframe.sources.folders import Folder
 
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 << 20
+MAX_MODEL_BYTES = 512 << 20
 
+_MAX_EXPECTED_CORES = 16_384
 _contexts_with_package: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
@@ -65,10 +68,33 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def check_model_size(n_bytes: int, what: str) -> None:
+    """Refuse a model that is too large for every task to hold a copy."""
+    if n_bytes > MAX_MODEL_BYTES:
+        raise ValueError(f"{what} takes {n_bytes:,} bytes, but every task must hold it in {MAX_MODEL_BYTES:,}")
+
+
+class _Pickled:
+    """Arrives as the value that it was made from. Spark's own broadcast cannot carry classes defined in a script."""
+
+    def __init__(self, value: object):
+        self.content = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self.content,)
+
+
+def broadcast_model(model: object) -> Broadcast:
+    """Send a model to the executors once, after checking its size."""
+    pickled = _Pickled(model)
+    check_model_size(len(pickled.content), "The model")
+    return SparkSession.active().sparkContext.broadcast(pickled)
+
+
 @contextmanager
-def shared(spark: SparkSession, value: object) -> Iterator[Broadcast]:
-    """Broadcast a model-sized value for one pass over the data, and free it afterwards."""
-    handle = spark.sparkContext.broadcast(value)
+def broadcast_for_pass(model: object) -> Iterator[Broadcast]:
+    """Broadcast one iteration's model, and free it afterwards."""
+    handle = broadcast_model(model)
     try:
         yield handle
     finally:
@@ -89,15 +115,16 @@ def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
 
 
 def cores(spark: SparkSession) -> int:
-    """The number of tasks that can run at once."""
-    return spark.sparkContext.defaultParallelism
+    """The number of tasks that can run at once, counting executors that dynamic allocation has yet to start."""
+    allowed = 0
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        executors = int(spark.conf.get("spark.dynamicAllocation.maxExecutors", "0"))
+        allowed = executors * int(spark.conf.get("spark.executor.cores", "1"))
+    return max(spark.sparkContext.defaultParallelism, min(allowed, _MAX_EXPECTED_CORES))
 
 
 def task_limit(spark: SparkSession) -> int:
-    """The most tasks worth using for a stage in which every task has a large fixed cost.
-
-    The shuffle width counts too, because under dynamic allocation few cores may have started yet.
-    """
+    """The most tasks worth using for a stage in which every task has a large fixed cost."""
     return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 

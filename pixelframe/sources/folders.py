@@ -10,7 +10,6 @@ import os
 import posixpath
 import re
 from collections.abc import Iterable, Iterator
-from contextlib import suppress
 from dataclasses import dataclass
 from functools import cache
 
@@ -98,6 +97,15 @@ class Folder:
             for info in self.file_system.get_file_info(fs.FileSelector(self.locate(key))):
                 yield key + info.base_name + ("" if info.is_file else "/"), info.size
 
+    def descendants(self) -> Iterator[str]:
+        """Every key below the root, found as it is asked for."""
+        folders = [""]
+        while folders:
+            for key, _ in self.children(folders.pop()):
+                if key.endswith("/"):
+                    folders.append(key)
+                yield key
+
     def make_folder(self, key: str = "") -> None:
         self.file_system.create_dir(self.locate(key))
 
@@ -118,13 +126,8 @@ class Folder:
             return
         draft = self.draft(key)
         self.file_system.create_dir(posixpath.dirname(draft))
-        try:
-            self._send(draft, chunks)
-            self.publish(key)
-        except OSError:
-            with suppress(FileNotFoundError):
-                self.file_system.delete_file(draft)
-            raise
+        self._send(draft, chunks)
+        self.publish(key)
 
     def draft(self, key: str) -> str:
         """Where a file grows before it gets its name.

@@ -31,6 +31,10 @@ _READ_OPTIONS = {
     "fs.file.impl.disable.cache": "true",
 }
 
+# The image source generates and formats a row encoder's code anew for every file, which takes twice as long as reading
+# and decoding a small image. Jobs that run a scan themselves do so with interpreted expressions.
+DECODING_SETTINGS = {"spark.sql.codegen.factoryMode": "NO_CODEGEN"}
+
 # Spark puts at most 32 files in a split, however small they are, which is too little work for a task.
 _SPLITS_PER_TASK = 32
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -47,18 +51,21 @@ def read_images(
     depth: int | None = None,
     name_contains: str | None = None,
     on_invalid: str = "error",
+    only: Sequence[str] | None = None,
 ) -> DataFrame:
     """Decode the files below one or more folders of one store; a root may also be a single file.
 
     ``depth`` keeps only the files that many folders below a root, so 0 does not descend. It and ``name_contains``
     are applied to the listing, before any file is opened. An undecodable file fails the job with its name
     ('error'), gives no row ('drop'), or gives a row with -1 in the four integers and no data ('keep').
+    ``only`` restricts the scan to some folders and files below the roots.
     """
     if on_invalid not in ON_INVALID:
         raise ValueError(f"on_invalid must be one of {ON_INVALID}, not {on_invalid!r}")
     folders = [Folder.at(root) for root in ([roots] if isinstance(roots, str) else roots)]
+    patterns = [_pattern(part) for part in (map(Folder.at, only) if only else folders)]
     with default_settings(spark, {_LISTING_TASKS: task_limit(spark)}):
-        files = spark.read.format("image").options(**_READ_OPTIONS).load([_pattern(folder) for folder in folders])
+        files = spark.read.format("image").options(**_READ_OPTIONS).load(patterns)
     if depth is not None:
         ancestor = F.regexp_replace(_file_path(), rf"(/[^/]*){{{depth + 1}}}\z", "")
         files = files.where(ancestor.isin([folder.path for folder in folders]))
@@ -66,7 +73,7 @@ def read_images(
         files = files.where(paths.name_contains(_file_path(), name_contains))
     files = _visible(files, folders)
     n_tasks = max(cores(spark), math.ceil(files.rdd.getNumPartitions() / _SPLITS_PER_TASK))
-    return _image_table(files.coalesce(n_tasks), folders[0], base, on_invalid)
+    return _image_table(files.coalesce(n_tasks), folders, base, on_invalid)
 
 
 def stream_images(
@@ -82,7 +89,7 @@ def stream_images(
     reader = spark.readStream.format("image").options(**_READ_OPTIONS, **file_stream_options(files_per_batch))
     schema = "image struct<origin: string, height: int, width: int, nChannels: int, mode: int, data: binary>"
     files = _visible(reader.schema(schema).load(_pattern(folder)), [folder])
-    return _image_table(files.coalesce(cores(spark)), folder, base, "keep")
+    return _image_table(files.coalesce(cores(spark)), [folder], base, "keep")
 
 
 def _pattern(folder: Folder) -> str:
@@ -104,10 +111,13 @@ def _visible(files: DataFrame, roots: Sequence[Folder]) -> DataFrame:
     return files.where(~paths.is_hidden(_below(_file_path(), common))).select(_file_path().alias("path"), "image")
 
 
-def _image_table(files: DataFrame, root: Folder, base: str | None, on_invalid: str) -> DataFrame:
-    store, path = Folder(root.scheme, root.authority, ""), F.col("path")
+def _image_table(files: DataFrame, roots: Sequence[Folder], base: str | None, on_invalid: str) -> DataFrame:
+    store, path = Folder(roots[0].scheme, roots[0].authority, ""), F.col("path")
+    common = store if base is None else Folder.at(base)
+    if not all(root.uri().startswith(common.uri()) for root in roots):
+        raise ValueError(f"All roots must lie below {common.uri()}")
     key = _below(path, "")
-    origin = F.concat(F.lit(store.uri()), key) if base is None else _below(path, Folder.at(base).path)
+    origin = F.concat(F.lit(store.uri()), key) if base is None else _below(path, common.path)
 
     def is_whole(file_key: str) -> bool:
         return _has_end_marker(store, file_key)

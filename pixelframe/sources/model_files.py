@@ -16,16 +16,9 @@ import pyarrow.parquet as pq
 from pixelframe.kernels.backbones import Backbone, LayerBackbone, OnnxBackbone
 from pixelframe.kernels.layers import Layer, Network
 from pixelframe.kernels.pixels import RESNET50_INPUT, InputSpec
+from pixelframe.runtime import check_model_size
 from pixelframe.sources.folders import Folder
 
-MAX_MODEL_BYTES = 512 << 20
-
-
-def check_model_size(n_bytes: int, what: str) -> None:
-    """Refuse a model that is too large for every task to hold a copy."""
-    if n_bytes > MAX_MODEL_BYTES:
-        raise ValueError(f"{what} takes {n_bytes:,} bytes, but every task must hold it in {MAX_MODEL_BYTES:,}")
-
 
 def read_model_bytes(path: str) -> bytes:
     folder, key = Folder.holding(path)

@@ -57,7 +57,8 @@ def _node(operation: str, inputs: Sequence[str], output: str, *attributes: bytes
 
 
 def _tensor(name: str, values: np.ndarray) -> bytes:
-    return _message("tensor", dims=[*values.shape], data_type=_FLOAT, name=name, raw_data=values.astype("<f4").tobytes())
+    content = values.astype("<f4").tobytes()
+    return _message("tensor", dims=list(values.shape), data_type=_FLOAT, name=name, raw_data=content)
 
 
 def _value(name: str) -> bytes:

@@ -11,7 +11,8 @@ from pixelframe.kernels.backbones import Backbone
 from pixelframe.operators.inference import classify, with_top_class
 from pixelframe.operators.labels import with_label
 from pixelframe.operators.transfer import write_objects
-from pixelframe.sources.images import stream_images
+from pixelframe.runtime import default_settings
+from pixelframe.sources.images import DECODING_SETTINGS, stream_images
 from pixelframe.streaming.output import Output, StreamJob
 
 
@@ -21,7 +22,8 @@ def classify_new_files(
     """Watch a tree and append each image file's most probable class. Undecodable files get a row with nulls."""
     files = with_label(stream_images(spark, root, base=base))
     classified = with_top_class(files, classify(image(), model))
-    return output.append(classified.select("origin", "label", "class_no", "probability"))
+    with default_settings(spark, DECODING_SETTINGS):
+        return output.append(classified.select("origin", "label", "class_no", "probability"))
 
 
 def upload_new_files(
@@ -33,5 +35,4 @@ def upload_new_files(
     """
     selected = files.where(F.col("file_path").startswith(prefix) & paths.name_contains("file_path", name_contains))
     receipts = write_objects(selected.withColumnRenamed("file_path", "object_key"), destination)
-    status = F.when(F.col("n_bytes").isNotNull(), "uploaded").otherwise(F.col("outcome"))
-    return output.append(receipts.select("object_key", status.alias("status"), "n_bytes", "content_md5"))
+    return output.append(receipts.replace("copied", "uploaded", "outcome").withColumnRenamed("outcome", "status"))
