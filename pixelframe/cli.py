@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from pixelframe.functions.paths import JPG_MARK
 from pixelframe.kernels.backbones import Backbone
 from pixelframe.kernels.pixels import RESNET50_INPUT, InputSpec
+from pixelframe.operators.image_stats import describe_table
 from pixelframe.plans import digits, feature_store, grey, mirror, projection
+from pixelframe.plans.tree_scan import ingest_tree
 from pixelframe.session import start_session
-from pixelframe.sources.images import read_images
+from pixelframe.sources.images import ON_INVALID, read_images
 from pixelframe.sources.listing import list_tree
 from pixelframe.sources.model_files import read_backbone
 from pixelframe.streaming.files import classify_new_files
@@ -44,6 +46,12 @@ def grey_classify(spark: SparkSession, args: Namespace) -> None:
     classified.select("origin", "label", "probabilities").write.parquet(f"{args.output}/probabilities")
 
 
+def ingest(spark: SparkSession, args: Namespace) -> None:
+    """Decode a tree of image files into a Parquet image table."""
+    options = {"base": args.base, "name_contains": args.name_contains, "on_invalid": args.on_invalid}
+    describe_table(ingest_tree(spark, args.root, args.table, **options)).show(truncate=False)
+
+
 def embed(spark: SparkSession, args: Namespace) -> None:
     """Add the embeddings that a feature table lacks, from a Parquet image table."""
     feature_store.backfill(spark.read.parquet(args.photos), _model(args), args.table).groupBy("run_no").count().show()
@@ -124,6 +132,9 @@ def build_parser() -> ArgumentParser:
     command(reduce_maps, "root", "output", options=[model, base]).add_argument("--components", type=int, default=50)
     command(grey_resize, "folders", "output", options=[base])
     command(grey_classify, "folders", "output", options=[model, base])
+    ingesting = command(ingest, "root", "table", options=[base])
+    ingesting.add_argument("--name-contains")
+    ingesting.add_argument("--on-invalid", choices=ON_INVALID, default="keep")
     command(embed, "photos", "table", options=[model])
     command(watch, "root", "output", options=[model, base]).add_argument("--interval", help="e.g. '1 minute'")
     training = command(train_digits, "examples", "output")

@@ -82,6 +82,13 @@ def forward(network: Network, batch: np.ndarray) -> np.ndarray:
     return batch
 
 
+def cross_entropies(network: Network, batch: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Each example's loss, taken from the logits so that it is exact however unlikely the label is."""
+    head = network[-1]
+    logits = head.gather(forward(network[:-1], batch)) @ head.weights + head.bias
+    return np.logaddexp.reduce(logits, axis=1) - logits[np.arange(len(labels)), labels]
+
+
 def random_network(sizes: Sequence[int], seed: int) -> Network:
     """Dense ReLU layers and a softmax head with Glorot-uniform weights; ``sizes`` runs from inputs to classes."""
     random = np.random.default_rng(seed)

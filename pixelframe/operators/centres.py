@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pixelframe.batches import Batches, batch_udf, packed, slices, to_matrix, value_udf
 from pixelframe.functions.vectors import EMBEDDING_SIZE
 from pixelframe.operators.sums import PartialSums, sum_by_key
-from pixelframe.runtime import BROADCAST_BYTES, broadcast_model, cached, materialize, scratch_folder, task_limit
+from pixelframe.runtime import BROADCAST_BYTES, broadcast_model, cached, materialize, scratch_folder, tasks_for
 from pixelframe.sources.folders import Folder
 
 _PAGE_ROWS = 2048
@@ -76,7 +76,7 @@ class Centres:
         return cls._broadcast(dict(zip(head["name"].to_pylist(), points)))
 
     def nearest(self, vectors: Column | str, other_than: Column | str | None = None) -> Column:
-        """``(name, square_distance)`` of the closest centre, the first name on ties; nulls if there is none."""
+        """``(name, square_distance)`` of the centre closest to each non-null vector, the first name on ties."""
 
         def nearest_centre(batch: pa.StructArray) -> pa.Array:
             names, squares = self.search(to_matrix(batch.field(0)), batch.field(1).to_pylist())
@@ -145,7 +145,7 @@ def kmeans_from_groups(
     its own, and passes on one sum per centre.
     """
     points = materialize(df.withColumn(vectors, packed(vectors)))
-    n_tasks = max(min(points.rdd.getNumPartitions(), task_limit(df.sparkSession)), 1)
+    n_tasks = tasks_for(points, min_rows=256)
     with cached(points):
         centres = Centres.share(group_means(points, by, vectors), size, max_broadcast_bytes)
         for _ in range(iterations):

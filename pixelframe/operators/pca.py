@@ -162,9 +162,11 @@ def measure_moments(
     return Moments(size, sums)
 
 
-def fit_pca(df: DataFrame, k: int, vectors: Column | str = "features", size: int = EMBEDDING_SIZE) -> PrincipalAxes:
+def fit_pca(
+    df: DataFrame, k: int, vectors: Column | str = "features", size: int = EMBEDDING_SIZE, n_tasks: int | None = None
+) -> PrincipalAxes:
     """The ``k`` leading eigenvectors of the sample covariance, without standardising."""
-    return measure_moments(df, vectors, size).principal_axes(k)
+    return measure_moments(df, vectors, size, n_tasks).principal_axes(k)
 
 
 def leading_eigenpairs(matrix: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -7,7 +7,6 @@ basis by the covariance without ever forming it, and an exact PCA within the fin
 from __future__ import annotations
 
 import logging
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,13 +18,13 @@ from pixelframe.batches import Batches, matrix_udf, slices, to_matrix
 from pixelframe.kernels.layers import Network, forward
 from pixelframe.operators.pca import PrincipalAxes, axis_signs, measure_moments
 from pixelframe.operators.sums import sum_over_tasks
-from pixelframe.runtime import broadcast_for_pass, check_model_size, materialize, task_limit
+from pixelframe.runtime import broadcast_for_pass, check_model_size, materialize, tasks_for
 
 log = logging.getLogger(__name__)
 
 _ROWS_PER_BATCH = 128
 _COLUMNS_PER_BLOCK = 512
-_MIN_ROWS_PER_TASK = 400
+_MIN_ROWS_PER_TASK = 256
 
 
 @dataclass(frozen=True, eq=False)
@@ -58,7 +57,7 @@ def fit_transform_wide_pca(
     if n < 2:
         undefined = PrincipalAxes(np.zeros((size, k), np.float32), np.zeros(k), np.zeros(size), 0.0, n)
         return undefined, undefined.transform(df, vectors).drop(vectors)
-    n_tasks = min(math.ceil(n / _MIN_ROWS_PER_TASK), task_limit(df.sparkSession))
+    n_tasks = tasks_for(df, _MIN_ROWS_PER_TASK)
     rows = df.select(vectors)
 
     last = _multiply(rows, widen, None, np.zeros(size, np.float32), width, n_tasks)

@@ -16,7 +16,7 @@ from pixelframe.operators.pca import PrincipalAxes, fit_pca
 from pixelframe.operators.scatter import to_points
 from pixelframe.operators.wide_pca import fit_transform_wide_pca
 from pixelframe.plans.tree_scan import scan_decodable
-from pixelframe.runtime import materialize
+from pixelframe.runtime import materialize, tasks_for
 from pixelframe.sources.csv_files import read_csv, write_csv_file
 
 
@@ -30,7 +30,7 @@ def project_tree(
     """
     embedding = packed(embed(image(), model))
     features = scan_decodable(spark, root, lambda images: images.withColumn("features", embedding), output, base=base)
-    axes = fit_pca(features, k, size=output_size(model, EMBEDDING))
+    axes = fit_pca(features, k, size=output_size(model, EMBEDDING), n_tasks=tasks_for(features))
     axes.save(f"{output}/axes.npz")
     rows = axes.transform(with_label(features)).withColumn("pca_features", to_text(F.col("pca_features")))
     result = f"{output}/result.csv"
@@ -65,6 +65,6 @@ def fit_image_axes(images: DataFrame, model: Backbone, k: int = 2) -> PrincipalA
 def projection_table(images: DataFrame, model: Backbone) -> DataFrame:
     """``(origin, label, label_index, feature1, feature2)`` for each valid image: a scatter plot coloured by class."""
     features = materialize(valid_images(images).select("origin", packed(embed(image(), model)).alias("features")))
-    axes = fit_pca(features, 2, size=output_size(model, EMBEDDING))
+    axes = fit_pca(features, 2, size=output_size(model, EMBEDDING), n_tasks=tasks_for(features))
     points = materialize(to_points(axes.transform(with_label(features)), "origin", "label"))
     return with_label_index(points).select("origin", "label", "label_index", "feature1", "feature2")

@@ -34,18 +34,19 @@ def scan_tree(
 
     A tree of more than ``max_files`` files is listed on the executors and read slice by slice.
     """
-    roots = [roots] if isinstance(roots, str) else list(roots)
-    slices = _slices(chain.from_iterable(_parts(spark, Folder.at(root), max_files) for root in roots), max_files)
+    slices = _slices(spark, roots, max_files)
     first_two = list(islice(slices, 2))
-    if len(first_two) < 2:
-        with default_settings(spark, DECODING_SETTINGS):
-            return materialize(work(read_images(spark, roots, **options)))
-    table = scratch_folder(spark, "scan")
-    for number, parts in enumerate(chain(first_two, slices)):
-        with default_settings(spark, DECODING_SETTINGS):
-            results = work(read_images(spark, roots, only=parts, **options))
-            results.write.parquet(f"{table}/{number}")
-    return spark.read.schema(results.schema).option("recursiveFileLookup", True).parquet(table)
+    if len(first_two) == 2:
+        return _write_slices(spark, roots, chain(first_two, slices), work, scratch_folder(spark, "scan"), options)
+    with default_settings(spark, DECODING_SETTINGS):
+        return materialize(work(read_images(spark, roots, **options)))
+
+
+def ingest_tree(
+    spark: SparkSession, roots: str | Sequence[str], table: str, max_files: int = MAX_FILES_PER_SCAN, **options: object
+) -> DataFrame:
+    """Store the decoded images as a new Parquet table, which later jobs read far faster than many small files."""
+    return _write_slices(spark, roots, _slices(spark, roots, max_files), lambda images: images, table, options)
 
 
 def scan_decodable(
@@ -68,9 +69,21 @@ def scan_decodable(
     return results.where("_decoded").drop("_decoded")
 
 
-def _slices(parts: Iterable[tuple[str, int]], max_files: int) -> Iterator[list[str]]:
+def _write_slices(
+    spark: SparkSession, roots: str | Sequence[str], slices: Iterable[list[str]], work: Work, table: str, options: dict
+) -> DataFrame:
+    for number, locations in enumerate(slices):
+        with default_settings(spark, DECODING_SETTINGS):
+            results = work(read_images(spark, roots, only=locations, **options))
+            results.write.parquet(table, mode="append" if number else "errorifexists")
+    return spark.read.parquet(table)
+
+
+def _slices(spark: SparkSession, roots: str | Sequence[str], max_files: int) -> Iterator[list[str]]:
+    """Lists of locations that together cover the roots, each with at most ``max_files`` files."""
+    folders = map(Folder.at, [roots] if isinstance(roots, str) else roots)
     locations, total = [], 0
-    for location, n_files in parts:
+    for location, n_files in chain.from_iterable(_parts(spark, folder, max_files) for folder in folders):
         if locations and total + n_files > max_files:
             yield locations
             locations, total = [], 0

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelframe.functions.vectors import cross_entropy, one_hot
+from pixelframe.operators import metrics
 from pixelframe.operators.classifiers import NetworkClassifierModel
 from pixelframe.operators.examples import DIGIT_CLASSES, is_held_out, labelled_vectors
 from pixelframe.operators.ranking import first_n, top_per_group
@@ -72,6 +73,12 @@ def digits_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _scored(spark, sf_dir).select("digit_id", "label", "prediction", "confidence")
 
 
+def saved_model_precision_recall(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The saved classifier's precision and recall per split and class, from its predictions for the usable digits."""
+    model = NetworkClassifierModel(digit_network(sf_dir))
+    return metrics.per_class(model.transform(labelled_vectors(digits(spark, sf_dir))), "split")
+
+
 def worst_digit_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per class, the ten examples that the saved classifier gets most wrong."""
     scored = _scored(spark, sf_dir).where(F.col("label").between(0, DIGIT_CLASSES - 1))

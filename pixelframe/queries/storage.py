@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pixelframe.operators import usage
 from pixelframe.operators.transfer import describe_files
-from pixelframe.plans.mirror import deal_out, download_objects, upload_tree
+from pixelframe.plans.mirror import deal_out, download_objects, download_tree, upload_tree
 from pixelframe.queries.inputs import CAMERA, bucket_folder, disk_folder
 from pixelframe.queries.sql_parts import DOWNLOAD_PLAN, JPG_FILES
 from pixelframe.runtime import scratch_folder
@@ -42,6 +42,17 @@ SELECT unnest(list_transform(range(1, len(parts)), lambda n: array_to_string(par
 FROM written"""
 
 
+def mirror_folder_tree(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Copy the downloaded bucket to a second store, working from its listing; a receipt for each file and folder."""
+    return download_tree(spark, bucket_folder(spark, sf_dir), scratch_folder(spark, "mirror"))
+
+
+MIRRORED_TREE_SQL = f"""
+SELECT object_key, CASE WHEN is_folder THEN 'folder' ELSE 'copied' END AS outcome, n_bytes,
+       CASE WHEN NOT is_folder THEN md5(content) END AS content_md5
+FROM ({OBJECT_TREE_SQL}) LEFT JOIN bucket_objects USING (object_key)"""
+
+
 def folder_usage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Files, folder markers and bytes below every folder of the bucket."""
     return usage.usage_by_folder(read_table(spark, sf_dir, "bucket_objects"))
@@ -86,7 +97,7 @@ FROM named GROUP BY folder"""
 def jpg_tree_upload(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Walk the camera folder and upload its .jpg files to a new bucket; one row for each stored object."""
     receipts = upload_tree(spark, f"{disk_folder(spark, sf_dir)}/{CAMERA}", scratch_folder(spark, "bucket"))
-    return receipts.drop("outcome")
+    return receipts.where(F.col("outcome") == "copied").drop("outcome")
 
 
 JPG_UPLOAD_SQL = f"""

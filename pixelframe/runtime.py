@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import io
 import pickle
 import tempfile
 import uuid
@@ -12,12 +11,10 @@ from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
-from pyspark import Broadcast, SparkContext, cloudpickle
+from pyspark import Broadcast, SparkContext, SparkFiles, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelframe.sources.folders import Folder
-
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 << 20
 MAX_MODEL_BYTES = 512 << 20
@@ -34,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = Path(tempfile.mkdtemp(prefix="pixelframe-")).as_uri()
     if not context.getCheckpointDir():
@@ -128,8 +125,18 @@ def task_limit(spark: SparkSession) -> int:
     return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def tasks_for(materialized: DataFrame, min_rows: int = 1024) -> int:
+    """How many tasks should share a pass over a table, if starting one costs as much as ``min_rows`` rows."""
+    spark, n_partitions = materialized.sparkSession, materialized.rdd.getNumPartitions()
+    worthwhile = task_limit(spark) if n_partitions > cores(spark) else materialized.count() // min_rows
+    return max(min(n_partitions, worthwhile), 1)
+
+
 def spread(scan: DataFrame, *keys: Column | str) -> DataFrame:
-    """Give every core a share of a small scan before costly per-row work. A large scan is not shuffled."""
+    """Give every core a share of a small scan before costly per-row work.
+
+    A scan with more splits than cores is not shuffled. One with fewer may have all its rows in a single row group.
+    """
     n_cores = cores(scan.sparkSession)
     return scan if scan.rdd.getNumPartitions() > n_cores else scan.repartition(n_cores, *keys)
 
@@ -157,12 +164,11 @@ def ship_package(spark: SparkSession) -> None:
         return
     package = Path(__file__).parent
     if package.is_dir():
-        archive = io.BytesIO()
+        # Spark serves the archive to executors that join later, so it goes where Spark keeps the application's files.
+        archive = Path(SparkFiles.getRootDirectory(), "archives", f"{package.name}-{uuid.uuid4().hex}.zip")
+        archive.parent.mkdir(exist_ok=True)
         with zipfile.ZipFile(archive, "w") as zipped:
             for module in package.rglob("*.py"):
                 zipped.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        folder = Folder.at(scratch_folder(spark, "code"))
-        name = f"{package.name}-{uuid.uuid4().hex}.zip"
-        folder.write(name, [archive.getvalue()])
-        context.addPyFile(folder.uri(name))
+        context.addPyFile(archive.as_uri())
     _contexts_with_package.add(context)

@@ -362,6 +362,13 @@ class BruteForce(Tables):
             p = self._digit_probabilities.get(row["digit_id"])
             yield row["digit_id"], row["label"], *((None, None) if p is None else (p.argmax(), p.max()))
 
+    def saved_model_precision_recall(self):
+        usable = [(r, self._digit_probabilities[key]) for key, r in self.digits.items() if r["label"] in range(10)]
+        for split, pairs in grouped((row["split"], (row["label"], p.argmax())) for row, p in usable).items():
+            for class_no in np.unique(pairs):
+                (labelled, predicted), right = (pairs == class_no).sum(axis=0), (pairs == class_no).all(axis=1).sum()
+                yield split, class_no, labelled, predicted, right, right / max(predicted, 1), right / max(labelled, 1)
+
     def worst_digit_errors(self):
         for label in range(10):
             own = {key: p for key, p in self._digit_probabilities.items() if self.digits[key]["label"] == label}

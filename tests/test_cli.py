@@ -26,6 +26,7 @@ def model(spark, tmp_path):
         ("reduce-maps {tree} {out} {model} --components 3", "coordinates", 6),
         ("grey-resize {tree}/a {tree}/b {out}", "images", 6),
         ("grey-classify {tree}/a {out} {model}", "probabilities", 3),
+        ("ingest {tree} {out} --name-contains 1.", "", 1),
         ("watch {tree} {out} {model}", "table", 6),
         ("manifest {tree} {out} --prefix a/", "", 4),
         ("embed {tables}/photos.parquet {out} {model}", "", 29),

@@ -42,6 +42,7 @@ TOLERANCES = {
     features.kmeans_from_class_centres: DOUBLE,
     learning.head_gradient_descent: DOUBLE,
     digits.digits_predict: SINGLE,
+    digits.saved_model_precision_recall: DOUBLE,
     digits.worst_digit_errors: SINGLE,
     digits.digits_weight_averaging: SINGLE,
     streams.stream_embed_arrivals: SINGLE,

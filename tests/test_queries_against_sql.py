@@ -8,6 +8,7 @@ from tests.support.compare import assert_same_rows, run_sql
 STATEMENTS = {
     storage.bucket_download: storage.BUCKET_DOWNLOAD_SQL,
     storage.list_object_tree: storage.OBJECT_TREE_SQL,
+    storage.mirror_folder_tree: storage.MIRRORED_TREE_SQL,
     storage.folder_usage: storage.FOLDER_USAGE_SQL,
     storage.upload_dry_run: storage.UPLOAD_DRY_RUN_SQL,
     storage.jpg_tree_upload: storage.JPG_UPLOAD_SQL,
