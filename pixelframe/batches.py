@@ -1,7 +1,7 @@
 """The border between Spark and NumPy: Arrow UDFs with bounded batches, and copy-free views of their columns."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,8 @@ from pixelframe.runtime import ship_package
 Batches = Iterator[pa.RecordBatch]
 ColumnFunction = Callable[[Column | str], Column]
 
+_RECORD_BATCH_BYTES = 1 << 20
+
 
 def slices(arrays: Iterable, rows: int) -> Iterator:
     """Cut Arrow arrays or record batches into pieces of at most ``rows`` rows."""
@@ -66,9 +68,14 @@ def map_records(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tu
 
     def apply(batches: Batches) -> Batches:
         records = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        results = iter(function(records))
-        while chunk := list(islice(results, 4096)):
-            yield pa.RecordBatch.from_struct_array(pa.array(chunk, arrow_type))
+        chunk, n_bytes = [], 0
+        for row in function(records):
+            chunk.append(row)
+            n_bytes += sum(len(value) if isinstance(value, (bytes, str)) else 8 for value in row)
+            if n_bytes >= _RECORD_BATCH_BYTES:
+                yield pa.RecordBatch.from_struct_array(pa.array(chunk, arrow_type))
+                chunk, n_bytes = [], 0
+        yield pa.RecordBatch.from_struct_array(pa.array(chunk, arrow_type))
 
     return map_batches(df, apply, result_type)
 

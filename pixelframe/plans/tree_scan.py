@@ -18,6 +18,7 @@ from pixelframe.sources.csv_files import write_csv_file
 from pixelframe.sources.folders import Folder
 from pixelframe.sources.images import DECODING_SETTINGS, read_images
 from pixelframe.sources.listing import list_tree
+from pixelframe.sources.tables import IMAGE_WRITE_OPTIONS
 
 log = logging.getLogger(__name__)
 
@@ -75,7 +76,7 @@ def _write_slices(
     for number, locations in enumerate(slices):
         with default_settings(spark, DECODING_SETTINGS):
             results = work(read_images(spark, roots, only=locations, **options))
-            results.write.parquet(table, mode="append" if number else "errorifexists")
+            results.write.options(**IMAGE_WRITE_OPTIONS).parquet(table, mode="append" if number else "errorifexists")
     return spark.read.parquet(table)
 
 

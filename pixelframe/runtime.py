@@ -57,12 +57,13 @@ def run(df: DataFrame) -> None:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Hold ``df`` on the executors while an iterative algorithm runs."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
+    """Hold ``df`` on the executors while an iterative algorithm runs, in blocks small enough for wide rows."""
+    with default_settings(df.sparkSession, {"spark.sql.inMemoryColumnarStorage.batchSize": 256}):
+        df.persist()
+        try:
+            yield df
+        finally:
+            df.unpersist()
 
 
 def check_model_size(n_bytes: int, what: str) -> None:

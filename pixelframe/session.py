@@ -7,17 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 # These have to be in place before the JVM starts.
-_LAUNCH_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.python.unix.domain.socket.enabled": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-}
+_LAUNCH_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
 
 # A row can hold a megabyte of pixels, and a megabyte of Parquet can hold seconds of work.
 _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.columnarReaderBatchSize": "256",
-    "spark.sql.inMemoryColumnarStorage.batchSize": "1024",
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelframe.batches import value_udf
+from pixelframe.batches import batch_udf
 from pixelframe.functions import paths
 from pixelframe.functions.images import FIELDS
 from pixelframe.runtime import cores, default_settings, task_limit
@@ -119,11 +119,13 @@ def _image_table(files: DataFrame, roots: Sequence[Folder], base: str | None, on
     key = _below(path, "")
     origin = F.concat(F.lit(store.uri()), key) if base is None else _below(path, common.path)
 
-    def is_whole(file_key: str) -> bool:
-        return _has_end_marker(store, file_key)
+    def is_whole(batch: pa.StructArray) -> pa.Array:
+        return pa.array([name is not None and _has_end_marker(store, name) for name in batch.field(0).to_pylist()])
 
-    check = value_udf(is_whole, "boolean", pa.Array.to_pylist, rows=256).asNondeterministic()
-    files = files.withColumn("decoded", F.coalesce(check(F.when(F.col("image.height") > 0, key)), F.lit(False)))
+    # The pixels go along only to count towards Spark's limit on a batch's bytes. Given names alone, it would hold
+    # back ten thousand decoded images until Python has answered.
+    check = batch_udf(is_whole, "boolean", rows=256).asNondeterministic()
+    files = files.withColumn("decoded", check(F.struct(F.when(F.col("image.height") > 0, key), "image.data")))
     if on_invalid == "drop":
         files = files.where("decoded")
     elif on_invalid == "error":

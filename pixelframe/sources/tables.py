@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 IMAGE_FIELDS = "origin string, height int, width int, nchannels int, mode int, data binary"
 
+# Parquet's writer buffers a hundred rows before it first looks at their size, which is too late for large images.
+IMAGE_WRITE_OPTIONS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "16"}
+
 SCHEMAS = {
     "photos": f"{IMAGE_FIELDS}, modified_at timestamp_ntz",
     "photo_arrivals": (
