@@ -99,14 +99,15 @@ class Centres:
         return names, squares
 
     def moved_to(self, sums: PartialSums) -> Centres:
-        """Each centre at the mean of its counted sum; a centre without one stays where it is."""
+        """Each centre at the mean of its counted sum; one without a sum stays. May be ``self`` if none moves."""
         if isinstance(self.pages, Folder):
             old = sums.rows.sparkSession.read.parquet(self.pages.uri()).withColumnRenamed("centre", "old")
             both = old.join(_means(sums), "name", "left")
             return self._store(both.select("name", F.coalesce("centre", "old").alias("centre")))
         points = {name: page.points[slot] for page in self.pages.value for name, slot in zip(page.names, page.slots)}
-        points |= {name: total[:-1] / total[-1] for name, total in sums.collect(self.n_bytes).items()}
-        return self._broadcast(points)
+        means = {name: total[:-1] / total[-1] for name, total in sums.collect(self.n_bytes).items()}
+        is_settled = all(np.array_equal(mean, points[name]) for name, mean in means.items())
+        return self if is_settled else self._broadcast(points | means)
 
     @classmethod
     def _broadcast(cls, points: dict[str, np.ndarray]) -> Centres:
@@ -149,7 +150,9 @@ def kmeans_from_groups(
     with cached(points):
         centres = Centres.share(group_means(points, by, vectors), size, max_broadcast_bytes)
         for _ in range(iterations):
-            centres = centres.moved_to(_sums_by_nearest(points.select(vectors), centres, n_tasks))
+            before, centres = centres, centres.moved_to(_sums_by_nearest(points.select(vectors), centres, n_tasks))
+            if centres is before:
+                break
     return (
         points.withColumn("_nearest", centres.nearest(vectors))
         .withColumns({"centre_name": F.col("_nearest.name"), "square_distance": F.col("_nearest.square_distance")})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,12 @@ from pixelframe.operators.labels import with_label
 STATES = ("orphan", "missing", "broken", "stale", "current")
 
 
+def as_array(df: DataFrame, name: str) -> Column:
+    """A column of arrays or of Spark ML vectors, as the arrays that this package's functions take."""
+    column, is_vector = F.col(name), isinstance(df.schema[name].dataType, VectorUDT)
+    return F.when(column.isNotNull(), vector_to_array(column)) if is_vector else column
+
+
 def sound_features(stored: DataFrame, size: int = EMBEDDING_SIZE) -> DataFrame:
     """``(origin, features, label)`` once for each origin whose vector is complete and finite."""
     return with_label(stored.where(is_sound("features", size)).select("origin", "features").dropDuplicates(["origin"]))

@@ -71,9 +71,9 @@ def write_objects(objects: DataFrame, destination: str, *, source: str | None =
     """Write each row under its ``object_key`` below ``destination``, and give a receipt for it.
 
     The bytes are the row's ``content`` or, with ``source``, the file of that key below that folder. ``outcome`` is
-    'rejected' for a key that could leave the destination, 'conflict' (after :func:`mark_conflicts`), 'folder',
-    'unreadable', 'kept' or 'replaced' (after :func:`mark_stored`), or 'copied'. With ``verify``, each file is read
-    back, must equal what was sent, and is described by ``n_bytes`` and ``content_md5``.
+    'rejected' for a key that could leave the destination, 'conflict' where a file and a folder claim one name,
+    'folder', 'unreadable', 'kept' or 'replaced' (after :func:`mark_stored`), or 'copied'. With ``verify``, each file
+    is read back, must equal what was sent, and is described by ``n_bytes`` and ``content_md5``.
     """
     target, read = Folder.at(destination), _reader(source)
 
@@ -85,8 +85,11 @@ def write_objects(objects: DataFrame, destination: str, *, source: str | None =
         if chunks is None:
             return "unreadable", None, None
         sent = _Digest(chunks)
-        if not is_stored:
-            target.write(key, sent if verify else chunks)
+        try:
+            if not is_stored:
+                target.write(key, sent if verify else chunks)
+        except (FileExistsError, IsADirectoryError, NotADirectoryError):
+            return "conflict", None, None
         stored = _Digest(target.chunks(key)).result() if verify else (None, None)
         if verify and not is_stored and stored != sent.result():
             raise OSError(f"The stored file {key!r} differs from what was sent")

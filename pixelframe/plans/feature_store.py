@@ -43,20 +43,21 @@ def embed_and_classify(photos: DataFrame, model: Backbone) -> DataFrame:
     )
 
 
-def backfill(photos: DataFrame, model: Backbone, path: str) -> DataFrame:
-    """Append the embeddings that the Parquet table at ``path`` lacks, marked with a new ``run_no``; return the table.
+def backfill(photos: DataFrame, model: Backbone, path: str, run_no: int | None = None) -> DataFrame:
+    """Append the embeddings that the Parquet table at ``path`` lacks, and return the table.
 
-    The missing origins are found from the keys alone. When a stopped job has left few, no photo is shuffled.
+    They are marked with ``run_no``, by default one more than the table's highest. The missing origins are found from
+    the keys alone, so when a stopped job has left few, no photo is shuffled.
     """
     spark = photos.sparkSession
     reader = spark.read.schema(f"{_FEATURE_COLUMNS}, run_no int")
-    remaining, run_no = spread(photos, "origin"), 1
+    remaining = spread(photos, "origin")
     if Folder.at(path).is_folder():
         stored = reader.parquet(path)
-        run_no += stored.agg(F.max("run_no")).first()[0] or 0
+        run_no = run_no or stored.agg(F.max("run_no") + 1).first()[0]
         missing = photos.select("origin").join(stored, "origin", "left_anti")
         remaining = remaining.join(broadcast_if_small(missing), "origin", "left_semi")
-    embed_photos(remaining, model).withColumn("run_no", F.lit(run_no)).write.mode("append").parquet(path)
+    embed_photos(remaining, model).withColumn("run_no", F.lit(run_no or 1)).write.mode("append").parquet(path)
     return reader.parquet(path)
 
 

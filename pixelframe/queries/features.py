@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelframe.functions.paths import is_training
-from pixelframe.functions.vectors import EMBEDDING_SIZE, from_text, is_sound, norm, position_weighted_sum, to_text
+from pixelframe.functions.vectors import EMBEDDING_SIZE, is_sound, norm, position_weighted_sum
 from pixelframe.operators import centres, features
 from pixelframe.operators.labels import with_label
+from pixelframe.plans.feature_export import export_features
 from pixelframe.queries.inputs import vectors
 from pixelframe.queries.sql_parts import IS_SOUND, LABEL, SOUND_VECTORS
 from pixelframe.runtime import scratch_folder
-from pixelframe.sources.csv_files import read_csv, write_csv
 from pixelframe.sources.tables import read_table
 
 
@@ -53,11 +53,7 @@ FROM states GROUP BY label"""
 
 def features_to_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the vectors as bracketed text in CSV files, and return a checksum of each as it is read back."""
-    path = scratch_folder(spark, "features-csv")
-    export = vectors(spark, sf_dir).select("origin", "label", to_text(F.col("features")).alias("features"))
-    multi_line = write_csv(export, path, overwrite=True)
-    records = read_csv(spark, path, "origin string, label string, features string", multi_line).fillna({"origin": ""})
-    return records.withColumn("features", from_text("features")).select(
+    return export_features(vectors(spark, sf_dir), scratch_folder(spark, "features-csv")).select(
         "origin", "label", F.size("features").alias("n_values"), position_weighted_sum("features").alias("weighted_sum")
     )
 

@@ -124,6 +124,8 @@ class Folder:
         if self.scheme in _OBJECT_STORES:
             self._send(self.locate(key), chunks)
             return
+        if self.is_folder(key):
+            raise IsADirectoryError(self.uri(key))
         draft = self.draft(key)
         self.file_system.create_dir(posixpath.dirname(draft))
         self._send(draft, chunks)

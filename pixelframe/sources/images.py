@@ -6,7 +6,6 @@ The content decides a file's format, not its extension. Empty files and paths wi
 
 from __future__ import annotations
 
-import math
 import posixpath
 import re
 from collections.abc import Sequence
@@ -31,12 +30,14 @@ _READ_OPTIONS = {
     "fs.file.impl.disable.cache": "true",
 }
 
-# The image source generates and formats a row encoder's code anew for every file, which takes twice as long as reading
-# and decoding a small image. Jobs that run a scan themselves do so with interpreted expressions.
-DECODING_SETTINGS = {"spark.sql.codegen.factoryMode": "NO_CODEGEN"}
+# For the jobs that run a scan themselves.
+DECODING_SETTINGS = {
+    # The image source generates a row encoder's code anew for each file, which costs more than decoding a small one.
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+    # By default a split holds at most 32 files, however small they are, which is too little work for a task.
+    "spark.sql.files.openCostInBytes": "128k",
+}
 
-# Spark puts at most 32 files in a split, however small they are, which is too little work for a task.
-_SPLITS_PER_TASK = 32
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 _PNG_START, _PNG_END = b"\x89PNG", b"IEND\xaeB`\x82"
@@ -53,7 +54,7 @@ def read_images(
     on_invalid: str = "error",
     only: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Decode the files below one or more folders of one store; a root may also be a single file.
+    """Decode the files below one or more folders of one store; a root is literal, and may be a single file.
 
     ``depth`` keeps only the files that many folders below a root, so 0 does not descend. It and ``name_contains``
     are applied to the listing, before any file is opened. An undecodable file fails the job with its name
@@ -63,17 +64,15 @@ def read_images(
     if on_invalid not in ON_INVALID:
         raise ValueError(f"on_invalid must be one of {ON_INVALID}, not {on_invalid!r}")
     folders = [Folder.at(root) for root in ([roots] if isinstance(roots, str) else roots)]
-    patterns = [_pattern(part) for part in (map(Folder.at, only) if only else folders)]
+    reader = spark.read.format("image").options(**_READ_OPTIONS).option("__globPaths__", "false")
     with default_settings(spark, {_LISTING_TASKS: task_limit(spark)}):
-        files = spark.read.format("image").options(**_READ_OPTIONS).load(patterns)
+        files = reader.load(list(only or (folder.uri() for folder in folders)))
     if depth is not None:
         ancestor = F.regexp_replace(_file_path(), rf"(/[^/]*){{{depth + 1}}}\z", "")
         files = files.where(ancestor.isin([folder.path for folder in folders]))
     if name_contains is not None:
         files = files.where(paths.name_contains(_file_path(), name_contains))
-    files = _visible(files, folders)
-    n_tasks = max(cores(spark), math.ceil(files.rdd.getNumPartitions() / _SPLITS_PER_TASK))
-    return _image_table(files.coalesce(n_tasks), folders, base, on_invalid)
+    return _image_table(_visible(files, folders), folders, base, on_invalid)
 
 
 def stream_images(

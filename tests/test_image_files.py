@@ -32,7 +32,7 @@ def records(path):
 
 @pytest.fixture
 def tree(tmp_path):
-    files = {key: png(picture(n)) for n, key in enumerate(["top.png", "a/1.jpg", "a/k=v/2.jpg", "b [1]/3.png"])}
+    files = {key: png(picture(n)) for n, key in enumerate(["top.png", "a/1.jpg", "a/k=v/2.jpg", "b [1]/3:0.png"])}
     return write_files(tmp_path / "tree", {**files, "a/bad.jpg": b"not an image"})
 
 
@@ -44,14 +44,15 @@ def test_undecodable_files_fail_vanish_or_are_marked(spark, tree):
 
 
 def test_one_file_is_read_by_its_path_and_named_by_its_uri(spark, tree):
-    assert rows_of(read_images(spark, f"{tree}/b [1]/3.png")) == [image_row(f"file://{tree}/b [1]/3.png", picture(3))]
+    path = f"{tree}/b [1]/3:0.png"
+    assert rows_of(read_images(spark, path)) == [image_row(f"file://{path}", picture(3))]
 
 
 def test_depth_and_name_filter_select_files_before_decoding(spark, tree):
     folders = [f"{tree}/a", f"{tree}/b [1]"]
-    assert origins(read_images(spark, folders, base=tree, depth=0, on_invalid="drop")) == ["a/1.jpg", "b [1]/3.png"]
+    assert origins(read_images(spark, folders, base=tree, depth=0, on_invalid="drop")) == ["a/1.jpg", "b [1]/3:0.png"]
     assert origins(read_images(spark, tree, base=tree, depth=2)) == ["a/k=v/2.jpg"]
-    assert origins(read_images(spark, tree, base=tree, name_contains=".png")) == ["b [1]/3.png", "top.png"]
+    assert origins(read_images(spark, tree, base=tree, name_contains=".png")) == ["b [1]/3:0.png", "top.png"]
 
 
 def test_roots_must_lie_below_the_base(spark, tree):

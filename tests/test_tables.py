@@ -1,12 +1,14 @@
 """CSV exports, keyed tables and the feature table."""
 
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from pixelframe import runtime
 from pixelframe.batches import small_table
 from pixelframe.kernels.backbones import LayerBackbone
 from pixelframe.plans import feature_store
+from pixelframe.plans.feature_export import export_features
 from pixelframe.plans.projection import projection_table
 from pixelframe.sources.csv_files import read_csv, write_csv, write_csv_file
 from pixelframe.sources.folders import Folder
@@ -70,6 +72,12 @@ def test_an_export_replaces_an_earlier_export_but_nothing_else(spark, tmp_path):
         write_csv(spark.range(1), other, overwrite=True)
 
 
+def test_ml_vectors_survive_an_export(spark, tmp_path):
+    rows = [("", "a,b", Vectors.dense(0.1, 1e-300)), ("c", None, None)]
+    read_back = export_features(spark.createDataFrame(rows, ["origin", "label", "features"]), f"{tmp_path}/out")
+    assert sorted(read_back.select("origin", "label", "dense_features").collect()) == rows
+
+
 def test_keyed_table_applies_changes_in_order_across_compactions(spark, tmp_path, either_join):
     table, wanted = KeyedTable(spark, str(tmp_path), PAIRS, ["name"], max_batches=3), {}
     assert table.read().count() == 0

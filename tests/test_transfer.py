@@ -77,6 +77,13 @@ def test_nothing_is_written_outside_the_destination(spark, tmp_path):
     assert read_files(tmp_path) == {"copy/": None, "copy/f/": None, "copy/f/g": b"y"}
 
 
+def test_what_the_destination_already_holds_can_conflict_too(spark, tmp_path):
+    before = {"file": b"1", "folder/": None}
+    objects = small_table(spark, [("file/a", b"2"), ("file/b/c", b"2"), ("folder", b"2")], OBJECTS)
+    assert set(outcomes(download_objects(objects, write_files(tmp_path, before))).values()) == {"conflict"}
+    assert read_files(tmp_path) == before
+
+
 def test_upload_keys_start_with_the_root_and_only_changes_are_sent_again(spark, tmp_path):
     root, bucket = write_files(tmp_path / "camera", FILES), tmp_path / "bucket"
     write_files(tmp_path / "camera-old", FILES)
