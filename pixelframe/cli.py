@@ -93,13 +93,13 @@ def manifest(spark: SparkSession, args: Namespace) -> None:
 
 def download(spark: SparkSession, args: Namespace) -> None:
     """Copy a bucket or folder tree, empty folders included."""
-    _show_outcomes(mirror.download_tree(spark, args.source, args.destination, args.prefix, args.resume, args.verify))
+    _report(args, mirror.download_tree(spark, args.source, args.destination, args.prefix, args.resume, args.verify))
 
 
 def upload(spark: SparkSession, args: Namespace) -> None:
     """Copy the files of a tree that pass a name filter, under keys that start with the tree's own name."""
-    _show_outcomes(
-        mirror.upload_tree(spark, args.root, args.destination, args.name_contains, args.only_changed, args.verify)
+    _report(
+        args, mirror.upload_tree(spark, args.root, args.destination, args.name_contains, args.only_changed, args.verify)
     )
 
 
@@ -116,10 +116,11 @@ def build_parser() -> ArgumentParser:
             added.add_argument(path, nargs="+" if path == "folders" else None)
         return added
 
-    base, prefix, verify, model = (ArgumentParser(add_help=False) for _ in range(4))
+    base, prefix, copying, model = (ArgumentParser(add_help=False) for _ in range(4))
     base.add_argument("--base", help="name files relative to this folder instead of by their URI")
     prefix.add_argument("--prefix", default="", help="only keys that start with this")
-    verify.add_argument("--verify", action="store_true", help="read each stored file back and check it")
+    copying.add_argument("--verify", action="store_true", help="read each stored file back and check it")
+    copying.add_argument("--receipts", help="store what became of each object as a table here")
     model.add_argument("--model", required=True, help="an .onnx file or a Parquet layer table")
     model.add_argument("--input-size", type=int, nargs=2, default=(RESNET50_INPUT.height, RESNET50_INPUT.width))
     model.add_argument("--channel-order", choices=("bgr", "rgb"), default=RESNET50_INPUT.channel_order)
@@ -143,8 +144,8 @@ def build_parser() -> ArgumentParser:
     training.add_argument("--rate", type=float, default=digits.OPTIMIZER.rate)
     command(inspect, "path")
     command(manifest, "root", "table", options=[prefix])
-    command(download, "source", "destination", options=[prefix, verify]).add_argument("--resume", action="store_true")
-    uploading = command(upload, "root", "destination", options=[verify])
+    command(download, "source", "destination", options=[prefix, copying]).add_argument("--resume", action="store_true")
+    uploading = command(upload, "root", "destination", options=[copying])
     uploading.add_argument("--name-contains", default=JPG_MARK)
     uploading.add_argument("--only-changed", action="store_true")
     return parser
@@ -162,5 +163,7 @@ def _model(args: Namespace) -> Backbone:
     return read_backbone(args.model, spec, dict(args.output_name or ()))
 
 
-def _show_outcomes(receipts: DataFrame) -> None:
+def _report(args: Namespace, receipts: DataFrame) -> None:
+    if args.receipts:
+        receipts.write.parquet(args.receipts)
     receipts.groupBy("outcome").agg(F.count("*").alias("n_objects"), F.sum("n_bytes").alias("n_bytes")).show()

@@ -56,7 +56,7 @@ def mark_stored(objects: DataFrame, destination: str, *, source: str | None = No
             return None
         if stored_size != (origin.size(key) if origin else -1 if content is None else len(content)):
             return False
-        return not by_content or _Digest(read(key, content) or ()).result() == _Digest(target.chunks(key)).result()
+        return not by_content or _Digest(read(key, content) or ()).result() == _describe(target, key)
 
     def compare(rows: Iterable[tuple]) -> Iterator[tuple]:
         for key, refusal, _, content in rows:
@@ -72,8 +72,8 @@ def write_objects(objects: DataFrame, destination: str, *, source: str | None =
 
     The bytes are the row's ``content`` or, with ``source``, the file of that key below that folder. ``outcome`` is
     'rejected' for a key that could leave the destination, 'conflict' where a file and a folder claim one name,
-    'folder', 'unreadable', 'kept' or 'replaced' (after :func:`mark_stored`), or 'copied'. With ``verify``, each file
-    is read back, must equal what was sent, and is described by ``n_bytes`` and ``content_md5``.
+    'folder', 'unreadable', 'kept' or 'replaced' (after :func:`mark_stored`), or 'copied'. ``n_bytes`` and
+    ``content_md5`` describe what was sent. With ``verify`` it is read back and compared, and kept files are read too.
     """
     target, read = Folder.at(destination), _reader(source)
 
@@ -81,19 +81,18 @@ def write_objects(objects: DataFrame, destination: str, *, source: str | None =
         if key.endswith("/"):
             target.make_folder(key)
             return "folder", None, None
-        chunks = () if is_stored else read(key, content)
-        if chunks is None:
+        if is_stored:
+            return "kept", *(_describe(target, key) if verify else (None, None))
+        if (chunks := read(key, content)) is None:
             return "unreadable", None, None
         sent = _Digest(chunks)
         try:
-            if not is_stored:
-                target.write(key, sent if verify else chunks)
+            target.write(key, sent)
         except (FileExistsError, IsADirectoryError, NotADirectoryError):
             return "conflict", None, None
-        stored = _Digest(target.chunks(key)).result() if verify else (None, None)
-        if verify and not is_stored and stored != sent.result():
+        if verify and _describe(target, key) != sent.result():
             raise OSError(f"The stored file {key!r} differs from what was sent")
-        return {True: "kept", False: "replaced", None: "copied"}[is_stored], *stored
+        return "copied" if is_stored is None else "replaced", *sent.result()
 
     def write(rows: Iterable[tuple]) -> Iterator[tuple]:
         for key, refusal, is_stored, content in rows:
@@ -107,7 +106,7 @@ def describe_files(manifest: DataFrame, root: str) -> DataFrame:
     folder = Folder.at(root)
 
     def describe(keys: Iterable[tuple[str]]) -> Iterator[tuple]:
-        return ((key, *_Digest(folder.chunks(key)).result()) for (key,) in keys)
+        return ((key, *_describe(folder, key)) for (key,) in keys)
 
     return map_records(manifest.select("object_key"), describe, "object_key string, n_bytes bigint, content_md5 string")
 
@@ -143,6 +142,10 @@ def _reader(source: str | None) -> Callable[[str, bytes | None], Iterable[bytes]
     return read
 
 
+def _describe(folder: Folder, key: str) -> tuple[int, str]:
+    return _Digest(folder.chunks(key)).result()
+
+
 class _Digest:
     """Passes chunks on while counting and hashing them."""
 

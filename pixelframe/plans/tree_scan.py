@@ -99,6 +99,7 @@ def _parts(spark: SparkSession, root: Folder, max_files: int) -> Iterator[tuple[
     if not root.is_folder():
         yield root.uri(), 1
         return
+    # On a mounted disk, counting up to the limit is quicker than starting a listing job.
     if root.is_mounted and (n_entries := sum(1 for _ in islice(root.descendants(), max_files + 1))) <= max_files:
         yield root.uri(), n_entries
         return

@@ -37,8 +37,9 @@ def test_commands_that_write_a_table(spark, tmp_path, tree, model, awkward_table
     assert spark.read.parquet(f"{tmp_path}/out/{table}").count() == n_rows
 
 
-def test_upload_download_and_project(tmp_path, tree, model):
-    main(["upload", tree, f"{tmp_path}/bucket", "--verify"])
+def test_upload_download_and_project(spark, tmp_path, tree, model):
+    main(["upload", tree, f"{tmp_path}/bucket", "--verify", "--receipts", f"{tmp_path}/receipts"])
+    assert spark.read.parquet(f"{tmp_path}/receipts").where("outcome = 'copied'").count() == 6
     main(["download", f"{tmp_path}/bucket", f"{tmp_path}/copy", "--resume"])
     assert read_files(tmp_path / "copy/tree") == read_files(Path(tree))
     main(f"project {tmp_path}/copy {tmp_path}/out {model}".split())

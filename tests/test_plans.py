@@ -98,3 +98,9 @@ def test_scratch_space_lies_in_the_shared_folder_and_is_never_local_on_a_cluster
     assert runtime.scratch_folder(cluster({"spark.checkpoint.dir": "hdfs://a/b/"}), "x").startswith("hdfs://a/b/x-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.scratch_folder(cluster({}), "x")
+
+
+def test_executors_that_have_yet_to_start_are_counted():
+    settings = {"spark.dynamicAllocation.enabled": "true", "spark.dynamicAllocation.maxExecutors": "1000"}
+    context = SimpleNamespace(defaultParallelism=2)
+    assert runtime.cores(SimpleNamespace(conf={**settings, "spark.executor.cores": "4"}, sparkContext=context)) == 4000
