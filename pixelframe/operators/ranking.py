@@ -38,6 +38,18 @@ def first_n(df: DataFrame, n: int, key: str) -> DataFrame:
     return df.orderBy(key).limit(n).withColumn("row_no", F.row_number().over(Window.orderBy(key)))
 
 
+def first_n_distinct(df: DataFrame, n: int, key: str) -> DataFrame:
+    """:func:`first_n` of a table with repeated rows, without shuffling the table to remove them.
+
+    The smallest keys of ``n`` hash buckets are ``n`` different keys, so no wanted row lies beyond the largest of them.
+    """
+    minima = df.groupBy(F.pmod(F.xxhash64(key), F.lit(8 * n))).agg(F.min(key).alias(key))
+    smallest = minima.orderBy(key).limit(n).collect()
+    if len(smallest) == n:
+        df = df.where(F.col(key) <= smallest[-1][key])
+    return first_n(df.distinct(), n, key)
+
+
 def top_per_group(df: DataFrame, n: int, groups: Sequence[str], *order: Column | str) -> DataFrame:
     """Each group's first ``n`` rows, numbered from 1 in ``rank_no``. Spark applies the limit before the shuffle too."""
     rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))

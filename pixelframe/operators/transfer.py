@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import hashlib
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -47,16 +47,15 @@ def mark_stored(objects: DataFrame, destination: str, *, source: str | None = No
     The verdicts are materialized before anything is written. A retried writer would otherwise find its own files,
     and report them as having been there.
     """
-    target, read = Folder.at(destination), _reader(source)
-    origin = None if source is None else Folder.at(source)
+    target, supply = Folder.at(destination), _Source(source)
 
     def matches(key: str, content: bytes | None) -> bool | None:
         stored_size = target.size(key)
         if stored_size is None:
             return None
-        if stored_size != (origin.size(key) if origin else -1 if content is None else len(content)):
+        if stored_size != supply.size(key, content):
             return False
-        return not by_content or _Digest(read(key, content) or ()).result() == _describe(target, key)
+        return not by_content or _Digest(supply.read(key, content) or ()).result() == _describe(target, key)
 
     def compare(rows: Iterable[tuple]) -> Iterator[tuple]:
         for key, refusal, _, content in rows:
@@ -75,7 +74,7 @@ def write_objects(objects: DataFrame, destination: str, *, source: str | None =
     'folder', 'unreadable', 'kept' or 'replaced' (after :func:`mark_stored`), or 'copied'. ``n_bytes`` and
     ``content_md5`` describe what was sent. With ``verify`` it is read back and compared, and kept files are read too.
     """
-    target, read = Folder.at(destination), _reader(source)
+    target, supply = Folder.at(destination), _Source(source)
 
     def store(key: str, is_stored: bool | None, content: bytes | None) -> tuple:
         if key.endswith("/"):
@@ -83,7 +82,7 @@ def write_objects(objects: DataFrame, destination: str, *, source: str | None =
             return "folder", None, None
         if is_stored:
             return "kept", *(_describe(target, key) if verify else (None, None))
-        if (chunks := read(key, content)) is None:
+        if (chunks := supply.read(key, content)) is None:
             return "unreadable", None, None
         sent = _Digest(chunks)
         try:
@@ -126,21 +125,26 @@ def _orders(objects: DataFrame) -> DataFrame:
     )
 
 
-def _reader(source: str | None) -> Callable[[str, bytes | None], Iterable[bytes] | None]:
-    """A function from a row's key and content to the object's bytes, or to None if they cannot be had."""
-    folder = None if source is None else Folder.at(source)
+class _Source:
+    """Where an object's bytes are: in its row, or in a file below a folder. None means that they cannot be had."""
 
-    def read(key: str, content: bytes | None) -> Iterable[bytes] | None:
-        if folder is None:
+    def __init__(self, location: str | None):
+        self._folder = None if location is None else Folder.at(location)
+
+    def size(self, key: str, content: bytes | None) -> int | None:
+        if self._folder is None:
+            return None if content is None else len(content)
+        return self._folder.size(key)
+
+    def read(self, key: str, content: bytes | None) -> Iterable[bytes] | None:
+        if self._folder is None:
             return None if content is None else [content]
-        chunks = folder.chunks(key)
+        chunks = self._folder.chunks(key)
         try:
             return chain([next(chunks, b"")], chunks)
         except (FileNotFoundError, PermissionError):
             return None
 
-    return read
-
 
 def _describe(folder: Folder, key: str) -> tuple[int, str]:
     return _Digest(folder.chunks(key)).result()

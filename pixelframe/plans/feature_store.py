@@ -10,8 +10,9 @@ from pixelframe.functions.vectors import arg_max, with_norm
 from pixelframe.kernels.backbones import EMBEDDING, PROBABILITIES, Backbone
 from pixelframe.operators.images import valid_images
 from pixelframe.operators.inference import embed, model_outputs
+from pixelframe.operators.joins import rows_with_keys
 from pixelframe.operators.labels import with_label
-from pixelframe.runtime import broadcast_if_small, full_parallelism, spread
+from pixelframe.runtime import full_parallelism, spread
 from pixelframe.sources.folders import Folder
 from pixelframe.sources.keyed_table import KeyedTable
 
@@ -47,7 +48,7 @@ def backfill(photos: DataFrame, model: Backbone, path: str, run_no: int | None =
     """Append the embeddings that the Parquet table at ``path`` lacks, and return the table.
 
     They are marked with ``run_no``, by default one more than the table's highest. The missing origins are found from
-    the keys alone, so when a stopped job has left few, no photo is shuffled.
+    the keys alone, so the pixels of stored photos mostly stay out of any shuffle.
     """
     spark = photos.sparkSession
     reader = spark.read.schema(f"{_FEATURE_COLUMNS}, run_no int")
@@ -56,8 +57,9 @@ def backfill(photos: DataFrame, model: Backbone, path: str, run_no: int | None =
         stored = reader.parquet(path)
         run_no = run_no or stored.agg(F.max("run_no") + 1).first()[0]
         missing = photos.select("origin").join(stored, "origin", "left_anti")
-        remaining = remaining.join(broadcast_if_small(missing), "origin", "left_semi")
-    embed_photos(remaining, model).withColumn("run_no", F.lit(run_no or 1)).write.mode("append").parquet(path)
+        remaining = rows_with_keys(remaining, missing, "origin")
+    with full_parallelism(spark):
+        embed_photos(remaining, model).withColumn("run_no", F.lit(run_no or 1)).write.mode("append").parquet(path)
     return reader.parquet(path)
 
 

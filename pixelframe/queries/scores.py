@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pixelframe.functions.vectors import cross_entropy
 from pixelframe.operators import metrics
-from pixelframe.operators.ranking import first_n, with_descending_rank
+from pixelframe.operators.ranking import first_n_distinct, with_descending_rank
 from pixelframe.sources.tables import read_table
 
 _TEST_SCORES = "SELECT DISTINCT score_id, run_id, label, prediction FROM run_scores WHERE phase = 'test'"
@@ -16,7 +16,7 @@ _SCORED_TESTS = f"{_TEST_SCORES} AND label >= 0 AND prediction >= 0"
 
 def preview_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first hundred test labels and predictions."""
-    preview = first_n(_test_scores(spark, sf_dir), 100, "score_id")
+    preview = first_n_distinct(_test_log(spark, sf_dir), 100, "score_id")
     return preview.select("score_id", "row_no", "run_id", "label", "prediction")
 
 
@@ -27,7 +27,7 @@ FROM ({_TEST_SCORES}) QUALIFY row_no <= 100"""
 
 def precision_recall_by_class(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each run's test precision and recall for every class."""
-    return metrics.per_class(_test_scores(spark, sf_dir).where(metrics.is_scored()), "run_id")
+    return metrics.per_class(_test_scores(spark, sf_dir), "run_id")
 
 
 CLASS_METRICS_SQL = f"""
@@ -56,7 +56,7 @@ FROM (SELECT run_id, sum(n_labelled)::BIGINT AS n_examples, sum(n_correct) / sum
 
 def confusion_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which classes each run mistakes for which on its test examples."""
-    return metrics.confusion(_test_scores(spark, sf_dir).where(metrics.is_scored()), "run_id")
+    return metrics.confusion(_test_scores(spark, sf_dir), "run_id")
 
 
 CONFUSION_MATRIX_SQL = f"""
@@ -83,6 +83,10 @@ FROM (SELECT DISTINCT score_id, run_id, phase, epoch, label, prediction, probabi
 GROUP BY ALL"""
 
 
-def _test_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+def _test_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     tests = read_table(spark, sf_dir, "run_scores").where(F.col("phase") == "test")
-    return tests.select("score_id", "run_id", "label", "prediction").distinct()
+    return tests.select("score_id", "run_id", "label", "prediction")
+
+
+def _test_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return _test_log(spark, sf_dir).where(metrics.is_scored()).distinct()

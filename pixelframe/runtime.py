@@ -147,15 +147,20 @@ def full_parallelism(spark: SparkSession) -> AbstractContextManager[None]:
     return default_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"})
 
 
+def collect_if_small(keys: DataFrame) -> DataFrame | None:
+    """A local copy of a table of keys, or None if it has too many rows or bytes to broadcast."""
+    head = keys.limit(BROADCAST_ROWS + 1).toArrow()
+    is_small = len(head) <= BROADCAST_ROWS and head.nbytes <= BROADCAST_BYTES
+    return keys.sparkSession.createDataFrame(head, keys.schema) if is_small else None
+
+
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
     """Measure a table of join keys, and mark it for a broadcast join if it fits and a sort-merge join if not.
 
     Adaptive execution would come to the same choice only after shuffling the other side, which holds the pixels.
     """
-    head = keys.limit(BROADCAST_ROWS + 1).toArrow()
-    if len(head) > BROADCAST_ROWS or head.nbytes > BROADCAST_BYTES:
-        return keys.hint("merge")
-    return F.broadcast(keys.sparkSession.createDataFrame(head, keys.schema))
+    small = collect_if_small(keys)
+    return keys.hint("merge") if small is None else F.broadcast(small)
 
 
 def ship_package(spark: SparkSession) -> None:

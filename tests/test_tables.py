@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pixelframe import runtime
 from pixelframe.batches import small_table
 from pixelframe.kernels.backbones import LayerBackbone
+from pixelframe.operators import joins
 from pixelframe.plans import feature_store
 from pixelframe.plans.feature_export import export_features
 from pixelframe.plans.projection import projection_table
@@ -99,6 +100,14 @@ def test_a_stopped_merge_leaves_the_old_table_readable(spark, tmp_path):
     assert rows_of(table.read()) == [("a", 2)]
 
 
+def test_the_hash_filter_loses_no_row_and_the_join_removes_its_false_hits(spark, monkeypatch):
+    wide, keys = spark.range(300_000), spark.range(0, 300_000, 100)
+    assert 3000 < joins.candidates(wide, keys, "id", n_bits=1 << 17).count() < 12_000
+    monkeypatch.setattr(runtime, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "FILTER_BITS", 1 << 17)
+    assert_same_rows(joins.rows_with_keys(wide, keys, "id"), rows_of(keys))
+
+
 def test_backfill_embeds_each_photo_once(spark, tmp_path, counting_model, either_join):
     for numbers in (range(3), range(5), range(5)):
         stored = feature_store.backfill(photos(spark, numbers), counting_model, f"{tmp_path}/features")
