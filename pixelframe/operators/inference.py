@@ -1,4 +1,4 @@
-"""Run a model over a column. The model is broadcast once and set up once per Python worker.
+"""Run a model over a column. The model is broadcast once, and set up at most once per task.
 
 For images, resizing, normalising and inference are one step, so input tensors never enter the JVM.
 """

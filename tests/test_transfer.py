@@ -1,6 +1,7 @@
 """Listing and copying trees."""
 
 import pytest
+from pyarrow import fs
 from pyspark import TaskContext
 
 from pixelframe.batches import small_table
@@ -128,6 +129,13 @@ def test_an_interrupted_write_leaves_the_old_file_in_place(tmp_path):
     assert folder.read("a") == b"old"
 
 
-def test_object_store_uris_are_spelled_for_both_clients():
+def test_an_object_store_is_reached_through_its_arrow_client(tmp_path, monkeypatch):
+    # A folder stands in for the store, with a made-up bucket as its top level.
+    monkeypatch.setattr(folders, "_file_system", lambda *_: fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()))
     folder = Folder.at("s3a://bucket.example/a b/")
-    assert (folder.uri("c/d"), folder.locate("c/d")) == ("s3a://bucket.example/a b/c/d", "bucket.example/a b/c/d")
+    folder.make_folder("c/")
+    folder.write("c/d.gz", [b"not ", b"compressed"])
+
+    assert folder.uri("c/d.gz") == "s3a://bucket.example/a b/c/d.gz"
+    assert (tmp_path / "bucket.example/a b/c/d.gz").read_bytes() == folder.read("c/d.gz") == b"not compressed"
+    assert [*folder.children(), *folder.children("c/")] == [("c/", None), ("c/d.gz", 14)]
