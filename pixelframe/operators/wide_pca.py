@@ -7,7 +7,9 @@ basis by the covariance without ever forming it, and an exact PCA within the fin
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark import TaskContext
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pixelframe.batches import Batches, matrix_udf, slices, to_matrix
 from pixelframe.kernels.layers import Network, forward
-from pixelframe.operators.pca import PrincipalAxes, axis_signs, measure_moments
+from pixelframe.operators.pca import MAX_SIZE, PrincipalAxes, axis_signs, fit_pca
 from pixelframe.operators.sums import sum_over_tasks
 from pixelframe.runtime import broadcast_for_pass, check_model_size, materialize, tasks_for
 
@@ -25,11 +27,15 @@ log = logging.getLogger(__name__)
 _ROWS_PER_BATCH = 128
 _COLUMNS_PER_BLOCK = 512
 _MIN_ROWS_PER_TASK = 256
+_RANDOM_DIRECTIONS = 16
+
+# Gives each direction's weights for a batch, from its stored rows, its real vectors and a source of randomness.
+_Weigh = Callable[[np.ndarray, np.ndarray, np.random.Generator], np.ndarray]
 
 
 @dataclass(frozen=True, eq=False)
 class _Pass:
-    """What one pass learns. ``product`` is the covariance times the basis; both have one row per direction."""
+    """What one pass learns. Weighted by coordinates in a basis, ``product`` is the covariance times that basis."""
 
     mean: np.ndarray
     total_variance: float
@@ -51,7 +57,7 @@ def fit_transform_wide_pca(
     that these layers turn into the real vectors of length ``size``; recomputing those is cheaper than storing them.
     Passes go on until each component's variance is estimated to lie within ``tolerance`` of its eigenvalue.
     """
-    width = min(2 * k + 28, size)
+    width = min(k + max(k + 4, 2 * _RANDOM_DIRECTIONS), size)
     check_model_size(4 * width * size, "The basis")
     n = df.where(F.col(vectors).isNotNull()).count()
     if n < 2:
@@ -60,10 +66,11 @@ def fit_transform_wide_pca(
     n_tasks = tasks_for(df, _MIN_ROWS_PER_TASK)
     rows = df.select(vectors)
 
-    last = _multiply(rows, widen, None, np.zeros(size, np.float32), width, n_tasks)
+    first_weights = _first_weights(rows, widen, size, width, n_tasks)
+    last = _multiply(rows, widen, first_weights, np.zeros(size, np.float32), width, n_tasks)
     basis = _orthonormal(last.product, np.eye(width, size, dtype=np.float32))
     for _ in range(max_passes):
-        last = _multiply(rows, widen, basis, last.mean, width, n_tasks)
+        last = _multiply(rows, widen, partial(_coordinates, basis), last.mean, width, n_tasks)
         converged = _has_converged(basis, last.product, k, tolerance)
         basis = _orthonormal(last.product, basis)
         if converged:
@@ -77,7 +84,7 @@ def fit_transform_wide_pca(
             return _precise_products(_widen(widen, batch), handle.value)
 
         reduced = materialize(df.withColumn(vectors, matrix_udf(in_basis, "float", _ROWS_PER_BATCH)(vectors)))
-    inner = measure_moments(reduced, vectors, width, n_tasks).principal_axes(k)
+    inner = fit_pca(reduced, k, vectors, width, n_tasks)
     axes = basis.T @ inner.axes.astype(np.float32)
     signs = axis_signs(axes)
     rotation = PrincipalAxes(inner.axes * signs, inner.eigenvalues, inner.mean, inner.total_variance, n)
@@ -97,27 +104,45 @@ def _precise_products(rows: np.ndarray, basis: np.ndarray) -> np.ndarray:
     return sum(rows[:, block].astype(np.float64) @ basis[:, block].astype(np.float64).T for block in blocks)
 
 
-def _multiply(
-    rows: DataFrame, widen: Network, basis: np.ndarray | None, shift: np.ndarray, width: int, n_tasks: int
-) -> _Pass:
-    """One pass over the vectors less ``shift``. Without a basis it returns random mixtures of the centred vectors."""
+def _coordinates(basis: np.ndarray, stored: np.ndarray, vectors: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    return basis @ vectors.T
+
+
+def _first_weights(rows: DataFrame, widen: Network, size: int, width: int, n_tasks: int) -> _Weigh:
+    """Random weights. Compact cells are cheap to analyse exactly, and their own principal scores save a whole pass."""
+    stored_size = size * len(widen[0].weights) // len(widen[-1].bias) if widen else size
+    n_guides, guides = min(width - _RANDOM_DIRECTIONS, stored_size), np.empty((0, stored_size), np.float32)
+    centre = np.zeros(stored_size, np.float32)
+    if widen and stored_size <= MAX_SIZE and n_guides > 0:
+        compact = fit_pca(rows, n_guides, rows.columns[0], stored_size, n_tasks)
+        varies = compact.eigenvalues > 0
+        guides = np.float32(compact.axes[:, varies] / np.sqrt(compact.eigenvalues[varies] * compact.n_vectors)).T
+        centre = np.float32(compact.mean)
+
+    def weigh(stored: np.ndarray, vectors: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        noise = random.standard_normal((width - len(guides), len(stored)), np.float32)
+        return np.vstack([guides @ (stored - centre).T, noise])
+
+    return weigh
+
+
+def _multiply(rows: DataFrame, widen: Network, weigh: _Weigh, shift: np.ndarray, width: int, n_tasks: int) -> _Pass:
+    """Form ``width`` weighted sums of the centred vectors. A ``shift`` near the mean aids precision."""
     size = len(shift)
     borders = np.cumsum([1, 1, width, size, width * size])
 
-    with broadcast_for_pass((basis, shift, widen)) as handle:
+    with broadcast_for_pass((weigh, shift, widen)) as handle:
 
         def task_sums(batches: Batches) -> np.ndarray | None:
-            directions, origin, layers = handle.value
+            weights_of, origin, layers = handle.value
             random = np.random.default_rng(TaskContext.get().partitionId())
             sums = np.zeros(borders[-1], np.float32)
             n, squares, weight_sum, vector_sum, product = np.split(sums, borders[:-1])
             for column in slices((batch.column(0).drop_null() for batch in batches), _ROWS_PER_BATCH):
-                batch = _widen(layers, to_matrix(column))
+                stored = to_matrix(column)
+                batch = _widen(layers, stored)
                 batch -= origin
-                if directions is None:
-                    weights = random.standard_normal((width, len(batch)), np.float32)
-                else:
-                    weights = directions @ batch.T
+                weights = weights_of(stored, batch, random)
                 n += len(batch)
                 squares += np.vecdot(batch, batch).sum()
                 weight_sum += weights.sum(axis=1)
