@@ -101,7 +101,7 @@ class PrincipalAxes:
 
     @classmethod
     def load(cls, path: str) -> PrincipalAxes:
-        return cls(**{name: array if array.ndim else array.item() for name, array in read_arrays(path).items()})
+        return cls(**read_arrays(path))
 
     def _table(self, spark: SparkSession, **columns: object) -> DataFrame:
         return spark.createDataFrame(pa.table(columns)).where(F.lit(self.is_defined))

@@ -68,12 +68,13 @@ def write_layers(network: Network, path: str) -> None:
     write_model_bytes(content.getvalue(), path)
 
 
-def read_arrays(path: str) -> dict[str, np.ndarray]:
-    return dict(np.load(io.BytesIO(read_model_bytes(path))))
+def read_arrays(path: str) -> dict[str, object]:
+    arrays = np.load(io.BytesIO(read_model_bytes(path)))
+    return {name: array if array.ndim else array.item() for name, array in arrays.items()}
 
 
 def write_arrays(arrays: Mapping[str, object], path: str) -> None:
-    """Save named arrays as one ``.npz`` file."""
+    """Save named arrays and scalars as one ``.npz`` file."""
     content = io.BytesIO()
     np.savez(content, **arrays)
     write_model_bytes(content.getvalue(), path)

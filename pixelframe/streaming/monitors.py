@@ -60,4 +60,4 @@ def _read_moments(output: Output, size: int) -> tuple[int, Moments]:
     if not model_exists(_moments_path(output)):
         return -1, Moments.empty(size)
     saved = read_arrays(_moments_path(output))
-    return int(saved["batch_id"]), Moments(size, saved["sums"])
+    return saved["batch_id"], Moments(size, saved["sums"])
