@@ -17,6 +17,7 @@ from pixelframe.functions.vectors import EMBEDDING_SIZE
 from pixelframe.operators.sums import PartialSums, sum_by_key
 from pixelframe.runtime import BROADCAST_BYTES, broadcast_model, cached, materialize, scratch_folder, tasks_for
 from pixelframe.sources.folders import Folder
+from pixelframe.sources.tables import literal_reader
 
 _PAGE_ROWS = 2048
 _ROWS_PER_BATCH = 1024
@@ -101,8 +102,8 @@ class Centres:
     def moved_to(self, sums: PartialSums) -> Centres:
         """Each centre at the mean of its counted sum; one without a sum stays. May be ``self`` if none moves."""
         if isinstance(self.pages, Folder):
-            old = sums.rows.sparkSession.read.parquet(self.pages.uri()).withColumnRenamed("centre", "old")
-            both = old.join(_means(sums), "name", "left")
+            old = literal_reader(sums.rows.sparkSession).parquet(self.pages.uri())
+            both = old.withColumnRenamed("centre", "old").join(_means(sums), "name", "left")
             return self._store(both.select("name", F.coalesce("centre", "old").alias("centre")))
         points = {name: page.points[slot] for page in self.pages.value for name, slot in zip(page.names, page.slots)}
         means = {name: total[:-1] / total[-1] for name, total in sums.collect(self.n_bytes).items()}

@@ -15,6 +15,7 @@ from pixelframe.operators.labels import with_label
 from pixelframe.runtime import full_parallelism, spread
 from pixelframe.sources.folders import Folder
 from pixelframe.sources.keyed_table import KeyedTable
+from pixelframe.sources.tables import literal_reader
 
 _FEATURE_COLUMNS = "origin string, label string, features array<float>, feature_norm double"
 
@@ -51,7 +52,7 @@ def backfill(photos: DataFrame, model: Backbone, path: str, run_no: int | None =
     the keys alone, so the pixels of stored photos mostly stay out of any shuffle.
     """
     spark = photos.sparkSession
-    reader = spark.read.schema(f"{_FEATURE_COLUMNS}, run_no int")
+    reader = literal_reader(spark).schema(f"{_FEATURE_COLUMNS}, run_no int")
     remaining = spread(photos, "origin")
     if Folder.at(path).is_folder():
         stored = reader.parquet(path)

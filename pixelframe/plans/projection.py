@@ -18,6 +18,7 @@ from pixelframe.operators.wide_pca import fit_transform_wide_pca
 from pixelframe.plans.tree_scan import scan_decodable
 from pixelframe.runtime import materialize, tasks_for
 from pixelframe.sources.csv_files import read_csv, write_csv_file
+from pixelframe.sources.tables import literal_reader
 
 
 def project_tree(
@@ -54,7 +55,7 @@ def reduce_tree_maps(
     axes.save(f"{output}/axes.npz")
     table = with_label(projected).select("origin", "label", "pca_features")
     table.write.parquet(f"{output}/coordinates")
-    return spark.read.schema(table.schema).parquet(f"{output}/coordinates")
+    return literal_reader(spark).schema(table.schema).parquet(f"{output}/coordinates")
 
 
 def fit_image_axes(images: DataFrame, model: Backbone, k: int = 2) -> PrincipalAxes:

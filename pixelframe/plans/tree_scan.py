@@ -18,7 +18,7 @@ from pixelframe.sources.csv_files import write_csv_file
 from pixelframe.sources.folders import Folder
 from pixelframe.sources.images import DECODING_SETTINGS, read_images
 from pixelframe.sources.listing import list_tree
-from pixelframe.sources.tables import IMAGE_WRITE_OPTIONS
+from pixelframe.sources.tables import IMAGE_WRITE_OPTIONS, literal_reader
 
 log = logging.getLogger(__name__)
 
@@ -77,7 +77,7 @@ def _write_slices(
         with default_settings(spark, DECODING_SETTINGS):
             results = work(read_images(spark, roots, only=locations, **options))
             results.write.options(**IMAGE_WRITE_OPTIONS).parquet(table, mode="append" if number else "errorifexists")
-    return spark.read.parquet(table)
+    return literal_reader(spark).parquet(table)
 
 
 def _slices(spark: SparkSession, roots: str | Sequence[str], max_files: int) -> Iterator[list[str]]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pixelframe.functions.images import verdict
 from pixelframe.operators.images import require_valid_images
-from pixelframe.sources.tables import IMAGE_WRITE_OPTIONS
+from pixelframe.sources.tables import IMAGE_WRITE_OPTIONS, literal_reader
 
 
 def split_valid(images: DataFrame, output: str, strict: bool = False) -> DataFrame:
@@ -18,4 +18,4 @@ def split_valid(images: DataFrame, output: str, strict: bool = False) -> DataFra
     checked = (require_valid_images(images) if strict else images).withColumn("verdict", verdict())
     routed = checked.withColumn("table", F.when(F.col("verdict") == "valid", "valid").otherwise("quarantine"))
     routed.write.options(**IMAGE_WRITE_OPTIONS).partitionBy("table").parquet(output)
-    return images.sparkSession.read.schema(routed.schema).parquet(output)
+    return literal_reader(images.sparkSession).schema(routed.schema).parquet(output)

@@ -19,7 +19,7 @@ from pixelframe.functions import paths
 from pixelframe.functions.images import FIELDS
 from pixelframe.runtime import cores, default_settings, task_limit
 from pixelframe.sources.folders import Folder
-from pixelframe.sources.tables import file_stream_options
+from pixelframe.sources.tables import file_stream_options, literal_reader
 
 ON_INVALID = ("error", "drop", "keep")
 
@@ -64,7 +64,7 @@ def read_images(
     if on_invalid not in ON_INVALID:
         raise ValueError(f"on_invalid must be one of {ON_INVALID}, not {on_invalid!r}")
     folders = [Folder.at(root) for root in ([roots] if isinstance(roots, str) else roots)]
-    reader = spark.read.format("image").options(**_READ_OPTIONS).option("__globPaths__", "false")
+    reader = literal_reader(spark).format("image").options(**_READ_OPTIONS)
     with default_settings(spark, {_LISTING_TASKS: task_limit(spark)}):
         files = reader.load(list(only or (folder.uri() for folder in folders)))
     if depth is not None:

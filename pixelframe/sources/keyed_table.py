@@ -11,6 +11,7 @@ from pyspark.sql.types import DataType, StructType
 from pixelframe.batches import small_table
 from pixelframe.runtime import broadcast_if_small
 from pixelframe.sources.folders import Folder
+from pixelframe.sources.tables import literal_reader
 
 _MARKER = "_COMMITTED"
 
@@ -80,7 +81,7 @@ class KeyedTable:
 
     def _scan(self, keys: Sequence[str]) -> DataFrame:
         stored = StructType(list(self.schema)).add("_version", "long").add("_deleted", "boolean")
-        return self.spark.read.schema(stored).parquet(*map(self.folder.uri, keys))
+        return literal_reader(self.spark).schema(stored).parquet(*map(self.folder.uri, keys))
 
     def _commit(self, rows: DataFrame, deleted: Column | None, kind: str) -> None:
         version = max((int(key.split("-")[0]) for key in self._folders()), default=0) + 1

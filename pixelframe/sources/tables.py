@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 IMAGE_FIELDS = "origin string, height int, width int, nchannels int, mode int, data binary"
 
@@ -30,6 +30,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
+def literal_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader that takes paths as writers do. Spark's own treats brackets, braces and stars as a pattern."""
+    return spark.read.option("__globPaths__", "false")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pixelframe.runtime import cores, default_settings
 from pixelframe.sources.keyed_table import KeyedTable
+from pixelframe.sources.tables import literal_reader
 
 # State that is never expired has to live on disk, not on the heap.
 _STATE_SETTINGS = {
@@ -51,7 +52,7 @@ class Output:
         """Append to a Parquet table."""
         spark, writer = rows.sparkSession, rows.writeStream.format("parquet").option("path", self.table)
         query = self._start(spark, writer.partitionBy(*partition_by) if partition_by else writer)
-        return StreamJob(query, lambda: spark.read.schema(rows.schema).parquet(self.table))
+        return StreamJob(query, lambda: literal_reader(spark).schema(rows.schema).parquet(self.table))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], deleted: Column | None = None) -> StreamJob:
         """Merge the groups that each batch changes into a keyed table; a replayed batch sets the same rows again."""

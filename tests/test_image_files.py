@@ -98,7 +98,7 @@ def test_a_large_tree_is_read_in_slices_with_the_same_result(spark, tmp_path, de
 
 def test_projection_writes_one_csv_row_per_image_and_replaces_earlier_output(spark, tmp_path):
     files = {' a,"b" /1.png': png(picture(1)), "c/2.png": png(picture(1)), "c/3.png": png(picture(2)), "c/bad": b"?"}
-    root, output = write_files(tmp_path / "tree", files), tmp_path / "out"
+    root, output = write_files(tmp_path / "tree", files), tmp_path / "out [2]"
     write_files(output, {"result.csv": b"earlier output\n" * 99})
 
     returned = rows_of(project_tree(spark, root, tiny_backbone(), str(output), base=root))
