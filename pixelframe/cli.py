@@ -14,8 +14,9 @@ from pixelframe.functions.paths import JPG_MARK
 from pixelframe.kernels.backbones import Backbone
 from pixelframe.kernels.pixels import RESNET50_INPUT, InputSpec
 from pixelframe.operators.image_stats import describe_table
-from pixelframe.plans import digits, feature_store, grey, mirror, projection
+from pixelframe.plans import digits, feature_store, grey, mirror, projection, transfer_learning
 from pixelframe.plans.tree_scan import ingest_tree
+from pixelframe.runtime import spread
 from pixelframe.session import start_session
 from pixelframe.sources.images import ON_INVALID, read_images
 from pixelframe.sources.listing import list_tree
@@ -57,6 +58,17 @@ def embed(spark: SparkSession, args: Namespace) -> None:
     feature_store.backfill(spark.read.parquet(args.photos), _model(args), args.table).groupBy("run_no").count().show()
 
 
+def classify(spark: SparkSession, args: Namespace) -> None:
+    """Store the embedding and the most probable class of each valid row of a Parquet image table."""
+    feature_store.embed_and_classify(_photos(spark, args), _model(args)).write.parquet(args.table)
+
+
+def learn_labels(spark: SparkSession, args: Namespace) -> None:
+    """Learn the folder labels of an image table's 'Training' rows, and store predictions for the other rows."""
+    predictions = transfer_learning.learn_labels(_photos(spark, args), _model(args), args.output)
+    predictions.write.parquet(f"{args.output}/predictions")
+
+
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Classify each image file of a tree once, as it appears."""
     classify_new_files(spark, args.root, _model(args), Output(args.output, args.interval), args.base).finish()
@@ -137,6 +149,8 @@ def build_parser() -> ArgumentParser:
     ingesting.add_argument("--name-contains")
     ingesting.add_argument("--on-invalid", choices=ON_INVALID, default="keep")
     command(embed, "photos", "table", options=[model])
+    command(classify, "photos", "table", options=[model])
+    command(learn_labels, "photos", "output", options=[model])
     command(watch, "root", "output", options=[model, base]).add_argument("--interval", help="e.g. '1 minute'")
     training = command(train_digits, "examples", "output")
     for setting in ("epochs", "batch_size", "workers", "seed"):
@@ -158,6 +172,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args.job(start_session(args.master), args)
 
 
+def _photos(spark: SparkSession, args: Namespace) -> DataFrame:
+    return spread(spark.read.parquet(args.photos), "origin")
+
+
 def _model(args: Namespace) -> Backbone:
     spec = InputSpec(*args.input_size, args.channel_order, tuple(args.means), tuple(args.scales), args.channels_first)
     return read_backbone(args.model, spec, dict(args.output_name or ()))

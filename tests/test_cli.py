@@ -30,6 +30,8 @@ def model(spark, tmp_path):
         ("watch {tree} {out} {model}", "table", 6),
         ("manifest {tree} {out} --prefix a/", "", 4),
         ("embed {tables}/photos.parquet {out} {model}", "", 29),
+        ("classify {tables}/photos.parquet {out} {model}", "", 29),
+        ("learn-labels {tables}/photos.parquet {out} {model}", "predictions", 10),
     ],
 )
 def test_commands_that_write_a_table(spark, tmp_path, tree, model, awkward_tables, command, table, n_rows):
