@@ -94,3 +94,11 @@ def test_a_running_watch_picks_up_old_and_undecodable_files(spark, tmp_path):
         job.query.stop()
     first, old, bad = sorted(rows_of(job.result()))
     assert old == ("b/2 [%].png", "b", *first[2:]) and bad == ("b/bad.png", "b", None, None)
+
+
+def test_a_restarted_watch_classifies_only_the_new_files(spark, tmp_path):
+    output = Output(str(tmp_path / "out"))
+    for key in ("a/1.png", "b/2.png"):
+        root = builders.write_files(tmp_path / "tree", {key: builders.png(builders.picture(1))})
+        table = files.classify_new_files(spark, root, builders.tiny_backbone(), output, base=root).finish()
+    assert sorted(rows_of(table.select("origin"))) == [("a/1.png",), ("b/2.png",)]
