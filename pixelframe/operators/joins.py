@@ -21,8 +21,11 @@ def rows_with_keys(wide: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return candidates(wide, keys, key, FILTER_BITS).join(keys.hint("merge"), key, "left_semi")
 
 
-def candidates(wide: DataFrame, keys: DataFrame, key: str, n_bits: int) -> DataFrame:
-    """The rows of ``wide`` whose key hashes to the same one of ``n_bits`` slots as some row of ``keys``."""
+def candidates(wide: DataFrame, keys: DataFrame, key: str, n_bits: int, how: str = "left_semi") -> DataFrame:
+    """The rows of ``wide`` whose key hashes to the same one of ``n_bits`` slots as some row of ``keys``.
+
+    ``how="left_anti"`` gives the other rows, which certainly have no partner.
+    """
     slot = F.pmod(F.xxhash64(key), F.lit(n_bits))
     block, position = F.floor(slot / _BITS_PER_BITMAP), (slot % _BITS_PER_BITMAP).cast("int")
     # Slots are shuffled before they are grouped, since every task would otherwise emit a whole filter of its own.
@@ -30,4 +33,4 @@ def candidates(wide: DataFrame, keys: DataFrame, key: str, n_bits: int) -> DataF
     bitmaps = slots.groupBy("_block").agg(F.bitmap_construct_agg("_position").alias("_bitmap"))
     byte = F.conv(F.hex(F.substring("_bitmap", F.shiftright(position, 3) + 1, 1)), 16, 10).cast("int")
     is_marked = (block == F.col("_block")) & (F.getbit(byte, position % 8) == 1)
-    return wide.join(F.broadcast(bitmaps), is_marked, "left_semi")
+    return wide.join(F.broadcast(bitmaps), is_marked, how)
