@@ -1,6 +1,8 @@
 """The border between Spark and NumPy: Arrow UDFs with bounded batches, and copy-free views of their columns."""
 
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from itertools import pairwise
 
 import numpy as np
@@ -15,6 +17,8 @@ from pixelframe.runtime import ship_package
 Batches = Iterator[pa.RecordBatch]
 ColumnFunction = Callable[[Column | str], Column]
 
+REQUESTS_PER_TASK = 8
+
 _RECORD_BATCH_BYTES = 1 << 20
 
 
@@ -80,6 +84,18 @@ def map_records(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tu
     return map_batches(df, apply, result_type)
 
 
+def overlapped(function: Callable, items: Iterable, n_threads: int = REQUESTS_PER_TASK) -> Iterator:
+    """``map`` for calls that wait on a store. Results keep their order, and few items are taken ahead of them."""
+    with ThreadPoolExecutor(n_threads) as pool:
+        running = deque()
+        for item in items:
+            running.append(pool.submit(function, item))
+            if len(running) >= 2 * n_threads:
+                yield running.popleft().result()
+        while running:
+            yield running.popleft().result()
+
+
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few rows. Built from Arrow it is a local relation, which needs no Python tasks."""
     schema = DataType.fromDDL(schema) if isinstance(schema, str) else schema

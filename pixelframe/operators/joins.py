@@ -14,11 +14,31 @@ _BITS_PER_BITMAP = 1 << 15
 
 
 def rows_with_keys(wide: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """An exact semi-join on unique keys. Few are broadcast; many first thin ``wide`` out through a hash filter."""
-    if (few := collect_if_small(keys.select(key))) is not None:
-        return wide.join(F.broadcast(few), key, "left_semi")
-    keys = materialize(keys.select(key))
-    return candidates(wide, keys, key, FILTER_BITS).join(keys.hint("merge"), key, "left_semi")
+    """An exact semi-join on unique keys."""
+    return join_few(wide, keys.select(key), key, "left_semi")
+
+
+def join_few(wide: DataFrame, narrow: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or semi-join. Few ``narrow`` rows are broadcast; many first thin ``wide`` out through a hash filter."""
+    if (few := collect_if_small(narrow)) is not None:
+        return wide.join(F.broadcast(few), key, how)
+    narrow = materialize(narrow)
+    return candidates(wide, narrow, key, FILTER_BITS).join(narrow.hint("merge"), key, how)
+
+
+def once_per_key(wide: DataFrame, key: str, among: DataFrame | None = None) -> DataFrame:
+    """``dropDuplicates([key])`` for when repeats are rare: they are found from the keys, and only they are shuffled.
+
+    ``among`` may give a cheaper source of the same keys, or of more. Null keys are dropped.
+    """
+    wide = wide.where(F.col(key).isNotNull())
+    repeated = (wide if among is None else among).groupBy(key).count().where("count > 1").select(key)
+    if (few := collect_if_small(repeated)) is not None:
+        suspects, others = (wide.join(F.broadcast(few), key, how) for how in ("left_semi", "left_anti"))
+    else:
+        repeated = materialize(repeated)
+        suspects, others = (candidates(wide, repeated, key, FILTER_BITS, how) for how in ("left_semi", "left_anti"))
+    return others.union(suspects.dropDuplicates([key]))
 
 
 def candidates(wide: DataFrame, keys: DataFrame, key: str, n_bits: int, how: str = "left_semi") -> DataFrame:

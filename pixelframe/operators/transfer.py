@@ -1,7 +1,7 @@
 """Copy objects between stores on the executors.
 
 Writes are atomic and repeatable, so a retried task does no harm. They happen when the receipts are computed: batch
-jobs materialize them, and streams hand them to a sink.
+jobs materialize them, and streams hand them to a sink. Each task keeps several objects under way at once.
 """
 
 from __future__ import annotations
@@ -9,13 +9,15 @@ from __future__ import annotations
 import hashlib
 from collections import deque
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pixelframe.batches import map_records
+from pixelframe.batches import map_records, overlapped
 from pixelframe.functions import paths
+from pixelframe.operators.joins import join_few
 from pixelframe.runtime import broadcast_if_small, materialize
 from pixelframe.sources.folders import Folder
 
@@ -45,25 +47,32 @@ def mark_stored(objects: DataFrame, destination: str, *, source: str | None = No
     """Add ``is_stored``: null if the destination lacks the file, else whether its length, or its content, matches.
 
     The verdicts are materialized before anything is written. A retried writer would otherwise find its own files,
-    and report them as having been there.
+    and report them as having been there. Contents stay out of that, and are joined back only where they are needed.
     """
     target, supply = Folder.at(destination), _Source(source)
 
-    def matches(key: str, content: bytes | None) -> bool | None:
+    def matches(key: str, size: int | None, md5: str | None) -> bool | None:
         stored_size = target.size(key)
         if stored_size is None:
             return None
-        if stored_size != supply.size(key, content):
+        if stored_size != supply.size(key, size):
             return False
-        return not by_content or _Digest(supply.read(key, content) or ()).result() == _describe(target, key)
+        return not by_content or _describe(target, key)[1] == (md5 or _Digest(supply.read(key, None) or ()).result()[1])
 
-    def compare(rows: Iterable[tuple]) -> Iterator[tuple]:
-        for key, refusal, _, content in rows:
-            is_stored = None if refusal else matches(key, content)
-            yield key, refusal == "conflict", is_stored, None if is_stored else content
+    def compare(row: tuple) -> tuple:
+        key, refusal, size, md5 = row
+        return key, refusal == "conflict", None if refusal else matches(key, size, md5), size is not None
 
-    schema = "object_key string, is_conflict boolean, is_stored boolean, content binary"
-    return materialize(map_records(_orders(objects), compare, schema))
+    orders = _orders(objects)
+    described = orders.select("object_key", "refusal", F.length("content"), F.when(F.lit(by_content), F.md5("content")))
+    schema = "object_key string, is_conflict boolean, is_stored boolean, has_content boolean"
+    verdicts = materialize(map_records(described, partial(overlapped, compare), schema))
+    is_due = F.col("has_content") & F.col("object_key").isNotNull() & ~F.col("is_stored").eqNullSafe(True)
+    settled, due = (verdicts.where(condition).drop("has_content") for condition in (~is_due, is_due))
+    if "content" not in objects.columns:
+        return settled
+    due = join_few(objects.select("object_key", "content"), due, "object_key")
+    return due.unionByName(settled, allowMissingColumns=True)
 
 
 def write_objects(objects: DataFrame, destination: str, *, source: str | None = None, verify: bool = True) -> DataFrame:
@@ -93,11 +102,11 @@ def write_objects(objects: DataFrame, destination: str, *, source: str | None =
             raise OSError(f"The stored file {key!r} differs from what was sent")
         return "copied" if is_stored is None else "replaced", *sent.result()
 
-    def write(rows: Iterable[tuple]) -> Iterator[tuple]:
-        for key, refusal, is_stored, content in rows:
-            yield (key, refusal, None, None) if refusal else (key, *store(key, is_stored, content))
+    def write(row: tuple) -> tuple:
+        key, refusal, is_stored, content = row
+        return (key, refusal, None, None) if refusal else (key, *store(key, is_stored, content))
 
-    return map_records(_orders(objects), write, RECEIPT_SCHEMA)
+    return map_records(_orders(objects), partial(overlapped, write), RECEIPT_SCHEMA)
 
 
 def describe_files(manifest: DataFrame, root: str) -> DataFrame:
@@ -105,7 +114,7 @@ def describe_files(manifest: DataFrame, root: str) -> DataFrame:
     folder = Folder.at(root)
 
     def describe(keys: Iterable[tuple[str]]) -> Iterator[tuple]:
-        return ((key, *_describe(folder, key)) for (key,) in keys)
+        return overlapped(lambda row: (*row, *_describe(folder, *row)), keys)
 
     return map_records(manifest.select("object_key"), describe, "object_key string, n_bytes bigint, content_md5 string")
 
@@ -131,10 +140,8 @@ class _Source:
     def __init__(self, location: str | None):
         self._folder = None if location is None else Folder.at(location)
 
-    def size(self, key: str, content: bytes | None) -> int | None:
-        if self._folder is None:
-            return None if content is None else len(content)
-        return self._folder.size(key)
+    def size(self, key: str, size_in_row: int | None) -> int | None:
+        return size_in_row if self._folder is None else self._folder.size(key)
 
     def read(self, key: str, content: bytes | None) -> Iterable[bytes] | None:
         if self._folder is None:

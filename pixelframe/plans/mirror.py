@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,12 @@ from pyspark.sql import functions as F
 from pixelframe.functions import paths
 from pixelframe.operators.transfer import mark_conflicts, mark_stored, write_objects
 from pixelframe.runtime import cores, materialize, spread
+from pixelframe.sources.csv_files import write_csv_run
 from pixelframe.sources.folders import Folder
 from pixelframe.sources.listing import list_tree
 
+log = logging.getLogger(__name__)
+
 _FILES_PER_TASK = 10_000
 _BYTES_PER_TASK = 1 << 30
 
@@ -64,6 +68,15 @@ def upload_tree(
     return _copy(files, destination, disk.uri(), verify)
 
 
+def report_failures(receipts: DataFrame, report: str) -> DataFrame:
+    """The receipts of what is now stored. The others, if there are any, are written to ``report`` as CSV files."""
+    has_failed = F.col("outcome").isin("rejected", "conflict", "unreadable")
+    failures = receipts.where(has_failed).select("object_key", "outcome")
+    if not failures.isEmpty():
+        log.warning("Some files were not stored; they are named in %s", write_csv_run(failures, report))
+    return receipts.where(~has_failed)
+
+
 def deal_out(manifest: DataFrame) -> DataFrame:
     """Share files evenly among tasks; a listing leaves all files of a large folder in one partition."""
     n_files, n_bytes = manifest.agg(F.count("*"), F.coalesce(F.sum("n_bytes"), F.lit(0))).first()

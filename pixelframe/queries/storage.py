@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pixelframe.operators import usage
 from pixelframe.operators.transfer import describe_files
-from pixelframe.plans.mirror import deal_out, download_objects, download_tree, upload_tree
+from pixelframe.plans.mirror import deal_out, download_objects, download_tree, report_failures, upload_tree
 from pixelframe.queries.inputs import CAMERA, bucket_folder, disk_folder
 from pixelframe.queries.sql_parts import DOWNLOAD_PLAN, JPG_FILES
 from pixelframe.runtime import scratch_folder
@@ -106,10 +106,14 @@ FROM ({JPG_FILES}) WHERE content IS NOT NULL"""
 
 
 def upload_changed_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Send only new and changed .jpg files to a bucket of earlier uploads; one row for each object afterwards."""
+    """Send only new and changed .jpg files to a bucket of earlier uploads; one row for each object afterwards.
+
+    Files that could not be stored, such as those whose name is a folder in the bucket, go into a report instead.
+    """
     bucket = bucket_folder(spark, sf_dir, CAMERA)
     before = list_tree(spark, bucket).where(~F.col("is_folder"))
     receipts = upload_tree(spark, f"{disk_folder(spark, sf_dir)}/{CAMERA}", bucket, only_changed=True)
+    receipts = report_failures(receipts, scratch_folder(spark, "not-uploaded"))
     others = deal_out(before.join(receipts, "object_key", "left_anti"))
     outcomes = {"copied": "inserted", "replaced": "updated", "kept": "unchanged"}
     return receipts.replace(outcomes, subset="outcome").unionByName(

@@ -1,6 +1,6 @@
 """Byte-level access to a folder on a mounted disk, HDFS or an object store, usable inside tasks.
 
-Credentials are never passed in: each store's client finds them in the environment of the process.
+Credentials are never passed in: each store's client takes them from the session's settings or from its environment.
 """
 
 from __future__ import annotations
@@ -10,12 +10,15 @@ import os
 import posixpath
 import re
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import cache
+from itertools import chain, islice
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+from pixelframe.sources.store_settings import s3_options
+
 CHUNK_BYTES = 8 << 20
 
 # Hadoop's URI schemes for object stores, with Arrow's names for them.
@@ -24,9 +27,13 @@ _URI = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?(/.*)?", re.DOTALL)
 
 
 @cache
-def _file_system(scheme: str, authority: str) -> fs.FileSystem:
+def _file_system(scheme: str, authority: str, options: tuple) -> fs.FileSystem:
     if scheme == "file":
         return fs.LocalFileSystem()
+    if arguments := dict(options):
+        if not arguments.keys() & {"region", "endpoint_override"}:
+            arguments["region"] = fs.resolve_s3_region(authority)
+        return fs.S3FileSystem(**arguments)
     return fs.FileSystem.from_uri(f"{_OBJECT_STORES.get(scheme, scheme)}://{authority}/")[0]
 
 
@@ -37,6 +44,7 @@ class Folder:
     scheme: str
     authority: str
     path: str
+    client_options: tuple = field(default=(), repr=False)
 
     @classmethod
     def at(cls, location: str | os.PathLike) -> Folder:
@@ -48,18 +56,24 @@ class Folder:
             default = hadoop.FileSystem.get(spark._jsc.hadoopConfiguration())
             match = _URI.fullmatch(default.makeQualified(hadoop.Path(str(location))).toString())
         scheme, authority, path = match.groups("")
-        return cls(scheme, authority, posixpath.normpath("/" + path.lstrip("/")).rstrip("/"))
+        options = s3_options(authority) if _OBJECT_STORES.get(scheme) == "s3" else {}
+        return cls(scheme, authority, posixpath.normpath("/" + path.lstrip("/")).rstrip("/"), tuple(options.items()))
 
     @classmethod
     def holding(cls, location: str | os.PathLike) -> tuple[Folder, str]:
         """The folder that holds a file, and the file's key in it."""
         file = cls.at(location)
         parent, _, name = file.path.rpartition("/")
-        return cls(file.scheme, file.authority, parent), name
+        return replace(file, path=parent), name
+
+    @property
+    def top(self) -> Folder:
+        """The outermost folder of the same store."""
+        return replace(self, path="")
 
     @property
     def file_system(self) -> fs.FileSystem:
-        return _file_system(self.scheme, self.authority)
+        return _file_system(self.scheme, self.authority, self.client_options)
 
     @property
     def is_mounted(self) -> bool:
@@ -97,14 +111,12 @@ class Folder:
             for info in self.file_system.get_file_info(fs.FileSelector(self.locate(key))):
                 yield key + info.base_name + ("" if info.is_file else "/"), info.size
 
-    def descendants(self) -> Iterator[str]:
-        """Every key below the root, found as it is asked for."""
-        folders = [""]
-        while folders:
-            for key, _ in self.children(folders.pop()):
-                if key.endswith("/"):
-                    folders.append(key)
-                yield key
+    def has_visible_entries(self) -> bool:
+        """Whether this is a folder with anything in it but bookkeeping, whose names start with '_' or '.'."""
+        return self.is_folder() and any(not key.startswith(("_", ".")) for key, _ in self.children())
+
+    def move(self, key: str, new_key: str) -> None:
+        self.file_system.move(self.locate(key), self.locate(new_key))
 
     def make_folder(self, key: str = "") -> None:
         self.file_system.create_dir(self.locate(key))
@@ -120,15 +132,20 @@ class Folder:
         return b"".join(self.chunks(key))
 
     def write(self, key: str, chunks: Iterable[bytes]) -> None:
-        """Create or replace a file, with its parents, such that readers never see part of it."""
-        if self.scheme in _OBJECT_STORES:
-            self._send(self.locate(key), chunks)
+        """Create or replace a file, with its parents, such that readers never see part of it.
+
+        Closing an upload commits it, even after an error. So only what is wholly in memory goes straight to its key.
+        """
+        chunks = iter(chunks)
+        first_chunks = list(islice(chunks, 2))
+        if self.scheme not in _OBJECT_STORES:
+            if self.is_folder(key):
+                raise IsADirectoryError(self.uri(key))
+            self.file_system.create_dir(posixpath.dirname(self.locate(key)))
+        elif len(first_chunks) < 2:
+            self._send(self.locate(key), first_chunks)
             return
-        if self.is_folder(key):
-            raise IsADirectoryError(self.uri(key))
-        draft = self.draft(key)
-        self.file_system.create_dir(posixpath.dirname(draft))
-        self._send(draft, chunks)
+        self._send(self.draft(key), chain(first_chunks, chunks))
         self.publish(key)
 
     def draft(self, key: str) -> str:

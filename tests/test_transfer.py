@@ -1,16 +1,23 @@
 """Listing and copying trees."""
 
+import pickle
+import threading
+import uuid
+
 import pytest
 from pyarrow import fs
 from pyspark import TaskContext
 
-from pixelframe.batches import small_table
+from pixelframe.batches import overlapped, small_table
+from pixelframe.operators import transfer
 from pixelframe.operators.transfer import mark_stored, write_objects
 from pixelframe.plans.mirror import download_objects, download_tree, upload_tree
+from pixelframe.queries.storage import upload_changed_files
+from pixelframe.runtime import default_settings, materialize
 from pixelframe.sources import folders
 from pixelframe.sources.folders import Folder
 from pixelframe.sources.listing import list_tree
-from tests.support.builders import read_files, write_files
+from tests.support.builders import day, read_files, write_files, write_tables
 from tests.support.compare import rows_of
 
 OBJECTS = "object_key string, content binary"
@@ -118,20 +125,77 @@ def test_receipts_are_the_same_when_tasks_are_retried(spark, tmp_path):
     assert read_files(tmp_path) == {"short": b"xy", "new": b"z"}
 
 
-def test_an_interrupted_write_leaves_the_old_file_in_place(tmp_path):
+def test_a_resumed_download_keeps_no_content_among_its_verdicts(spark, tmp_path, monkeypatch):
+    kept_types = []
+    monkeypatch.setattr(transfer, "materialize", lambda df: kept_types.extend(df.dtypes) or materialize(df))
+    objects = small_table(spark, [("whole", b"ab"), ("new", b"z"), ("lost", None), (None, b"x")], OBJECTS)
+    marked = mark_stored(objects, write_files(tmp_path, {"whole": b"ab"}), by_content=True)
+    expected = {("whole", True, None), ("new", None, b"z"), ("lost", None, None), (None, None, None)}
+    assert set(rows_of(marked.select("object_key", "is_stored", "content"))) == expected
+    assert kept_types and "binary" not in dict(kept_types).values()
+
+
+def test_requests_overlap_in_order_and_few_are_taken_ahead():
+    together, taken = threading.Barrier(4, timeout=30), []
+
+    def request(number):
+        together.wait()
+        return number
+
+    for number, result in enumerate(overlapped(request, (taken.append(n) or n for n in range(40)), n_threads=4)):
+        assert result == number and len(taken) <= number + 8
+
+
+def test_a_file_named_like_a_folder_of_the_bucket_is_not_listed_as_an_object(spark, tmp_path):
+    rows = {
+        "bucket_objects": [("data_sample/a.jpg/b", 1, day(1), b"1")],
+        "local_files": [("data_sample/a.jpg", day(1), b"2"), ("data_sample/c.jpg", day(1), b"3")],
+    }
+    result = outcomes(upload_changed_files(spark, write_tables(tmp_path, rows)))
+    assert result == {"data_sample/a.jpg/b": "bucket_only", "data_sample/c.jpg": "inserted"}
+
+
+@pytest.fixture
+def stand_in_store(tmp_path, monkeypatch):
+    """A folder stands in for an object store, with a made-up bucket as its top level."""
+    monkeypatch.setattr(folders, "_file_system", lambda *_: fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()))
+
+
+@pytest.mark.parametrize("n_chunks", [1, 3])
+@pytest.mark.parametrize("on_disk", [True, False])
+def test_an_interrupted_write_leaves_the_old_file_in_place(request, tmp_path, on_disk, n_chunks):
     def broken_stream():
-        yield b"half"
+        yield from [b"half"] * n_chunks
         raise ConnectionError
 
-    folder = Folder.at(f"file://{write_files(tmp_path, {'a': b'old'})}")
+    write_files(tmp_path, {"bucket.example/a": b"old"})
+    if not on_disk:
+        request.getfixturevalue("stand_in_store")
+    folder = Folder.at(f"file://{tmp_path}/bucket.example" if on_disk else "s3a://bucket.example")
     with pytest.raises(ConnectionError):
         folder.write("a", broken_stream())
     assert folder.read("a") == b"old"
 
 
-def test_an_object_store_is_reached_through_its_arrow_client(tmp_path, monkeypatch):
-    # A folder stands in for the store, with a made-up bucket as its top level.
-    monkeypatch.setattr(folders, "_file_system", lambda *_: fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()))
+def test_the_store_settings_of_the_session_reach_the_client_in_the_tasks(spark):
+    # The store is made up, and so are its keys. No request is sent.
+    settings = {
+        "fs.s3a.endpoint": "http://store.example:9000",
+        "fs.s3a.endpoint.region": "region-1",
+        "fs.s3a.bucket.photos.endpoint.region": "region-2",
+        "fs.s3a.path.style.access": "true",
+        "fs.s3a.access.key": uuid.uuid4().hex,
+        "fs.s3a.secret.key": uuid.uuid4().hex,
+    }
+    with default_settings(spark, settings):
+        folder, _ = Folder.holding("s3a://photos/a/b.png")
+    _, (options,) = pickle.loads(pickle.dumps(folder)).top.file_system.__reduce__()
+    assert [options[name] for name in ("scheme", "endpoint_override")] == ["http", "store.example:9000"]
+    assert options["region"] == "region-2" and not options["force_virtual_addressing"]
+    assert options["secret_key"] == settings["fs.s3a.secret.key"] and options["secret_key"] not in repr(folder)
+
+
+def test_an_object_store_is_reached_through_its_arrow_client(stand_in_store, tmp_path):
     folder = Folder.at("s3a://bucket.example/a b/")
     folder.make_folder("c/")
     folder.write("c/d.gz", [b"not ", b"compressed"])
