@@ -77,12 +77,8 @@ def cross_entropy(probabilities: Column | str, class_no: Column | str) -> Column
 
 
 def unit_scale(samples: Column | str) -> Column:
-    """Samples in 0..255 as single-precision values in 0..1. As a UDF it joins the step of the model that follows."""
-
-    def scaled(values: np.ndarray) -> np.ndarray:
-        return values.astype(np.float32) / 255
-
-    return value_udf(scaled, "array<float>", to_vectors, rows=1024)(samples)
+    """Samples in 0..255 as single-precision values in 0..1."""
+    return F.transform(samples, lambda sample: (sample / 255.0).cast("float"))
 
 
 def reshape(values: Column | str, width: Column | int) -> Column:

@@ -32,6 +32,11 @@ def labelled_vectors(grids: DataFrame, side: int = DIGIT_SIDE, n_classes: int =
     return usable.withColumn("features", pixel_features()).drop("pixels")
 
 
+def key_hash(key: str) -> Column:
+    """The first eight hex digits of a key's MD5, as a number below 2**32."""
+    return F.conv(F.substring(F.md5(F.col(key).cast("string")), 1, 8), 16, 10).cast("long")
+
+
 def is_held_out(key: str, share: float = 0.1) -> Column:
     """Pick about ``share`` of the rows by a hash of their key, whatever the table's order, files or later rows."""
-    return F.conv(F.substring(F.md5(F.col(key).cast("string")), 1, 8), 16, 10).cast("long") < share * 2**32
+    return key_hash(key) < share * 2**32

@@ -9,20 +9,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelframe.functions.vectors import EMBEDDING_SIZE, is_sound
+from pixelframe.operators.joins import once_per_key
 from pixelframe.operators.labels import with_label
 
 STATES = ("orphan", "missing", "broken", "stale", "current")
 
 
-def as_array(df: DataFrame, name: str) -> Column:
+def as_array(df: DataFrame, vectors: Column | str) -> Column:
     """A column of arrays or of Spark ML vectors, as the arrays that this package's functions take."""
-    column, is_vector = F.col(name), isinstance(df.schema[name].dataType, VectorUDT)
+    column = F.col(vectors) if isinstance(vectors, str) else vectors
+    is_vector = isinstance(df.select(column).schema[0].dataType, VectorUDT)
     return F.when(column.isNotNull(), vector_to_array(column)) if is_vector else column
 
 
 def sound_features(stored: DataFrame, size: int = EMBEDDING_SIZE) -> DataFrame:
     """``(origin, features, label)`` once for each origin whose vector is complete and finite."""
-    return with_label(stored.where(is_sound("features", size)).select("origin", "features").dropDuplicates(["origin"]))
+    sound = stored.where(is_sound("features", size)).select("origin", "features")
+    return with_label(once_per_key(sound, "origin", among=stored))
 
 
 def attach(metadata: DataFrame, features: DataFrame) -> DataFrame:

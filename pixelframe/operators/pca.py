@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from pixelframe.batches import Batches, matrix_udf, slices, to_matrix
 from pixelframe.functions.vectors import EMBEDDING_SIZE
+from pixelframe.operators.features import as_array
 from pixelframe.operators.sums import sum_over_tasks
-from pixelframe.runtime import broadcast_model
+from pixelframe.runtime import broadcast_model, check_model_size
 from pixelframe.sources.model_files import read_arrays, write_arrays
 
 MAX_SIZE = 4096
@@ -53,7 +54,7 @@ class PrincipalAxes:
 
     def transform(self, df: DataFrame, vectors: Column | str = "features") -> DataFrame:
         """Add ``pca_features``, the array of coordinates."""
-        return df.where(F.lit(self.is_defined)).withColumn("pca_features", self.project(vectors))
+        return df.where(F.lit(self.is_defined)).withColumn("pca_features", self.project(as_array(df, vectors)))
 
     def with_losses(self, df: DataFrame, vectors: Column | str = "features") -> DataFrame:
         """Add each centred vector's squared length, ``total_square``, and the part off the axes, ``lost_square``."""
@@ -67,7 +68,8 @@ class PrincipalAxes:
             lost[lost < (_RESIDUAL * total if loses_nothing else 0)] = 0
             return np.column_stack([total, lost])
 
-        measured = df.where(F.lit(self.is_defined)).withColumn("_squares", matrix_udf(squares, "double")(vectors))
+        both = matrix_udf(squares, "double")(as_array(df, vectors))
+        measured = df.where(F.lit(self.is_defined)).withColumn("_squares", both)
         total, lost = F.col("_squares")[0], F.col("_squares")[1]
         return measured.select(*df.columns, total.alias("total_square"), lost.alias("lost_square"))
 
@@ -116,16 +118,14 @@ class Moments:
 
     @classmethod
     def empty(cls, size: int) -> Moments:
-        if size > MAX_SIZE:
-            raise ValueError(f"The covariance of {size} values is too large; use operators.wide_pca")
+        check_shape(size)
         return cls(size, np.zeros(1 + size + size * (size + 1) // 2))
 
     def __add__(self, other: Moments) -> Moments:
         return Moments(self.size, self.sums + other.sums)
 
     def principal_axes(self, k: int) -> PrincipalAxes:
-        if not 1 <= k <= self.size:
-            raise ValueError(f"Vectors of {self.size} values have no {k} principal axes")
+        check_shape(self.size, k)
         n = round(self.sums[0])
         mean = self.sums[1 : self.size + 1] / max(n, 1)
         if n < 2:
@@ -140,26 +140,49 @@ class Moments:
         return PrincipalAxes(axes * axis_signs(axes), eigenvalues, mean, float(covariance.trace()), n)
 
 
+def check_shape(size: int, k: int = 1) -> None:
+    """Refuse an exact PCA that cannot work. Jobs call this before they compute any vector."""
+    if size > MAX_SIZE:
+        raise ValueError(f"The covariance of {size} values is too large; use operators.wide_pca")
+    if not 1 <= k <= size:
+        raise ValueError(f"Vectors of {size} values have no {k} principal axes")
+
+
 def measure_moments(
     df: DataFrame, vectors: Column | str = "features", size: int = EMBEDDING_SIZE, n_tasks: int | None = None
 ) -> Moments:
-    """The moments of a column of finite vectors of length ``size``; null vectors are skipped."""
+    """The moments of a column of finite arrays or ML vectors of length ``size``; nulls are skipped."""
+    rows = df.select(F.lit(0).alias("group"), as_array(df, vectors).alias("features"))
+    return moments_by_group(rows, "group", 1, size, n_tasks)[0]
+
+
+def moments_by_group(
+    df: DataFrame, group: str, n_groups: int, size: int = EMBEDDING_SIZE, n_tasks: int | None = None
+) -> list[Moments]:
+    """The moments of the ``features`` in each of a few groups, which are numbered from 0, in one pass."""
     n_sums = len(Moments.empty(size).sums)
+    check_model_size(8 * n_sums * n_groups, "The table of moments")
 
     def task_moments(batches: Batches) -> np.ndarray | None:
-        n, total, products = 0, 0.0, None
-        for column in slices((batch.column(0).drop_null() for batch in batches), 2048):
-            rows = to_matrix(column).astype(np.float64)
-            if rows.shape[1] != size:
-                raise ValueError(f"Expected vectors of {size} values, but found one of {rows.shape[1]}")
-            n, total = n + len(rows), total + rows.sum(axis=0)
-            products = rows.T @ rows if products is None else np.add(products, rows.T @ rows, out=products)
-        return np.concatenate([[n], total, products[_upper_triangle(size)]]) if n else None
-
-    sums = sum_over_tasks(df.select(vectors), task_moments, n_sums, n_tasks=n_tasks)
-    if not np.isfinite(sums[: size + 1]).all():
+        sums, products = np.zeros((n_groups, n_sums)), {}
+        for batch in slices((batch.drop_null() for batch in batches), 2048):
+            vectors, groups = to_matrix(batch["features"]), batch[group].to_numpy()
+            if vectors.shape[1] != size:
+                raise ValueError(f"Expected vectors of {size} values, but found one of {vectors.shape[1]}")
+            for number in np.unique(groups):
+                rows = vectors[groups == number].astype(np.float64)
+                sums[number, : size + 1] += np.append(len(rows), rows.sum(axis=0))
+                product = rows.T @ rows
+                products[number] = np.add(products[number], product, out=product) if number in products else product
+        for number, product in products.items():
+            sums[number, size + 1 :] = product[_upper_triangle(size)]
+        return sums.ravel() if products else None
+
+    totals = sum_over_tasks(df.select(group, "features"), task_moments, n_groups * n_sums, n_tasks=n_tasks)
+    totals = totals.reshape(n_groups, n_sums)
+    if not np.isfinite(totals[:, : size + 1]).all():
         raise ValueError("Vectors hold null, NaN or infinite values; filter them with functions.vectors.is_sound")
-    return Moments(size, sums)
+    return [Moments(size, sums) for sums in totals]
 
 
 def fit_pca(

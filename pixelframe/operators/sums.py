@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelframe.batches import Batches, map_batches
-from pixelframe.runtime import task_limit
+from pixelframe.runtime import materialize
 
 FAN_IN = 128
 TILE_BYTES = 1 << 20
@@ -53,7 +53,7 @@ class PartialSums:
         return totals
 
     def _merge(self) -> "PartialSums":
-        n_groups, dtype = math.ceil(self.n_sources / FAN_IN), self.dtype
+        n_groups, dtype = max(math.ceil(self.n_sources / FAN_IN), 1), self.dtype
 
         def add_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total, last = 0, None
@@ -72,8 +72,11 @@ def sum_by_key(
     dtype: type = np.float64,
     n_tasks: int | None = None,
 ) -> PartialSums:
-    """Add up, key by key, the arrays that ``terms`` derives from each task's batches."""
-    n_tasks = n_tasks or task_limit(df.sparkSession)
+    """Add up, key by key, the arrays that ``terms`` derives from each task's batches.
+
+    Each split of ``df`` is a task, whose sums are kept in the shared folder, so a retry repeats one split's work. For
+    repeated passes over stored rows, ``n_tasks`` merges splits and skips that step; see ``runtime.tasks_for``.
+    """
     buffer_bytes = BUFFER_BYTES
 
     def flush(totals: dict[Hashable, np.ndarray]) -> Batches:
@@ -92,8 +95,11 @@ def sum_by_key(
                 yield from flush(totals)
         yield from flush(totals)
 
-    rows = map_batches(df.coalesce(n_tasks), add_terms, f"source int, key {key_type}, total binary")
-    return PartialSums(rows, n_tasks, dtype)
+    schema = f"source int, key {key_type}, total binary"
+    if n_tasks:
+        return PartialSums(map_batches(df.coalesce(n_tasks), add_terms, schema), n_tasks, dtype)
+    rows = materialize(map_batches(df, add_terms, schema))
+    return PartialSums(rows, rows.rdd.getNumPartitions(), dtype)
 
 
 def sum_over_tasks(

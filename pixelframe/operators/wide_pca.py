@@ -6,7 +6,6 @@ basis by the covariance without ever forming it, and an exact PCA within the fin
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -22,8 +21,6 @@ from pixelframe.operators.pca import MAX_SIZE, PrincipalAxes, axis_signs, fit_pc
 from pixelframe.operators.sums import sum_over_tasks
 from pixelframe.runtime import broadcast_for_pass, check_model_size, materialize, tasks_for
 
-log = logging.getLogger(__name__)
-
 _ROWS_PER_BATCH = 128
 _COLUMNS_PER_BLOCK = 512
 _MIN_ROWS_PER_TASK = 256
@@ -55,7 +52,8 @@ def fit_transform_wide_pca(
 
     ``df`` is read several times, so it should be materialized. If ``widen`` is given, the column holds compact cells
     that these layers turn into the real vectors of length ``size``; recomputing those is cheaper than storing them.
-    Passes go on until each component's variance is estimated to lie within ``tolerance`` of its eigenvalue.
+    Passes go on until each component's variance is estimated to lie within ``tolerance`` of its eigenvalue; it
+    is an error if ``max_passes`` do not get there.
     """
     width = min(k + max(k + 4, 2 * _RANDOM_DIRECTIONS), size)
     check_model_size(4 * width * size, "The basis")
@@ -76,7 +74,7 @@ def fit_transform_wide_pca(
         if converged:
             break
     else:
-        log.warning("The principal axes were still improving after %d passes", max_passes)
+        raise ArithmeticError(f"The principal axes were still improving after {max_passes} passes; allow more")
 
     with broadcast_for_pass(basis) as handle:
 

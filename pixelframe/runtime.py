@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import pickle
 import tempfile
 import uuid
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 << 20
 MAX_MODEL_BYTES = 512 << 20
+SPLITS_PER_TASK = 8
 
 _MAX_EXPECTED_CORES = 16_384
 _contexts_with_package: weakref.WeakSet[SparkContext] = weakref.WeakSet()
@@ -100,16 +102,24 @@ def broadcast_for_pass(model: object) -> Iterator[Broadcast]:
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply, for the length of the block, those of ``settings`` that the session's owner has not chosen."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
+def forced_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply ``settings`` for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in missing:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> AbstractContextManager[None]:
+    """Apply, for the length of the block, those of ``settings`` that the session's owner has not chosen."""
+    return forced_settings(spark, {key: value for key, value in settings.items() if spark.conf.get(key, None) is None})
 
 
 def cores(spark: SparkSession) -> int:
@@ -127,10 +137,13 @@ def task_limit(spark: SparkSession) -> int:
 
 
 def tasks_for(materialized: DataFrame, min_rows: int = 1024) -> int:
-    """How many tasks should share a pass over a table, if starting one costs as much as ``min_rows`` rows."""
+    """How many tasks should share a pass over a table, if starting one costs as much as ``min_rows`` rows.
+
+    No task gets more than ``SPLITS_PER_TASK`` splits, so their number grows with the table and their size does not.
+    """
     spark, n_partitions = materialized.sparkSession, materialized.rdd.getNumPartitions()
     worthwhile = task_limit(spark) if n_partitions > cores(spark) else materialized.count() // min_rows
-    return max(min(n_partitions, worthwhile), 1)
+    return max(min(n_partitions, worthwhile), math.ceil(n_partitions / SPLITS_PER_TASK), 1)
 
 
 def spread(scan: DataFrame, *keys: Column | str) -> DataFrame:

@@ -19,6 +19,7 @@ def python_steps(df):
     [
         catalogue.label_from_path,
         catalogue.class_inventory,
+        digits.labelled_digit_vectors,
         digits.one_hot_labels,
         digits.validation_holdout,
         features.class_centroids,
