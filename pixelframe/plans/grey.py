@@ -1,7 +1,7 @@
 """Greyscale jobs over folders of image files.
 
 Both read the files that lie ``depth`` levels below the given folders, by default directly in them, and name the
-undecodable ones in ``output/undecodable.csv``.
+undecodable ones in ``output/undecodable/``.
 """
 
 from __future__ import annotations

@@ -12,30 +12,42 @@ from pixelframe.kernels.backbones import EMBEDDING, FEATURE_MAP, Backbone, outpu
 from pixelframe.operators.images import valid_images
 from pixelframe.operators.inference import embed, feature_map
 from pixelframe.operators.labels import with_label, with_label_index
-from pixelframe.operators.pca import PrincipalAxes, fit_pca
+from pixelframe.operators.pca import PrincipalAxes, check_shape, fit_pca
 from pixelframe.operators.scatter import to_points
 from pixelframe.operators.wide_pca import fit_transform_wide_pca
 from pixelframe.plans.tree_scan import scan_decodable
 from pixelframe.runtime import materialize, tasks_for
-from pixelframe.sources.csv_files import read_csv, write_csv_file
+from pixelframe.sources.csv_files import read_csv, write_csv_file, write_csv_run
+from pixelframe.sources.folders import Folder
 from pixelframe.sources.tables import literal_reader
 
 
 def project_tree(
-    spark: SparkSession, root: str, model: Backbone, output: str, k: int = 2, base: str | None = None
+    spark: SparkSession,
+    root: str,
+    model: Backbone,
+    output: str,
+    k: int = 2,
+    base: str | None = None,
+    single_file: bool = True,
 ) -> DataFrame:
     """Turn a tree of image files, labelled by their folders, into ``k`` principal coordinates per image.
 
-    Writes ``result.csv`` (origin, label, pca_features), ``axes.npz`` and ``undecodable.csv`` in ``output``, replacing
-    those of an earlier run, and returns the rows of the CSV file. Each file is decoded and embedded exactly once.
+    Writes ``result.csv`` (origin, label, pca_features) and ``axes.npz`` in ``output``, replacing those of an earlier
+    run, adds a run to ``undecodable/``, and returns the rows of the CSV file. Without ``single_file``, all tasks write
+    the rows to ``result/run=N/`` instead. Each file is decoded and embedded exactly once.
     """
-    embedding = packed(embed(image(), model))
+    size, embedding = output_size(model, EMBEDDING), packed(embed(image(), model))
+    check_shape(size, k)
     features = scan_decodable(spark, root, lambda images: images.withColumn("features", embedding), output, base=base)
-    axes = fit_pca(features, k, size=output_size(model, EMBEDDING), n_tasks=tasks_for(features))
-    axes.save(f"{output}/axes.npz")
+    axes = fit_pca(features, k, size=size, n_tasks=tasks_for(features))
     rows = axes.transform(with_label(features)).withColumn("pca_features", to_text(F.col("pca_features")))
-    result = f"{output}/result.csv"
-    multi_line = write_csv_file(rows.select("origin", "label", "pca_features"), result)
+    rows, result, multi_line = rows.select("origin", "label", "pca_features"), f"{output}/result.csv", True
+    if single_file:
+        multi_line = write_csv_file(rows, result)
+    else:
+        result = write_csv_run(rows, f"{output}/result")
+    axes.save(f"{output}/axes.npz")
     written = read_csv(spark, result, "origin string, label string, pca_features string", multi_line)
     return written.withColumn("pca_features", from_text("pca_features"))
 
@@ -45,17 +57,21 @@ def reduce_tree_maps(
 ) -> DataFrame:
     """Reduce the whole, unpooled feature map of every image file of a tree to ``k`` principal coordinates.
 
-    Writes the table ``coordinates/`` (origin, label, pca_features), ``axes.npz`` and ``undecodable.csv`` in
-    ``output``, and returns the table.
+    Writes ``undecodable/``, ``axes.npz`` and, last, the table ``coordinates/`` (origin, label, pca_features) in
+    ``output``, and returns the table. If that exists, the job is refused before it touches anything, so a table always
+    lies beside its own axes.
     """
+    coordinates = f"{output}/coordinates"
+    if Folder.at(coordinates).has_visible_entries():
+        raise FileExistsError(f"{coordinates} holds the table of an earlier run")
     stem, widen = model.split()
     compact_map = packed(feature_map(image(), stem))
     cells = scan_decodable(spark, root, lambda images: images.withColumn("features", compact_map), output, base=base)
     axes, projected = fit_transform_wide_pca(cells, k, output_size(model, FEATURE_MAP), widen=widen)
     axes.save(f"{output}/axes.npz")
     table = with_label(projected).select("origin", "label", "pca_features")
-    table.write.parquet(f"{output}/coordinates")
-    return literal_reader(spark).schema(table.schema).parquet(f"{output}/coordinates")
+    table.write.parquet(coordinates, mode="append")
+    return literal_reader(spark).schema(table.schema).parquet(coordinates)
 
 
 def fit_image_axes(images: DataFrame, model: Backbone, k: int = 2) -> PrincipalAxes:

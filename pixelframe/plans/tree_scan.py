@@ -1,23 +1,26 @@
-"""Decode a tree of image files of any size, once, and keep what a job makes of each file."""
+"""Decode a tree of image files of any size, once, and keep what a job makes of each file.
+
+Every tree is read in slices, even if there is only one. A finished slice is recorded, and a restart skips it as long as
+the tree's listing and the job's options are the same.
+"""
 
 from __future__ import annotations
 
+import hashlib
 import logging
-import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain, islice
+import uuid
+from collections import deque
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pixelframe.functions import paths
+from pixelframe.batches import overlapped
 from pixelframe.functions.images import FIELDS
-from pixelframe.operators.usage import usage_by_folder
-from pixelframe.runtime import broadcast_if_small, default_settings, materialize, scratch_folder
-from pixelframe.sources.csv_files import write_csv_file
+from pixelframe.runtime import default_settings, scratch_folder
+from pixelframe.sources.csv_files import write_csv_run
 from pixelframe.sources.folders import Folder
-from pixelframe.sources.images import DECODING_SETTINGS, read_images
-from pixelframe.sources.listing import list_tree
+from pixelframe.sources.images import DECODING_SETTINGS, ImageTree, Work
 from pixelframe.sources.tables import IMAGE_WRITE_OPTIONS, literal_reader
 
 log = logging.getLogger(__name__)
@@ -25,35 +28,56 @@ log = logging.getLogger(__name__)
 # Spark's index of a scan takes about a kilobyte per file, in a single JVM.
 MAX_FILES_PER_SCAN = 1_000_000
 
-Work = Callable[[DataFrame], DataFrame]
-
 
 def scan_tree(
-    spark: SparkSession, roots: str | Sequence[str], work: Work, max_files: int = MAX_FILES_PER_SCAN, **options: object
+    spark: SparkSession,
+    roots: str | Sequence[str] | ImageTree,
+    work: Work,
+    max_files: int = MAX_FILES_PER_SCAN,
+    on_invalid: str = "error",
+    progress: str | None = None,
+    **selection: object,
 ) -> DataFrame:
-    """``work(read_images(spark, roots, **options))``, computed now. ``work`` must treat each row on its own.
+    """``work(read_images(spark, roots, ...))``, computed now. ``work`` must treat each row on its own.
 
-    A tree of more than ``max_files`` files is listed on the executors and read slice by slice.
+    The results lie in ``progress``, by default a new scratch folder. Give that folder again, with the same ``work``,
+    to carry on after a stop.
     """
-    slices = _slices(spark, roots, max_files)
-    first_two = list(islice(slices, 2))
-    if len(first_two) == 2:
-        return _write_slices(spark, roots, chain(first_two, slices), work, scratch_folder(spark, "scan"), options)
-    with default_settings(spark, DECODING_SETTINGS):
-        return materialize(work(read_images(spark, roots, **options)))
+    tree = roots if isinstance(roots, ImageTree) else ImageTree.at(spark, roots, **selection)
+    folder = Folder.at(f"{progress or scratch_folder(spark, 'scan')}/{_job_name(tree, max_files, on_invalid)}")
+    return literal_reader(spark).parquet(*map(folder.uri, _write_slices(tree, work, max_files, on_invalid, folder)))
 
 
 def ingest_tree(
-    spark: SparkSession, roots: str | Sequence[str], table: str, max_files: int = MAX_FILES_PER_SCAN, **options: object
+    spark: SparkSession,
+    roots: str | Sequence[str],
+    table: str,
+    max_files: int = MAX_FILES_PER_SCAN,
+    on_invalid: str = "error",
+    **selection: object,
 ) -> DataFrame:
-    """Store the decoded images as a new Parquet table, which later jobs read far faster than many small files."""
-    return _write_slices(spark, roots, _slices(spark, roots, max_files), lambda images: images, table, options)
+    """Store the decoded images as a new Parquet table, which later jobs read far faster than many small files.
+
+    Slices grow in a hidden folder of the table. Their files are moved up once all are finished, and ``_SUCCESS`` comes
+    last. The same call carries on after a stop; a table that holds anything else is refused.
+    """
+    tree, target = ImageTree.at(spark, roots, **selection), Folder.at(table)
+    drafts = f"_slices/{_job_name(tree, max_files, on_invalid)}/"
+    if target.has_visible_entries() and target.size(f"{drafts}complete") is None:
+        raise FileExistsError(f"{table} already holds another table")
+    slices = _write_slices(tree, lambda images: images, max_files, on_invalid, Folder.at(target.uri(drafts)))
+    target.write(f"{drafts}complete", [])
+    for name in slices:
+        parts = [key for key, _ in target.children(drafts + name) if key.endswith(".parquet")]
+        deque(overlapped(lambda key: target.move(key, key.rpartition("/")[2]), parts), maxlen=0)
+    target.write("_SUCCESS", [])
+    return literal_reader(spark).parquet(table)
 
 
 def scan_decodable(
     spark: SparkSession, roots: str | Sequence[str], work: Work, output: str, **options: object
 ) -> DataFrame:
-    """Like :func:`scan_tree`, but undecodable files are named in ``output/undecodable.csv`` and give no row.
+    """Like :func:`scan_tree`, but undecodable files are named in ``output/undecodable/run=N/`` and give no row.
 
     ``work`` adds columns to the image table; the result has ``origin`` and those columns, without the pixels.
     """
@@ -64,54 +88,26 @@ def scan_decodable(
     results, seen = scan_tree(spark, roots, flagged_work, on_invalid="keep", **options), Observation()
     failed = ~F.col("_decoded")
     counted = results.observe(seen, F.count("*").alias("n_rows"), F.count_if(failed).alias("n_undecodable"))
-    write_csv_file(counted.where(failed).select("origin"), f"{output}/undecodable.csv")
+    write_csv_run(counted.where(failed).select("origin"), f"{output}/undecodable")
     counts = {**seen.get, "n_columns": 1 + len(FIELDS)}
     log.info("Scanned %(n_rows)d rows of %(n_columns)d columns; %(n_undecodable)d files are undecodable", counts)
     return results.where("_decoded").drop("_decoded")
 
 
-def _write_slices(
-    spark: SparkSession, roots: str | Sequence[str], slices: Iterable[list[str]], work: Work, table: str, options: dict
-) -> DataFrame:
-    for number, locations in enumerate(slices):
-        with default_settings(spark, DECODING_SETTINGS):
-            results = work(read_images(spark, roots, only=locations, **options))
-            results.write.options(**IMAGE_WRITE_OPTIONS).parquet(table, mode="append" if number else "errorifexists")
-    return literal_reader(spark).parquet(table)
+def _job_name(tree: ImageTree, max_files: int, on_invalid: str) -> str:
+    described = repr((tree.roots, tree.base, tree.depth, tree.n_files, tree.fingerprint, max_files, on_invalid))
+    return hashlib.sha256(described.encode()).hexdigest()[:16]
 
 
-def _slices(spark: SparkSession, roots: str | Sequence[str], max_files: int) -> Iterator[list[str]]:
-    """Lists of locations that together cover the roots, each with at most ``max_files`` files."""
-    folders = map(Folder.at, [roots] if isinstance(roots, str) else roots)
-    locations, total = [], 0
-    for location, n_files in chain.from_iterable(_parts(spark, folder, max_files) for folder in folders):
-        if locations and total + n_files > max_files:
-            yield locations
-            locations, total = [], 0
-        locations.append(location)
-        total += n_files
-    if locations:
-        yield locations
-
-
-def _parts(spark: SparkSession, root: Folder, max_files: int) -> Iterator[tuple[str, int]]:
-    """Locations that cover a tree, with their file counts: the largest folders that fit a scan, and the files left."""
-    if not root.is_folder():
-        yield root.uri(), 1
-        return
-    # On a mounted disk, counting up to the limit is quicker than starting a listing job.
-    if root.is_mounted and (n_entries := sum(1 for _ in islice(root.descendants(), max_files + 1))) <= max_files:
-        yield root.uri(), n_entries
-        return
-    files = list_tree(spark, root.uri()).where(~F.col("is_folder") & ~paths.is_hidden("object_key"))
-    n_files = files.count()
-    if n_files <= max_files:
-        yield root.uri(), n_files
-        return
-    folders = materialize(usage_by_folder(files.withColumnRenamed("n_bytes", "size_bytes")).select("folder", "n_files"))
-    too_large = broadcast_if_small(folders.where(F.col("n_files") > max_files).select(F.col("folder").alias("parent")))
-    entries = files.select("object_key", F.lit(1)).union(folders.where(F.col("n_files") <= max_files))
-    parent = paths.parent_folder(F.regexp_replace("object_key", r"/\z", ""))
-    parts = entries.join(too_large, parent == F.col("parent"), "left_semi")
-    for key, count in parts.repartition(math.ceil(n_files / max_files), "object_key").toLocalIterator():
-        yield root.uri(key), count
+def _write_slices(tree: ImageTree, work: Work, max_files: int, on_invalid: str, folder: Folder) -> list[str]:
+    """The keys of the folders that hold each slice's results. Every attempt writes to a folder of its own."""
+    written = []
+    for keys in tree.slices(max_files):
+        record = f"{hashlib.sha256(repr(keys).encode()).hexdigest()[:16]}.done"
+        if folder.size(record) is None:
+            attempt, results = f"{uuid.uuid4().hex}/", work(tree.read(keys, on_invalid))
+            with default_settings(results.sparkSession, DECODING_SETTINGS):
+                results.write.options(**IMAGE_WRITE_OPTIONS).parquet(folder.uri(attempt))
+            folder.write(record, [attempt.encode()])
+        written.append(folder.read(record).decode())
+    return written

@@ -15,6 +15,7 @@ from pixelframe.operators.labels import with_label
 from pixelframe.operators.scatter import by_component, to_points
 from pixelframe.operators.transfer import mark_conflicts, write_objects
 from pixelframe.plans import grey, projection
+from pixelframe.plans.audit import audit_store
 from pixelframe.plans.mirror import upload_tree
 from pixelframe.plans.tree_scan import scan_tree
 from pixelframe.queries.inputs import CAMERA, DATASET, backbone, bucket_folder, disk_folder
@@ -69,6 +70,11 @@ def single_image_read(spark: SparkSession, sf_dir: str) -> DataFrame:
     ).drop("data")
 
 
+def store_scan_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per folder of the whole bucket, how many files become images and why the others do not."""
+    return audit_store(spark, bucket_folder(spark, sf_dir), scratch_folder(spark, "audit"))
+
+
 def image_tree_to_pca_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """From the training files to one CSV file with two principal coordinates per image; returns the file's rows."""
     return _project(spark, sf_dir, bucket_folder(spark, sf_dir, TRAINING_SET), TRAINING_SET)

@@ -1,27 +1,35 @@
-"""Read image files into image tables, through Spark's image source.
+"""Read image files into image tables: the executors list and inspect them, and Spark's image source decodes them.
 
-The content decides a file's format, not its extension. Empty files and paths with a segment that starts with '_' or
-'.' are skipped. ``origin`` is the file's unescaped URI, or its key relative to ``base`` if that is given.
+The content decides a file's format, not its name. Empty files and paths with a segment that starts with '_' or '.' are
+skipped. ``origin`` is the file's unescaped URI, or its key relative to ``base`` if that is given.
 """
 
 from __future__ import annotations
 
+import hashlib
+import math
 import posixpath
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pixelframe.batches import batch_udf
+from pixelframe.batches import batch_udf, map_records, overlapped
 from pixelframe.functions import paths
 from pixelframe.functions.images import FIELDS
-from pixelframe.runtime import cores, default_settings, task_limit
+from pixelframe.runtime import broadcast_if_small, cores, default_settings, materialize, scratch_folder, task_limit
+from pixelframe.sources.flaws import CUT, UNSUPPORTED, find_flaw
 from pixelframe.sources.folders import Folder
+from pixelframe.sources.listing import list_keys
 from pixelframe.sources.tables import file_stream_options, literal_reader
 
 ON_INVALID = ("error", "drop", "keep")
+HIDDEN, EMPTY = "hidden", "empty"
+
+Work = Callable[[DataFrame], DataFrame]
 
 # Hadoop's default for mounted disks looks for a checksum file beside each file, and fails on names with a colon.
 _READ_OPTIONS = {
@@ -39,115 +47,206 @@ DECODING_SETTINGS = {
 }
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Spark's file sources take names with this ending for unfinished uploads, and never open them.
+_SHUNNED_NAME = r"\._COPYING_(/|\z)"
 
-_PNG_START, _PNG_END = b"\x89PNG", b"IEND\xaeB`\x82"
-_JPEG_START, _JPEG_SCAN, _JPEG_END = b"\xff\xd8", b"\xff\xda", b"\xff\xd9"
 
+@dataclass(frozen=True)
+class ImageTree:
+    """The files below some roots of one store, as listed once.
 
-def read_images(
-    spark: SparkSession,
-    roots: str | Sequence[str],
-    *,
-    base: str | None = None,
-    depth: int | None = None,
-    name_contains: str | None = None,
-    on_invalid: str = "error",
-    only: Sequence[str] | None = None,
-) -> DataFrame:
-    """Decode the files below one or more folders of one store; a root is literal, and may be a single file.
+    ``manifest`` has ``(object_key, is_folder, n_bytes, is_selected, flaw, is_copied)``, with keys from the store's top.
+    ``flaw`` says why a selected file cannot become an image: it is 'hidden', 'empty', 'cut' or 'unsupported'. Files
+    whose names Spark shuns are decoded from ``copies``. ``fingerprint`` changes with any selected name or length.
+    """
 
-    ``depth`` keeps only the files that many folders below a root, so 0 does not descend. It and ``name_contains``
-    are applied to the listing, before any file is opened. An undecodable file fails the job with its name
-    ('error'), gives no row ('drop'), or gives a row with -1 in the four integers and no data ('keep').
-    ``only`` restricts the scan to some folders and files below the roots.
+    store: Folder
+    roots: Sequence[str]
+    base: Folder | None
+    depth: int | None
+    name_contains: str
+    manifest: DataFrame
+    copies: Folder
+    n_files: int
+    fingerprint: str
+
+    @classmethod
+    def at(
+        cls,
+        spark: SparkSession,
+        roots: str | Sequence[str],
+        base: str | None = None,
+        depth: int | None = None,
+        name_contains: str | None = None,
+    ) -> ImageTree:
+        """List and inspect the files below literal roots, which may also be single files.
+
+        ``depth`` selects the files that many folders below a root, and nothing deeper is listed; 0 does not descend.
+        """
+        folders = [Folder.at(root) for root in ([roots] if isinstance(roots, str) else roots)]
+        store, base_folder, copies = folders[0].top, _base_of(folders, base), Folder.at(scratch_folder(spark, "copies"))
+        keys, max_level = sorted(set(map(_key_of, folders))), math.inf if depth is None else depth + 1
+        key, level = F.col("object_key"), F.col("level")
+        is_selected = ~F.col("is_folder") & paths.name_contains(key, name_contains or "")
+        is_selected &= F.lit(True) if depth is None else level.isin(0, max_level)
+        skipped = F.when(_is_hidden(key, keys), HIDDEN).when(F.zeroifnull("n_bytes") == 0, EMPTY)
+        entries = list_keys(spark, store, keys, max_level=max_level).repartition(task_limit(spark), key)
+        entries = entries.select(key, "is_folder", "n_bytes", is_selected, skipped, key.rlike(_SHUNNED_NAME))
+
+        seen, fingerprint = Observation(), F.bit_xor(F.when(F.col("is_selected"), F.xxhash64(key, "n_bytes")))
+        totals = [F.count_if(~F.col("is_folder")).alias("n_files"), F.hex(fingerprint).alias("fingerprint")]
+        manifest = materialize(_inspect(entries, store, copies).observe(seen, *totals))
+        return cls(store, keys, base_folder, depth, name_contains or "", manifest, copies, **seen.get)
+
+    @property
+    def files(self) -> DataFrame:
+        """``(origin, n_bytes, flaw)`` for each selected file."""
+        return self.manifest.where("is_selected").select(_origin(self.store, self.base), "n_bytes", "flaw")
+
+    def slices(self, max_files: float = math.inf) -> Iterator[list[str]]:
+        """Sorted lists of keys that together cover the selected files, each with at most ``max_files`` files.
+
+        Spark lists all that lies below a folder which it is given. So a folder stands for its files only if it has no
+        subfolder and fits a slice; other files go by their own names. There is always a slice, if only an empty one.
+        """
+        if self.depth is None and self.n_files <= max_files:
+            yield list(self.roots)
+            return
+        key, is_root = F.col("object_key"), F.col("object_key").isin(list(self.roots))
+        parent = F.when(is_root, key).otherwise(paths.parent_folder(F.regexp_replace(key, r"/\z", "")))
+        entries = self.manifest.where(~(is_root & F.col("is_folder"))).withColumn("folder", parent)
+        is_whole = (~F.bool_or("is_folder") & (F.count("*") <= max_files)).alias("is_whole")
+        folders = entries.groupBy("folder").agg(F.count("*").alias("n"), is_whole, F.bool_or("is_selected").alias("used"))
+        named = entries.where("is_selected").join(folders.where("NOT is_whole"), "folder", "left_semi")
+        parts = folders.where("is_whole AND used").select("folder", "n").union(named.select(key, F.lit(1)))
+        parts = parts.repartitionByRange(max(math.ceil(self.n_files / max_files), 1), "folder")
+        keys, total = [], 0
+        for part, n_files in parts.sortWithinPartitions("folder").toLocalIterator():
+            if total + n_files > max_files:
+                yield keys
+                keys, total = [], 0
+            keys.append(part)
+            total += n_files
+        yield keys
+
+    def read(self, keys: Sequence[str], on_invalid: str = "error") -> DataFrame:
+        """The image table of one of :meth:`slices`. Flawed files are known by name, so no pixel goes to Python."""
+        if on_invalid not in ON_INVALID:
+            raise ValueError(f"on_invalid must be one of {ON_INVALID}, not {on_invalid!r}")
+        spark, key = self.manifest.sparkSession, F.col("object_key")
+        files = _decode(spark, map(self.store.uri, keys))
+        files = files.where(~_is_hidden(key, self.roots) & paths.name_contains(key, self.name_contains))
+        own = self.manifest.where(key.between(keys[0], keys[-1]) | key.startswith(keys[-1]) if keys else F.lit(False))
+        if self.copies.is_folder():
+            names = broadcast_if_small(own.where("is_copied").select(key, F.sha2(key, 256).alias("copy")))
+            copies = _decode(spark, [self.copies.uri()]).select(paths.file_name(key).alias("copy"), "image")
+            files = files.where(~key.rlike(_SHUNNED_NAME)).unionByName(copies.join(names, "copy").drop("copy"))
+        flawed = broadcast_if_small(own.where(F.col("flaw").isin(CUT, UNSUPPORTED)).select(key, "flaw"))
+        files = files.join(flawed, "object_key", "left")
+
+        is_decoded, origin = F.col("flaw").isNull() & (F.col("image.height") > 0), _origin(self.store, self.base)
+        if on_invalid == "drop":
+            files = files.where(is_decoded)
+        elif on_invalid == "error":
+            files = files.where(F.assert_true(is_decoded, F.concat(F.lit("Cannot decode image file "), origin)).isNull())
+        fields = (
+            F.when(is_decoded, F.col("image")[name]).otherwise(F.lit(b"" if name == "data" else -1)).alias(name)
+            for name in FIELDS
+        )
+        return files.select(origin, *fields)
+
+
+def read_images(spark: SparkSession, roots: str | Sequence[str], *, on_invalid: str = "error", **selection) -> DataFrame:
+    """Decode, in one scan, the files that :meth:`ImageTree.at` selects.
+
+    An undecodable file fails the job with its name ('error'), gives no row ('drop'), or gives a row with -1 in the
+    four integers and no data ('keep').
     """
-    if on_invalid not in ON_INVALID:
-        raise ValueError(f"on_invalid must be one of {ON_INVALID}, not {on_invalid!r}")
-    folders = [Folder.at(root) for root in ([roots] if isinstance(roots, str) else roots)]
-    reader = literal_reader(spark).format("image").options(**_READ_OPTIONS)
-    with default_settings(spark, {_LISTING_TASKS: task_limit(spark)}):
-        files = reader.load(list(only or (folder.uri() for folder in folders)))
-    if depth is not None:
-        ancestor = F.regexp_replace(_file_path(), rf"(/[^/]*){{{depth + 1}}}\z", "")
-        files = files.where(ancestor.isin([folder.path for folder in folders]))
-    if name_contains is not None:
-        files = files.where(paths.name_contains(_file_path(), name_contains))
-    return _image_table(_visible(files, folders), folders, base, on_invalid)
+    tree = ImageTree.at(spark, roots, **selection)
+    (keys,) = tree.slices()
+    return tree.read(keys, on_invalid)
 
 
 def stream_images(
-    spark: SparkSession, root: str, *, base: str | None = None, files_per_batch: int = 100_000
+    spark: SparkSession, root: str, work: Work, *, base: str | None = None, files_per_batch: int = 100_000
 ) -> DataFrame:
-    """Each file below ``root`` once, as it appears. Undecodable files are kept and marked as in a batch read.
+    """For each file below ``root``, once it appears: ``origin``, the columns that ``work`` adds, and ``is_decoded``.
 
+    Files are inspected after ``work`` has seen their pixels, so its results count only where ``is_decoded`` is true.
     Spark looks up each file of each batch in a task of its own, so this limits the session's listing tasks to its
     cores, unless a limit has been set.
     """
     spark.conf.set(_LISTING_TASKS, spark.conf.get(_LISTING_TASKS, None) or cores(spark))
     folder = Folder.at(root)
+    store, key = folder.top, F.col("object_key")
     reader = spark.readStream.format("image").options(**_READ_OPTIONS, **file_stream_options(files_per_batch))
     schema = "image struct<origin: string, height: int, width: int, nChannels: int, mode: int, data: binary>"
-    files = _visible(reader.schema(schema).load(_pattern(folder)), [folder])
-    return _image_table(files.coalesce(cores(spark)), [folder], base, "keep")
+    files = _by_key(reader.schema(schema).load(_pattern(folder))).where(~_is_hidden(key, [folder.path.lstrip("/")]))
+    fields = (F.col("image")[name].alias(name) for name in FIELDS)
+    images = files.coalesce(cores(spark)).select(key, _origin(store, _base_of([folder], base)), *fields)
 
+    def is_flawless(keys: pa.Array) -> pa.Array:
+        return pa.array(overlapped(lambda name: bool(name) and not find_flaw(store, name), keys.to_pylist()))
 
-def _pattern(folder: Folder) -> str:
-    """The glob pattern that matches exactly this location."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder.uri())
+    is_decoded = batch_udf(is_flawless, "boolean", rows=1024).asNondeterministic()(F.when(F.col("height") > 0, key))
+    return work(images).drop("data").withColumn("is_decoded", is_decoded).drop("object_key", *FIELDS)
+
+
+def _inspect(entries: DataFrame, store: Folder, copies: Folder) -> DataFrame:
+    def inspect(entry: tuple) -> tuple:
+        key, is_folder, n_bytes, is_selected, flaw, is_shunned = entry
+        if not is_selected or flaw:
+            return key, is_folder, n_bytes, is_selected, flaw, False
+        if is_shunned:
+            copies.write(hashlib.sha256(key.encode()).hexdigest(), store.chunks(key))
+        return key, is_folder, n_bytes, is_selected, find_flaw(store, key), is_shunned
 
+    schema = "object_key string, is_folder boolean, n_bytes bigint, is_selected boolean, flaw string, is_copied boolean"
+    entries = entries.toDF(*(field.split()[0] for field in schema.split(",")))
+    return map_records(entries, lambda rows: overlapped(inspect, rows), schema)
 
-def _file_path() -> Column:
-    """The scanned file's literal path within its store. Filters on it prune the listing."""
-    return paths.percent_decode(F.regexp_replace("_metadata.file_path", r"\A[^/]*:(//[^/]*)?", ""))
+
+def _decode(spark: SparkSession, locations: Iterable[str]) -> DataFrame:
+    with default_settings(spark, {_LISTING_TASKS: task_limit(spark)}):
+        return _by_key(literal_reader(spark).format("image").options(**_READ_OPTIONS).load(list(locations)))
 
 
-def _below(path: Column, ancestor: str) -> Column:
-    return F.substr(path, F.lit(len(ancestor.rstrip("/")) + 2))
+def _by_key(files: DataFrame) -> DataFrame:
+    """Name scanned files by their literal keys within the store. Filters on those keep files from being opened."""
+    key = paths.percent_decode(F.regexp_replace("_metadata.file_path", r"\A[^/]*:(//[^/]*)?/", ""))
+    return files.select(key.alias("object_key"), "image")
 
 
-def _visible(files: DataFrame, roots: Sequence[Folder]) -> DataFrame:
-    common = posixpath.commonpath([root.path or "/" for root in roots])
-    return files.where(~paths.is_hidden(_below(_file_path(), common))).select(_file_path().alias("path"), "image")
+def _key_of(root: Folder) -> str:
+    key = root.path.lstrip("/")
+    if root.is_folder():
+        return key and f"{key}/"
+    if root.size("") is None:
+        raise FileNotFoundError(f"Nothing is at {root.top.uri(key)}")
+    return key
 
 
-def _image_table(files: DataFrame, roots: Sequence[Folder], base: str | None, on_invalid: str) -> DataFrame:
-    store, path = Folder(roots[0].scheme, roots[0].authority, ""), F.col("path")
-    common = store if base is None else Folder.at(base)
+def _base_of(roots: Sequence[Folder], base: str | None) -> Folder | None:
+    common = roots[0].top if base is None else Folder.at(base)
     if not all(root.uri().startswith(common.uri()) for root in roots):
         raise ValueError(f"All roots must lie below {common.uri()}")
-    key = _below(path, "")
-    origin = F.concat(F.lit(store.uri()), key) if base is None else _below(path, common.path)
-
-    def is_whole(batch: pa.StructArray) -> pa.Array:
-        return pa.array([name is not None and _has_end_marker(store, name) for name in batch.field(0).to_pylist()])
-
-    # The pixels go along only to count towards Spark's limit on a batch's bytes. Given names alone, it would hold
-    # back ten thousand decoded images until Python has answered.
-    check = batch_udf(is_whole, "boolean", rows=256).asNondeterministic()
-    files = files.withColumn("decoded", check(F.struct(F.when(F.col("image.height") > 0, key), "image.data")))
-    if on_invalid == "drop":
-        files = files.where("decoded")
-    elif on_invalid == "error":
-        files = files.where(F.assert_true("decoded", F.concat(F.lit("Cannot decode image file "), origin)).isNull())
-    fields = (
-        F.when(F.col("decoded"), F.col("image")[name]).otherwise(F.lit(b"" if name == "data" else -1)).alias(name)
-        for name in FIELDS
-    )
-    return files.select(origin.alias("origin"), *fields)
-
-
-def _has_end_marker(store: Folder, key: str) -> bool:
-    """Whether a PNG or JPEG file was written to its end. The JVM decodes a cut JPEG and paints the rest grey."""
-    with store.file_system.open_input_file(store.locate(key)) as file:
-        tail = file.read_at(len(_PNG_END), max(file.size() - len(_PNG_END), 0))
-    if tail.endswith((_PNG_END, _JPEG_END)):
-        return True
-    # Cameras append data after the end marker, and embed thumbnails with markers of their own before the first scan.
-    content = store.read(key)
-    if not content.startswith(_JPEG_START):
-        return not content.startswith(_PNG_START) or _PNG_END in content
-    position = len(_JPEG_START)
-    while content.startswith(b"\xff", position) and not content.startswith(_JPEG_SCAN, position):
-        is_padding = content.startswith(b"\xff\xff", position)
-        position += 1 if is_padding else 2 + int.from_bytes(content[position + 2 : position + 4], "big")
-    return content.find(_JPEG_END, position) >= 0
+    return None if base is None else common
+
+
+def _origin(store: Folder, base: Folder | None) -> Column:
+    key = F.col("object_key")
+    return (F.concat(F.lit(store.uri()), key) if base is None else _below(key, base.path)).alias("origin")
+
+
+def _below(key: Column, ancestor: str) -> Column:
+    return F.substr(key, F.lit(len(ancestor.rstrip("/")) + 1))
+
+
+def _is_hidden(key: Column, roots: Sequence[str]) -> Column:
+    """Whether a key is hidden below the roots. The way to them may have any names."""
+    return paths.is_hidden(_below(key, posixpath.commonpath([f"/{root}" for root in roots])))
+
+
+def _pattern(folder: Folder) -> str:
+    """The glob pattern that matches exactly this location."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder.uri())

@@ -8,60 +8,75 @@ from __future__ import annotations
 
 import math
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pixelframe.batches import map_records
+from pixelframe.batches import map_records, small_table
 from pixelframe.functions.paths import is_folder_key
 from pixelframe.runtime import cores, materialize
 from pixelframe.sources.folders import Folder
 
+ENTRIES_PER_TASK = 50_000
 
-def list_tree(spark: SparkSession, root: str, prefix: str = "", entries_per_task: int = 50_000) -> DataFrame:
-    """A manifest ``(object_key, is_folder, n_bytes)`` of all that lies below ``root`` and starts with ``prefix``.
 
-    The walk runs in waves. A task follows what it finds until its budget of entries is spent, and hands the rest
-    back to be dealt out again. So a deep chain of folders costs no extra waves, and a huge subtree is shared among
-    all tasks. The first wave is a single task and gets a small budget.
-    """
+def list_tree(spark: SparkSession, root: str, prefix: str = "", entries_per_task: int = ENTRIES_PER_TASK) -> DataFrame:
+    """A manifest ``(object_key, is_folder, n_bytes)`` of all that lies below ``root`` and starts with ``prefix``."""
     folder = Folder.at(root)
     if not folder.is_folder():
         raise FileNotFoundError(f"No folder at {root}")
     start = prefix[: prefix.rfind("/") + 1]
-    frontier = spark.range(int(folder.is_folder(start)), numPartitions=1).select(F.lit(start).alias("object_key"))
-    budget, waves = entries_per_task // 100, []
+    starts = [start] if folder.is_folder(start) else []
+    return list_keys(spark, folder, starts, prefix, entries_per_task=entries_per_task).drop("level")
+
+
+def list_keys(
+    spark: SparkSession,
+    folder: Folder,
+    starts: Sequence[str],
+    prefix: str = "",
+    max_level: float = math.inf,
+    entries_per_task: int = ENTRIES_PER_TASK,
+) -> DataFrame:
+    """The manifest of some keys, which have ``level`` 0, and of all below them. Folders at ``max_level`` stay closed.
+
+    The walk runs in waves. A task follows what it finds until its budget of entries is spent, and hands the rest
+    back to be dealt out again. So a deep chain of folders costs no extra waves, and a huge subtree is shared among
+    all tasks. The first wave has few tasks and gets a small budget.
+    """
+    frontier = small_table(spark, [(start, 0) for start in starts], "object_key string, level int")
+    budget, waves = entries_per_task // 10, []
     while True:
-        walk = partial(_walk, folder, prefix, budget)
-        wave = materialize(map_records(frontier, walk, "object_key string, n_bytes bigint, pending boolean"))
+        walk, seen = partial(_walk, folder, prefix, max_level, budget), Observation()
+        wave = map_records(frontier, walk, "object_key string, level int, n_bytes bigint, pending boolean")
+        wave = materialize(wave.observe(seen, F.count_if("pending").alias("n_pending")))
         waves.append(wave.where(~F.col("pending")))
-        pending = wave.where("pending").select("object_key")
-        n_pending = pending.count()
-        if not n_pending:
+        if not (n_pending := starts and seen.get["n_pending"]):
             break
         n_tasks = max(min(n_pending, cores(spark)), math.ceil(n_pending / entries_per_task))
-        frontier, budget = pending.repartition(n_tasks, "object_key"), entries_per_task
+        frontier = wave.where("pending").select("object_key", "level").repartition(n_tasks, "object_key")
+        budget = entries_per_task
     entries = reduce(DataFrame.union, waves)
-    return entries.select("object_key", is_folder_key("object_key").alias("is_folder"), "n_bytes")
+    return entries.select("object_key", is_folder_key("object_key").alias("is_folder"), "n_bytes", "level")
 
 
-def _walk(folder: Folder, prefix: str, budget: int, frontier: Iterable[tuple[str]]) -> Iterator[tuple]:
-    for (assigned,) in frontier:
+def _walk(folder: Folder, prefix: str, max_level: float, budget: int, frontier: Iterable[tuple]) -> Iterator[tuple]:
+    for assigned in frontier:
         queue = deque([assigned])
         while queue:
-            key = queue.popleft()
+            key, level = queue.popleft()
             if key and not key.endswith("/"):
-                yield key, folder.size(key), False
+                yield key, level, folder.size(key), False
                 continue
             if key and key.startswith(prefix):
-                yield key, None, False
-            for child, size in folder.children(key):
+                yield key, level, None, False
+            for child, size in folder.children(key) if level < max_level else ():
                 if not child.startswith(prefix):
                     continue
                 budget -= 1
                 if size is None and budget >= 0:
-                    queue.append(child)
+                    queue.append((child, level + 1))
                 else:
-                    yield child, size, size is None
+                    yield child, level + 1, size, size is None

@@ -20,10 +20,10 @@ def classify_new_files(
     spark: SparkSession, root: str, model: Backbone, output: Output, base: str | None = None
 ) -> StreamJob:
     """Watch a tree and append each image file's most probable class. Undecodable files get a row with nulls."""
-    files = with_label(stream_images(spark, root, base=base))
-    classified = with_top_class(files, classify(image(), model))
+    files = stream_images(spark, root, lambda images: with_top_class(images, classify(image(), model)), base=base)
+    results = (F.when(F.col("is_decoded"), F.col(name)).alias(name) for name in ("class_no", "probability"))
     with default_settings(spark, DECODING_SETTINGS):
-        return output.append(classified.select("origin", "label", "class_no", "probability"))
+        return output.append(with_label(files).select("origin", "label", *results))
 
 
 def upload_new_files(

@@ -24,6 +24,7 @@ COLUMNS = {
     "bucket_objects": dict(object_key=_TEXT, size_bytes=_LONG, last_modified=_TIME, content=pa.binary()),
     "local_files": dict(file_path=_TEXT, modified_at=_TIME, content=pa.binary()),
     "stored_features": dict(origin=_TEXT, computed_at=_TIME, features=_FLOATS),
+    "model_files": dict(file_name=_TEXT, content=pa.binary()),
     "digits": dict(digit_id=_LONG, split=_TEXT, pixels=pa.list_(pa.list_(pa.int16())), label=_INT),
     "run_scores": dict(
         score_id=_LONG,
@@ -58,10 +59,14 @@ def image_row(origin: str | None, samples: np.ndarray) -> tuple:
 
 def png(samples: np.ndarray) -> bytes:
     """A PNG file of grey, BGR or BGRA samples."""
-    height, width, channels = samples.shape
+    _, width, channels = samples.shape
     ordered = samples[:, :, [2, 1, 0, 3][:channels]] if channels > 1 else samples
-    header = struct.pack(">IIBBBBB", width, height, 8, {1: 0, 3: 2, 4: 6}[channels], 0, 0, 0)
-    chunks = [b"IHDR" + header, b"IDAT" + zlib.compress(b"".join(b"\0" + row.tobytes() for row in ordered)), b"IEND"]
+    return png_of_rows([row.tobytes() for row in ordered], width, 8, {1: 0, 3: 2, 4: 6}[channels])
+
+
+def png_of_rows(rows: list[bytes], width: int, bit_depth: int, colour_type: int) -> bytes:
+    header = struct.pack(">IIBBBBB", width, len(rows), bit_depth, colour_type, 0, 0, 0)
+    chunks = [b"IHDR" + header, b"IDAT" + zlib.compress(b"".join(b"\0" + row for row in rows)), b"IEND"]
     framed = (struct.pack(">I", len(chunk) - 4) + chunk + struct.pack(">I", zlib.crc32(chunk)) for chunk in chunks)
     return b"\x89PNG\r\n\x1a\n" + b"".join(framed)
 

@@ -6,11 +6,13 @@ import numpy as np
 import pytest
 
 from pixelframe.functions.images import unpack_images
-from pixelframe.plans.projection import project_tree
-from pixelframe.plans.tree_scan import scan_tree
-from pixelframe.sources.images import read_images
-from tests.support.builders import image_row, picture, png, tiny_backbone, write_files
-from tests.support.compare import rows_of
+from pixelframe.operators import pca
+from pixelframe.plans.audit import audit_store
+from pixelframe.plans.projection import project_tree, reduce_tree_maps
+from pixelframe.plans.tree_scan import ingest_tree, scan_tree
+from pixelframe.sources.images import ImageTree, read_images
+from tests.support.builders import image_row, picture, png, png_of_rows, read_files, tiny_backbone, write_files
+from tests.support.compare import plan_of, rows_of
 
 
 def jpeg(spark, samples):
@@ -30,6 +32,10 @@ def records(path):
         return list(csv.reader(file))
 
 
+def records_in(folder):
+    return sorted(record for part in folder.glob("*.csv") for record in records(part)[1:])
+
+
 @pytest.fixture
 def tree(tmp_path):
     files = {key: png(picture(n)) for n, key in enumerate(["top.png", "a/1.jpg", "a/k=v/2.jpg", "b [1]/3:0.png"])}
@@ -108,11 +114,93 @@ def test_projection_writes_one_csv_row_per_image_and_replaces_earlier_output(spa
     assert header == ["origin", "label", "pca_features"]
     assert first[:2] == [' a,"b" /1.png', ' a,"b" '] and first[2] == copy[2] != other[2] and " " not in first[2]
     assert returned == [(origin, label, [float(x) for x in text[1:-1].split(",")]) for origin, label, text in rows]
-    assert records(output / "undecodable.csv") == [["origin"], ["c/bad"]]
-    assert sorted(path.name for path in output.iterdir()) == ["axes.npz", "result.csv", "undecodable.csv"]
+    assert records_in(output / "undecodable/run=1") == [["c/bad"]]
+    assert sorted(path.name for path in output.iterdir()) == ["axes.npz", "result.csv", "undecodable"]
 
 
 def test_a_single_image_has_no_projection(spark, tmp_path):
     root = write_files(tmp_path / "tree", {"a/1.png": png(picture(1))})
     assert project_tree(spark, root, tiny_backbone(), f"{tmp_path}/out").count() == 0
     assert records(tmp_path / "out/result.csv") == [["origin", "label", "pca_features"]]
+
+
+def test_the_result_can_be_written_in_parts_and_each_run_keeps_its_own(spark, tree, tmp_path):
+    for run_no in (1, 2):
+        assert project_tree(spark, tree, tiny_backbone(), f"{tmp_path}/out", single_file=False).count() == 4
+        assert len(records_in(tmp_path / f"out/result/run={run_no}")) == 4
+
+
+def test_embeddings_too_long_for_an_exact_pca_are_refused_before_the_scan(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pca, "MAX_SIZE", 8)
+    with pytest.raises(ValueError, match="too large"):
+        project_tree(spark, f"{tmp_path}/never-listed", tiny_backbone(), f"{tmp_path}/out")
+
+
+def test_reducing_maps_again_leaves_the_earlier_table_and_its_axes_untouched(spark, tree, tmp_path):
+    reduce_tree_maps(spark, tree, tiny_backbone(), f"{tmp_path}/out", k=2)
+    before = read_files(tmp_path / "out")
+    with pytest.raises(FileExistsError):
+        reduce_tree_maps(spark, f"{tree}/a", tiny_backbone(), f"{tmp_path}/out", k=2)
+    assert read_files(tmp_path / "out") == before
+
+
+def test_no_pixel_goes_to_python_in_a_scan(spark, tree):
+    assert "Python" not in plan_of(read_images(spark, tree)) and "Arrow" not in plan_of(read_images(spark, tree))
+
+
+def test_a_scan_without_descending_lists_no_subfolder(spark, tree):
+    listed = ImageTree.at(spark, f"{tree}/a", depth=0)
+    assert not any("2.jpg" in key for (key,) in rows_of(listed.manifest.select("object_key")))
+    assert sorted(path[-5:] for path in read_images(spark, f"{tree}/a", depth=0).inputFiles()) == ["1.jpg", "d.jpg"]
+    assert read_images(spark, tree, depth=5).count() == 0
+
+
+def test_every_file_is_decoded_or_reported_with_its_reason(spark, tmp_path):
+    content = png(picture(1, 3, 5))
+    files = {
+        "a/x.png._COPYING_": content,
+        "a/y._COPYING_/z.png": content,
+        "a/plain.png": content,
+        "a/grey16.png": png_of_rows([b"\xff\x00\x01\xc8"], 2, 16, 0),
+        "a/grey-alpha.png": png_of_rows([b"\x10\x80\x20\xff"], 2, 8, 4),
+        "a/cut.png": content[:-5],
+        "_b/hidden.png": content,
+        "empty": b"",
+        "text": b"words",
+    }
+    root = write_files(tmp_path / "_store", files)
+
+    folders = sorted(rows_of(audit_store(spark, root, f"{tmp_path}/out").drop("total_bytes")))
+
+    assert origins(read_images(spark, root, base=root, on_invalid="drop")) == sorted(list(files)[:3])
+    assert folders == [
+        ("", 2, 0, 1, 1, 0, 0),
+        ("_b/", 1, 1, 0, 0, 0, 0),
+        ("a/", 5, 0, 0, 3, 2, 30),
+        ("a/y._COPYING_/", 1, 0, 0, 0, 1, 15),
+    ]
+    reasons = [reason for _, reason in records_in(tmp_path / "out/not_decoded/run=1")]
+    assert reasons == ["hidden", "cut", "unsupported", "unsupported", "empty", "not_an_image"]
+
+
+def test_a_stopped_ingest_shows_no_table_and_resumes_after_its_finished_slices(spark, tmp_path, monkeypatch):
+    keys = [f"{folder}/{n}.png" for folder in "abc" for n in range(4)]
+    root, table = write_files(tmp_path / "tree", dict.fromkeys(keys, png(picture(1)))), tmp_path / "table"
+    read, begun = ImageTree.read, []
+
+    def stop_at_the_second_slice(tree, folders, on_invalid):
+        begun.append(folders[0][-2])
+        if len(begun) == 2:
+            raise ConnectionError
+        return read(tree, folders, on_invalid)
+
+    monkeypatch.setattr(ImageTree, "read", stop_at_the_second_slice)
+    with pytest.raises(ConnectionError):
+        ingest_tree(spark, root, str(table), max_files=5, base=root)
+    assert [path.name for path in table.iterdir()] == ["_slices"]
+
+    for _ in range(2):
+        assert origins(ingest_tree(spark, root, str(table), max_files=5, base=root)) == keys
+    assert begun == list("abbc") and (table / "_SUCCESS").exists()
+    with pytest.raises(FileExistsError):
+        ingest_tree(spark, f"{root}/a", str(table), base=root)
