@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pixelframe.batches import small_table
 from pixelframe.functions.images import image, is_valid, verdict
 from pixelframe.functions.paths import folder_label
 from pixelframe.kernels.backbones import Backbone
@@ -20,6 +22,8 @@ from pixelframe.sources.model_files import model_exists
 from pixelframe.streaming.output import Output, StreamJob
 from pixelframe.streaming.redelivery import once_each
 
+log = logging.getLogger(__name__)
+
 
 def embed_arrivals(feed: DataFrame, model: Backbone, output: Output) -> StreamJob:
     """Append each put once: with its embedding if ``is_accepted``, else with its ``verdict`` and ``rejected_image``.
@@ -43,16 +47,21 @@ def embed_arrivals(feed: DataFrame, model: Backbone, output: Output) -> StreamJo
 
 
 def project_arrivals(feed: DataFrame, model: Backbone, fit: Callable[[], PrincipalAxes], output: Output) -> StreamJob:
-    """Append the two plot coordinates of each usable put. ``fit`` is called on the first start only."""
+    """Append the two plot coordinates of each usable put. ``fit`` is called until it first gives axes.
+
+    While there is too little to fit them on, nothing is saved or consumed, so a later start still sees every put.
+    """
     axes_path = f"{output.folder}/axes.npz"
-    if model_exists(axes_path):
-        axes = PrincipalAxes.load(axes_path)
-    else:
-        axes = fit()
-        axes.save(axes_path)
+    is_saved = model_exists(axes_path)
+    axes = PrincipalAxes.load(axes_path) if is_saved else fit()
     puts = once_each(_puts(feed).where(F.col("origin").isNotNull() & is_valid()), "arrival_id")
-    projected = axes.transform(with_label(puts), embed(image(), model))
-    return output.append(to_points(projected, "arrival_id", "origin", "label"))
+    points = to_points(axes.transform(with_label(puts), embed(image(), model)), "arrival_id", "origin", "label")
+    if not axes.is_defined:
+        log.warning("There are no axes yet, so the feed is left unread")
+        return StreamJob(None, lambda: small_table(feed.sparkSession, [], points.schema))
+    if not is_saved:
+        axes.save(axes_path)
+    return output.append(points)
 
 
 def keep_catalogue(feed: DataFrame, output: Output) -> StreamJob:

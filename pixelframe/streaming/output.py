@@ -8,10 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pixelframe.runtime import cores, default_settings
+from pixelframe.runtime import cores, default_settings, forced_settings
 from pixelframe.sources.keyed_table import KeyedTable
 from pixelframe.sources.tables import literal_reader
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # State that is never expired has to live on disk, not on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -23,14 +25,15 @@ _STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A running query, and ``result()``, which reads what it has produced so far."""
+    """A running query, or None if it could not start yet, and ``result()``, which reads what it has produced."""
 
-    query: StreamingQuery
+    query: StreamingQuery | None
     result: Callable[[], DataFrame]
 
     def finish(self) -> DataFrame:
         """Wait until the query ends, and read its result."""
-        self.query.awaitTermination()
+        if self.query is not None:
+            self.query.awaitTermination()
         return self.result()
 
 
@@ -39,10 +42,13 @@ class Output:
     """A folder that holds one job's table and checkpoint. Starting the job again with it resumes the job.
 
     With an ``interval`` such as '1 minute' the job keeps running; without one it stops once it has caught up.
+    ``state_partitions`` is fixed at the first start, so choose it for the size that the state will reach. It defaults
+    to the session's shuffle partitions if those are set, and else to its cores.
     """
 
     folder: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     @property
     def table(self) -> str:
@@ -67,5 +73,6 @@ class Output:
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         # A query keeps the settings it starts with. Adaptive execution cannot merge needless state partitions.
-        with default_settings(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": max(cores(spark), 8)}):
+        n_partitions = self.state_partitions or spark.conf.get(_PARTITIONS, None) or max(cores(spark), 8)
+        with default_settings(spark, _STATE_SETTINGS), forced_settings(spark, {_PARTITIONS: n_partitions}):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()

@@ -66,6 +66,25 @@ def test_axes_are_fitted_once_and_reused(spark, replay, awkward_tables):
     assert_same_rows(points, BruteForce(awkward_tables).stream_project_arrivals(), 2e-5)
 
 
+def test_a_start_without_axes_consumes_nothing(spark, awkward_tables, tmp_path):
+    model, training = inputs.backbone(awkward_tables), inputs.photos(spark, awkward_tables).where(is_training())
+
+    def start(photos):
+        feed = stream_table(spark, awkward_tables, "photo_arrivals")
+        return arrivals.project_arrivals(feed, model, lambda: fit_image_axes(photos, model), Output(str(tmp_path)))
+
+    assert start(training.limit(1)).finish().count() == 0 and not list(tmp_path.iterdir())
+    assert_same_rows(start(training).finish(), BruteForce(awkward_tables).stream_project_arrivals(), 2e-5)
+
+
+def test_the_number_of_state_partitions_is_a_setting(spark, awkward_tables, tmp_path):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    scores = stream_table(spark, awkward_tables, "run_scores")
+    monitors.track_accuracy(scores, Output(str(tmp_path), state_partitions=3)).finish()
+    assert sorted(path.name for path in (tmp_path / "checkpoint/state/0").glob("[0-9]*")) == ["0", "1", "2"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_running_moments_count_each_vector_once(replay, awkward_tables):
     summary = replay("stored_features", monitors.refresh_axes).drop("cumulative_share")
     assert_same_rows(summary, BruteForce(awkward_tables).stream_pca_refresh())
