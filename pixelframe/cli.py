@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from pixelframe.functions.paths import JPG_MARK
 from pixelframe.kernels.backbones import Backbone
 from pixelframe.kernels.pixels import RESNET50_INPUT, InputSpec
+from pixelframe.operators.classifiers import STANDARDISED_SCHEDULE
 from pixelframe.operators.image_stats import describe_table
 from pixelframe.plans import digits, feature_store, grey, mirror, projection, transfer_learning
+from pixelframe.plans.audit import audit_store
 from pixelframe.plans.tree_scan import ingest_tree
 from pixelframe.runtime import spread
 from pixelframe.session import start_session
@@ -27,7 +29,8 @@ from pixelframe.streaming.output import Output
 
 def project(spark: SparkSession, args: Namespace) -> None:
     """Turn a tree of labelled image files into one CSV file of principal coordinates."""
-    projection.project_tree(spark, args.root, _model(args), args.output, args.components, args.base).show(5, False)
+    options = {"k": args.components, "base": args.base, "single_file": not args.parts}
+    projection.project_tree(spark, args.root, _model(args), args.output, **options).show(5, False)
 
 
 def reduce_maps(spark: SparkSession, args: Namespace) -> None:
@@ -48,7 +51,7 @@ def grey_classify(spark: SparkSession, args: Namespace) -> None:
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
-    """Decode a tree of image files into a Parquet image table."""
+    """Decode a tree of image files into a Parquet image table; a stopped run carries on."""
     options = {"base": args.base, "name_contains": args.name_contains, "on_invalid": args.on_invalid}
     describe_table(ingest_tree(spark, args.root, args.table, **options)).show(truncate=False)
 
@@ -64,8 +67,13 @@ def classify(spark: SparkSession, args: Namespace) -> None:
 
 
 def learn_labels(spark: SparkSession, args: Namespace) -> None:
-    """Learn the folder labels of an image table's 'Training' rows, and store predictions for the other rows."""
-    predictions = transfer_learning.learn_labels(_photos(spark, args), _model(args), args.output)
+    """Learn the folder labels of an image table's training rows, and store predictions for the other rows."""
+    options = {
+        "n_axes": args.components,
+        "schedule": replace(STANDARDISED_SCHEDULE, workers=args.workers),
+        "training": F.concat(F.lit("/"), "origin").contains(f"/{args.training_folder}/"),
+    }
+    predictions = transfer_learning.learn_labels(_photos(spark, args), _model(args), args.output, **options)
     predictions.write.parquet(f"{args.output}/predictions")
 
 
@@ -82,6 +90,7 @@ def train_digits(spark: SparkSession, args: Namespace) -> None:
         batch_size=args.batch_size,
         optimizer=replace(digits.OPTIMIZER, rate=args.rate),
         workers=args.workers,
+        merge_steps=args.merge_steps,
         seed=args.seed,
     )
     evaluation = digits.train_and_evaluate(spark.read.parquet(args.examples), schedule, f"{args.output}/state.npz")
@@ -98,6 +107,11 @@ def inspect(spark: SparkSession, args: Namespace) -> None:
     images.drop("data").show(truncate=False)
 
 
+def audit(spark: SparkSession, args: Namespace) -> None:
+    """Store, per folder of a tree, how many files become images, and name the others with their reasons."""
+    audit_store(spark, args.root, args.output).write.parquet(f"{args.output}/folders")
+
+
 def manifest(spark: SparkSession, args: Namespace) -> None:
     """Store a table of every file and folder of a tree."""
     list_tree(spark, args.root, args.prefix).write.parquet(args.table)
@@ -141,7 +155,9 @@ def build_parser() -> ArgumentParser:
     model.add_argument("--channels-first", action="store_true")
     model.add_argument("--output-name", nargs=2, action="append", metavar=("ROLE", "NAME"), help="e.g. embedding pool5")
 
-    command(project, "root", "output", options=[model, base]).add_argument("--components", type=int, default=2)
+    projecting = command(project, "root", "output", options=[model, base])
+    projecting.add_argument("--components", type=int, default=2)
+    projecting.add_argument("--parts", action="store_true", help="write many CSV files in parallel instead of one")
     command(reduce_maps, "root", "output", options=[model, base]).add_argument("--components", type=int, default=50)
     command(grey_resize, "folders", "output", options=[base])
     command(grey_classify, "folders", "output", options=[model, base])
@@ -150,13 +166,17 @@ def build_parser() -> ArgumentParser:
     ingesting.add_argument("--on-invalid", choices=ON_INVALID, default="keep")
     command(embed, "photos", "table", options=[model])
     command(classify, "photos", "table", options=[model])
-    command(learn_labels, "photos", "output", options=[model])
+    learning = command(learn_labels, "photos", "output", options=[model])
+    learning.add_argument("--training-folder", default="Training", help="learn from the photos below this folder")
+    learning.add_argument("--components", type=int, help="reduce the embeddings to so many principal coordinates")
+    learning.add_argument("--workers", type=int, default=STANDARDISED_SCHEDULE.workers)
     command(watch, "root", "output", options=[model, base]).add_argument("--interval", help="e.g. '1 minute'")
     training = command(train_digits, "examples", "output")
-    for setting in ("epochs", "batch_size", "workers", "seed"):
+    for setting in ("epochs", "batch_size", "workers", "merge_steps", "seed"):
         training.add_argument(f"--{setting.replace('_', '-')}", type=int, default=getattr(digits.SCHEDULE, setting))
     training.add_argument("--rate", type=float, default=digits.OPTIMIZER.rate)
     command(inspect, "path")
+    command(audit, "root", "output")
     command(manifest, "root", "table", options=[prefix])
     command(download, "source", "destination", options=[prefix, copying]).add_argument("--resume", action="store_true")
     uploading = command(upload, "root", "destination", options=[copying])

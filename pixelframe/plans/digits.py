@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -11,12 +13,20 @@ from pyspark.sql import functions as F
 from pixelframe.batches import packed
 from pixelframe.kernels.layers import Network, Sgd, random_network
 from pixelframe.operators import metrics
-from pixelframe.operators.classifiers import NetworkClassifier, NetworkClassifierModel, to_examples
-from pixelframe.operators.examples import DIGIT_CLASSES, DIGIT_SIDE, is_well_formed, labelled_vectors, pixel_features
+from pixelframe.operators.classifiers import NetworkClassifier, NetworkClassifierModel, require_examples, to_examples
+from pixelframe.operators.examples import (
+    DIGIT_CLASSES,
+    DIGIT_SIDE,
+    is_held_out,
+    is_well_formed,
+    labelled_vectors,
+    pixel_features,
+)
 from pixelframe.operators.ranking import first_n
 from pixelframe.operators.training import Schedule, Shards, train
 from pixelframe.runtime import materialize
-from pixelframe.sources.csv_files import write_csv
+from pixelframe.sources.csv_files import report_bytes
+from pixelframe.sources.folders import Folder
 
 # The digit network's layer sizes and its training settings.
 LAYER_SIZES = (DIGIT_SIDE * DIGIT_SIDE, 128, 128, DIGIT_CLASSES)
@@ -44,25 +54,67 @@ class Evaluation:
         }
 
     def save(self, output: str) -> None:
-        """Write ``model/`` and one CSV folder per report."""
-        self.model.save(f"{output}/model")
-        for name, report in self.reports().items():
-            write_csv(report, f"{output}/{name}")
+        """Write ``model/`` and one CSV file per report, in place of an earlier run's. All are computed first."""
+        reports = {name: report_bytes(report) for name, report in self.reports().items()}
+        self.model.replace_saved(f"{output}/model")
+        for name, content in reports.items():
+            Folder.at(output).write(f"{name}.csv", [content])
+
+
+def learner(schedule: Schedule = SCHEDULE, state_path: str | None = None) -> NetworkClassifier:
+    """The unfitted digit classifier, with random weights."""
+    network = random_network(LAYER_SIZES, schedule.seed)
+    return NetworkClassifier(network, "digit_id", schedule, VALIDATION_SHARE, state_path)
 
 
 def fit(digits: DataFrame, schedule: Schedule = SCHEDULE, state_path: str | None = None) -> NetworkClassifierModel:
     """Train from random weights on the usable rows of split 'train', or carry on from the state at ``state_path``."""
-    network = random_network(LAYER_SIZES, schedule.seed)
-    return NetworkClassifier(network, "digit_id", schedule, VALIDATION_SHARE, state_path).fit(_split(digits, "train"))
+    return learner(schedule, state_path).fit(_split(digits, "train"))
 
 
 def train_and_evaluate(digits: DataFrame, schedule: Schedule = SCHEDULE, state_path: str | None = None) -> Evaluation:
     """:func:`fit`, then predict the usable rows of split 'test'."""
     model = fit(digits, schedule, state_path)
+    require_examples(model.curve, _split(digits, "test"))
     predictions = model.transform(_split(digits, "test")).select("digit_id", "label", "prediction", "confidence")
     return Evaluation(model, materialize(predictions))
 
 
+def search_settings(digits: DataFrame, setup: NetworkClassifier, grid: Sequence[dict], output: str) -> DataFrame:
+    """Train ``setup`` once for each parameter map of ``grid``, and let each candidate predict both splits.
+
+    The winner has the most right validation predictions; fewer epochs, then the larger batch, decide ties. Writes each
+    candidate's validation loss and accuracy to ``candidates.csv`` in ``output``, and the winner to ``model/`` and its
+    unfitted estimator to ``settings/``.
+    """
+    is_validation = (F.col("split") == "train") & is_held_out("digit_id", setup.getOrDefault("validationShare"))
+    usable = labelled_vectors(digits.where(F.col("split").isin("train", "test")))
+    examples = materialize(usable.withColumn("is_validation", is_validation))
+    candidates = [setup.copy(settings) for settings in grid]
+    candidates.sort(key=lambda candidate: (candidate.schedule().epochs, -candidate.schedule().batch_size))
+    models = [candidate.fit(examples.where(F.col("split") == "train")) for candidate in candidates]
+    require_examples(models[0].curve, examples)
+
+    predictions, curves = [], []
+    for number, (candidate, model) in enumerate(zip(candidates, models)):
+        schedule = candidate.schedule()
+        names = {"candidate": number, "epochs": schedule.epochs, "batch_size": schedule.batch_size}
+        settings = [F.lit(value).alias(name) for name, value in names.items()]
+        columns = ["digit_id", "split", "label", "is_validation", "prediction", "confidence"]
+        predictions.append(model.transform(examples).select(*settings, *columns))
+        last_epoch = model.curve.where(F.col("epoch") == schedule.epochs)
+        curves.append(last_epoch.select(*settings, "validation_loss", "validation_accuracy"))
+    predictions = materialize(reduce(DataFrame.union, predictions))
+    right = predictions.where(F.col("is_validation") & metrics.is_correct())
+    n_right = dict(right.groupBy("candidate").count().collect())
+    winner = max(range(len(candidates)), key=lambda number: n_right.get(number, 0))
+
+    candidates[winner].save(f"{output}/settings")
+    models[winner].save(f"{output}/model")
+    Folder.at(output).write("candidates.csv", [report_bytes(reduce(DataFrame.union, curves))])
+    return predictions.withColumn("is_winner", F.col("candidate") == winner).drop("candidate")
+
+
 def continue_training(
     digits: DataFrame, network: Network, epochs: int = 5, shard_rows: int = 256
 ) -> NetworkClassifierModel:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelframe.functions.vectors import cross_entropy, one_hot
 from pixelframe.operators import metrics
-from pixelframe.operators.classifiers import NetworkClassifierModel
+from pixelframe.operators.classifiers import NetworkClassifier, NetworkClassifierModel
 from pixelframe.operators.examples import DIGIT_CLASSES, is_held_out, labelled_vectors
 from pixelframe.operators.ranking import first_n, top_per_group
 from pixelframe.plans import digits as digit_jobs
@@ -105,6 +106,15 @@ def digits_training_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     return model.curve.where(F.col("epoch") > 0).drop("weight_shift")
 
 
+def digits_settings_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Try two numbers of epochs and two batch sizes, from a saved training setup; every candidate's predictions."""
+    output = scratch_folder(spark, "digit-search")
+    digit_jobs.learner().save(f"{output}/setup")
+    setup = NetworkClassifier.load(f"{output}/setup")
+    grid = ParamGridBuilder().addGrid(setup.epochs, [5, 20]).addGrid(setup.batchSize, [64, 128]).build()
+    return digit_jobs.search_settings(digits(spark, sf_dir), setup, grid, output)
+
+
 def digits_weight_averaging(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train the saved classifier further by five exact cycles of local descent and weight averaging."""
     model = digit_jobs.continue_training(digits(spark, sf_dir), digit_network(sf_dir))
