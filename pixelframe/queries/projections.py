@@ -9,9 +9,11 @@ from pixelframe.functions.paths import is_training
 from pixelframe.operators import scatter
 from pixelframe.operators.examples import DIGIT_SIDE, is_well_formed, pixel_features
 from pixelframe.operators.pca import PrincipalAxes, fit_pca
+from pixelframe.plans.component_choice import best_count, cross_validate
 from pixelframe.plans.projection import projection_table
 from pixelframe.queries.inputs import backbone, digits, photos, vectors
 from pixelframe.runtime import materialize, scratch_folder
+from pixelframe.sources.csv_files import write_csv
 
 
 def label_projection_table(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -44,6 +46,13 @@ def pca_reconstruction_error(spark: SparkSession, sf_dir: str) -> DataFrame:
     return fit_pca(labelled, 50).with_losses(labelled).drop("features")
 
 
+def pca_cross_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per fold and number of components, the accuracy and variance that remain; the best number goes into a report."""
+    scores = materialize(cross_validate(vectors(spark, sf_dir)))
+    write_csv(best_count(scores), scratch_folder(spark, "best-component-count"))
+    return scores
+
+
 def class_separation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each class's centre and spread in the plot, and the nearest other class."""
     return scatter.separation(scatter.to_points(_projected(spark, sf_dir), "label"))
