@@ -12,14 +12,29 @@ from pixelframe.operators import inference
 from pixelframe.plans import feature_store
 from pixelframe.queries.inputs import backbone, photos
 from pixelframe.runtime import scratch_folder
+from pixelframe.sources.model_files import read_backbone, stored_backbone
 from pixelframe.sources.tables import read_table
 
+RESIDUAL_NETWORK = "residual50.onnx"
+
 
 def pooled_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each valid photo's embedding, from the network without its last layer."""
     return feature_store.embed_photos(photos(spark, sf_dir), backbone(sf_dir))
 
 
+def pretrained_network_features(spark: SparkSession, sf_dir: str, model_file: str | None = None) -> DataFrame:
+    """Embed and classify each valid photo with the caller's 50-layer residual network, run by ONNX Runtime.
+
+    That is the file at ``model_file`` or, by default, the one that the table model_files holds.
+    """
+    if model_file is None:
+        model = stored_backbone(read_table(spark, sf_dir, "model_files"), RESIDUAL_NETWORK)
+    else:
+        model = read_backbone(model_file)
+    return feature_store.embed_and_classify(photos(spark, sf_dir), model)
+
+
 def spatial_feature_maps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sum, an order-sensitive sum and the maximum of each cell of each valid photo's unpooled feature map."""
     model = backbone(sf_dir)

@@ -12,6 +12,8 @@ from collections.abc import Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pixelframe.kernels.backbones import Backbone, LayerBackbone, OnnxBackbone
 from pixelframe.kernels.layers import Layer, Network
@@ -40,6 +42,16 @@ def read_backbone(
     return LayerBackbone(read_layers(path), spec)
 
 
+def stored_backbone(files: DataFrame, name: str, spec: InputSpec = RESNET50_INPUT) -> OnnxBackbone:
+    """Load an ONNX network from a table of whole files ``(file_name, content)``."""
+    named = files.where((F.col("file_name") == name) & F.col("content").isNotNull())
+    n_bytes = named.agg(F.max(F.length("content"))).first()[0]
+    if n_bytes is None:
+        raise FileNotFoundError(f"The table holds no model file {name!r}")
+    check_model_size(n_bytes, name)
+    return OnnxBackbone(bytes(named.first().content), spec)
+
+
 def read_layers(path: str) -> Network:
     """Load a layer table, which may be one Parquet file or a folder of them."""
     location = Folder.at(path)

@@ -18,6 +18,7 @@ SCHEMAS = {
     "bucket_objects": "object_key string, size_bytes bigint, last_modified timestamp_ntz, content binary",
     "local_files": "file_path string, modified_at timestamp_ntz, content binary",
     "stored_features": "origin string, computed_at timestamp_ntz, features array<float>",
+    "model_files": "file_name string, content binary",
     "digits": "digit_id bigint, split string, pixels array<array<smallint>>, label int",
     "run_scores": (
         "score_id bigint, run_id bigint, phase string, epoch int, label int, prediction int, "

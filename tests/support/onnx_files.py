@@ -1,4 +1,4 @@
-"""Save a layer-table image network as ONNX, so that a fine-tuned model can run wherever a pretrained one does."""
+"""Write a small layer-table network as an ONNX file, so that the tests have a model file to supply."""
 
 from __future__ import annotations
 

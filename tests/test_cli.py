@@ -5,8 +5,11 @@ from pathlib import Path
 import pytest
 
 from pixelframe.cli import main
-from pixelframe.sources.onnx_export import write_onnx
+from pixelframe.kernels.layers import to_parameters
+from pixelframe.operators.classifiers import NetworkClassifierModel
+from pixelframe.sources.model_files import read_arrays
 from tests.support.builders import picture, png, read_files, tiny_backbone, write_files
+from tests.support.onnx_files import write_onnx
 
 
 @pytest.fixture
@@ -28,6 +31,7 @@ def model(spark, tmp_path):
         ("grey-classify {tree}/a {out} {model}", "probabilities", 3),
         ("ingest {tree} {out} --name-contains 1.", "", 1),
         ("watch {tree} {out} {model}", "table", 6),
+        ("audit {tree} {out}", "folders", 2),
         ("manifest {tree} {out} --prefix a/", "", 4),
         ("embed {tables}/photos.parquet {out} {model}", "", 29),
         ("classify {tables}/photos.parquet {out} {model}", "", 29),
@@ -53,7 +57,20 @@ def test_inspect_prints_the_schema(tree, capsys):
     assert "nchannels: integer" in capsys.readouterr().out
 
 
-def test_digit_training_saves_its_model_and_reports(spark, tmp_path, awkward_tables, capsys):
-    main(["train-digits", f"{awkward_tables}/digits.parquet", str(tmp_path), "--epochs", "2"])
-    assert {"model", "state.npz", "curve", "preview", "per_class", "overall"} == {p.name for p in tmp_path.iterdir()}
+def test_digit_training_saves_its_model_and_reports_and_can_go_on(spark, tmp_path, awkward_tables, capsys):
+    for epochs in (2, 3):
+        main(["train-digits", f"{awkward_tables}/digits.parquet", str(tmp_path), "--epochs", str(epochs)])
+        assert (tmp_path / "curve.csv").read_text().splitlines()[-1].startswith(f"{epochs},{epochs - 1},")
+        saved = to_parameters(NetworkClassifierModel.load(f"{tmp_path}/model").network)
+        assert (saved == read_arrays(f"{tmp_path}/state.npz")["network"]).all()
+    reports = {f"{name}.csv" for name in ("curve", "preview", "per_class", "overall")}
+    assert {"model", "state.npz", *reports} == {path.name for path in tmp_path.iterdir()}
     assert "macro_precision" in capsys.readouterr().out
+
+
+def test_labels_are_learned_from_origins_that_start_with_the_training_folder(spark, tmp_path, tree, model):
+    main(f"ingest {tree} {tmp_path}/photos --base {tree}".split())
+    with pytest.raises(ValueError, match="none to learn from"):
+        main(f"learn-labels {tmp_path}/photos {tmp_path}/out {model}".split())
+    main(f"learn-labels {tmp_path}/photos {tmp_path}/out {model} --training-folder a".split())
+    assert [row.predicted_label for row in spark.read.parquet(f"{tmp_path}/out/predictions").collect()] == ["a"] * 3

@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import numpy as np
+import onnxruntime
 import pytest
 
 from pixelframe import runtime
@@ -11,11 +12,13 @@ from pixelframe.functions.images import image, model_input
 from pixelframe.kernels.layers import forward
 from pixelframe.kernels.pixels import InputSpec
 from pixelframe.operators import inference
+from pixelframe.queries.network import pretrained_network_features
 from pixelframe.sources.model_files import read_backbone, write_layers
-from pixelframe.sources.onnx_export import write_onnx
 from pixelframe.sources.tables import IMAGE_FIELDS
-from tests.support.builders import image_row, picture, tiny_backbone
+from tests.support.brute_force import Tables
+from tests.support.builders import image_row, picture, tiny_backbone, write_tables
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.onnx_files import write_onnx
 
 OUTPUTS = ("feature_map", "embedding", "probabilities")
 OTHER_SPEC = InputSpec(8, 12, "rgb", means=(120, 110, 100), scales=(0.5, 1.0, 2.0))
@@ -87,3 +90,22 @@ def test_a_model_too_large_to_broadcast_is_refused(spark, tmp_path, monkeypatch)
         read_backbone(f"{tmp_path}/layers.parquet")
     with pytest.raises(ValueError, match="every task must hold it"):
         inference.embed(image(), tiny_backbone())
+
+
+def test_the_supplied_residual_network_is_run_on_every_valid_photo(spark, sample_tables, tmp_path):
+    (stored,) = Tables(sample_tables).rows("model_files")
+    rows = [(*image_row(f"a/{n}", picture(n, 224, 224)), None) for n in range(3)]
+    rows.append(("a/bad", -1, -1, -1, -1, b"", None))
+    folder = write_tables(tmp_path, {"photos": rows, "model_files": [(stored["file_name"], stored["content"])]})
+    batch = np.float32([picture(n, 224, 224) - np.array([103.939, 116.779, 123.68]) for n in range(3)])
+    outputs = onnxruntime.InferenceSession(stored["content"]).run(["embedding", "probabilities"], {"image": batch})
+    expected = [(f"a/{n}", "a", embedding, p.argmax(), p.max()) for n, (embedding, p) in enumerate(zip(*outputs))]
+
+    assert_same_rows(pretrained_network_features(spark, folder), expected, 1e-4)
+    (tmp_path / "own.onnx").write_bytes(stored["content"])
+    assert_same_rows(pretrained_network_features(spark, folder, f"{tmp_path}/own.onnx"), expected, 1e-4)
+
+
+def test_a_missing_model_file_is_an_error(spark, empty_tables):
+    with pytest.raises(FileNotFoundError, match="residual50.onnx"):
+        pretrained_network_features(spark, empty_tables)
