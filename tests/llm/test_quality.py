@@ -30,9 +30,11 @@ def test_logistic_regression_recovers_the_strengths_behind_preferences():
 
 
 def test_pairs_use_every_example_and_grow_only_in_proportion(spark):
-    pairs = preference_pairs(small_table(spark, EXAMPLES, "text string, label int"), pairings=3)
-    better, worse = zip(*rows_of(pairs))
-    assert (len(better), len(set(map(tuple, better)))) == (3 * 240, 240) and len(set(map(tuple, worse))) > 50
+    examples = small_table(spark, EXAMPLES, "text string, label int")
+    pairs = rows_of(preference_pairs(examples, pairings=3))
+    used = {(tuple(values), label) for pair in pairs for values, label in zip(pair, (1, 0))}
+    assert used == {(tuple(values), label) for values, label in rows_of(examples.select(features("text"), "label"))}
+    assert len(pairs) == 3 * 240
 
 
 def test_graded_preferences_are_learned_without_any_label(spark):
