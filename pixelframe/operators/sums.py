@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelframe.batches import Batches, map_batches
-from pixelframe.runtime import materialize
+from pixelframe.runtime import with_task_count
 
 FAN_IN = 128
 TILE_BYTES = 1 << 20
@@ -74,8 +74,8 @@ def sum_by_key(
 ) -> PartialSums:
     """Add up, key by key, the arrays that ``terms`` derives from each task's batches.
 
-    Each split of ``df`` is a task, whose sums are kept in the shared folder, so a retry repeats one split's work. For
-    repeated passes over stored rows, ``n_tasks`` merges splits and skips that step; see ``runtime.tasks_for``.
+    Each split of ``df`` is a task, so a retry repeats one split's work. For passes over stored rows, ``n_tasks`` merges
+    a few splits into each; see ``runtime.tasks_for``.
     """
     buffer_bytes = BUFFER_BYTES
 
@@ -98,8 +98,7 @@ def sum_by_key(
     schema = f"source int, key {key_type}, total binary"
     if n_tasks:
         return PartialSums(map_batches(df.coalesce(n_tasks), add_terms, schema), n_tasks, dtype)
-    rows = materialize(map_batches(df, add_terms, schema))
-    return PartialSums(rows, rows.rdd.getNumPartitions(), dtype)
+    return PartialSums(*with_task_count(map_batches(df, add_terms, schema)), dtype)
 
 
 def sum_over_tasks(

@@ -146,6 +146,12 @@ def tasks_for(materialized: DataFrame, min_rows: int = 1024) -> int:
     return max(min(n_partitions, worthwhile), math.ceil(n_partitions / SPLITS_PER_TASK), 1)
 
 
+def with_task_count(df: DataFrame) -> tuple[DataFrame, int]:
+    """``df`` with its plan fixed, and its number of tasks. That runs any shuffles before it, which are then reused."""
+    spark, rows = df.sparkSession, df._jdf.rdd()
+    return DataFrame(spark._jsparkSession.createDataFrame(rows, df._jdf.schema()), spark), rows.getNumPartitions()
+
+
 def spread(scan: DataFrame, *keys: Column | str) -> DataFrame:
     """Give every core a share of a small scan before costly per-row work.
 
