@@ -29,7 +29,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_example
     """
     usable = labels.where(F.col("doc_id").isNotNull() & F.col(column).isin(0, 1))
     agreed = usable.groupBy("doc_id").agg(F.avg(column).alias("label")).where(F.col("label").isin(0, 1))
-    chosen = agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    # Thinning first keeps the tasks from each sending a whole sample to the one that makes the final cut.
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(usable.count() + 1))
+    chosen = agreed.where(draw < max_examples).orderBy(draw, "doc_id").limit(max_examples)
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     examples = examples.groupBy("doc_id", "label").agg(F.min(readable("text")).alias("text"))
     families = examples.withColumn("family", map_texts(_least_shingle, "long", "text")).groupBy("family", "label")
