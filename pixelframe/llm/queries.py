@@ -96,6 +96,28 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_OVERLAP_SQL = r"""
+WITH texts AS (
+    SELECT row_number() OVER () AS row_no, doc_id, NULL AS item_id, text FROM documents
+    UNION ALL SELECT NULL, NULL, item_id::VARCHAR, text FROM benchmark),
+split AS MATERIALIZED (
+    SELECT row_no, doc_id, item_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words FROM texts),
+widths AS (SELECT DISTINCT least(len(words), 10) AS width FROM split WHERE row_no IS NULL AND len(words) > 0),
+windows AS (
+    SELECT row_no, item_id, width, unnest(list_transform(range(1, len(words) - width + 2),
+        lambda n: {start: n, phrase: array_to_string(words[n : n + width - 1], ' ')}), recursive := true)
+    FROM split, widths WHERE row_no IS NOT NULL OR width = least(len(words), 10)),
+hits AS (
+    SELECT own.row_no, item.item_id, unnest(range(own.start, own.start + own.width)) AS place
+    FROM windows own JOIN windows item USING (phrase) WHERE own.row_no IS NOT NULL AND item.row_no IS NULL)
+SELECT doc_id, len(words) AS n_words, count(DISTINCT place) AS n_hit, count(DISTINCT hits.item_id) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT hits.item_id, ',' ORDER BY hits.item_id), '')) AS items_sha256,
+       count(place) > 0 AS contaminated
+FROM split LEFT JOIN hits USING (row_no) WHERE row_no IS NOT NULL GROUP BY row_no, doc_id, n_words"""
+
+
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document without the paragraphs and passages that repeat earlier ones, and what was cut."""
     cleaned = remove_repeats(documents(spark, sf_dir).select("doc_id", "text"))

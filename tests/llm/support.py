@@ -20,7 +20,7 @@ SCHEMAS = {
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = ["row", "digest", "key", "item", "size", "first", "score", "label", "matches", "_block", "a.b c"]
 
-ODD_TEXTS = [None, "", " \n\t", "?!", "x", "İstanbul ǅ ß   😀 \x00 中文", "a" * 3000, "ab " * 700_000]
+ODD_TEXTS = [None, "", " \n\t", "?!", "x", "İstanbul ǅ ß \u00a0 😀 \x00 中文", "a" * 3000, "ab " * 700_000]
 
 
 def words(seed, count, syllables=("ka", "lo", "mi", "ne", "pu", "ra", "si", "to", "vu", "ze")):

@@ -21,7 +21,7 @@ from tests.support.compare import plan_of, rows_of
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-tricky_texts = st.lists(st.text("''  stmdrevlS1½.!\n\t \x1ćé😀", max_size=25), min_size=1, max_size=5)
+tricky_texts = st.lists(st.text("''  stmdrevlS1½.!\n\t\u00a0\x1c\u0301é😀", max_size=25), min_size=1, max_size=5)
 
 
 @pytest.fixture(scope="module")

@@ -52,7 +52,8 @@ def test_odd_rows_each_get_a_language_or_und(spark, tmp_path):
     odd = [(*row, lang) for row, lang in zip(support.odd_rows(), ["aa", None] * 7)]
     found = rows_of(queries.document_languages(spark, support.write_folder(tmp_path, documents=DOCS + odd)))
     assert len(found) == len(DOCS + odd) and all(0 <= score <= 1 for *_, score in found)
-    assert {(row[0], row[3]) for row in found if row[2] not in SYLLABLES} == {(n, 0) for n in (*range(1000, 1004), None)}
+    undetermined = {(doc_id, lang, score) for doc_id, _, lang, score in found if lang not in SYLLABLES}
+    assert undetermined == {(doc_id, "und", 0) for doc_id in (*range(1000, 1004), None)}
 
 
 def test_texts_that_fit_no_profile_are_rejected(spark):

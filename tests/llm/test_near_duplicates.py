@@ -92,7 +92,8 @@ def test_odd_rows_get_the_same_classes_when_tasks_are_retried(spark):
         if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() == 0:
             raise RuntimeError("lost")
 
-    docs = support.with_clashing_columns(corpus(spark, support.odd_rows()).mapInArrow(fail_first_attempt, support.CORPUS))
+    flaky = corpus(spark, support.odd_rows()).mapInArrow(fail_first_attempt, support.CORPUS)
+    docs = support.with_clashing_columns(flaky)
     alone = [(doc_id, doc_id, 1, False) for doc_id in [*range(1002, 1008), 2000, None]]
     empty = [(1000, 1000, 3, False), (1001, 1000, 3, True), (None, 1000, 3, True)]
     repeated = [(2000, 2000, 3, False), (2000, 2000, 3, True), (None, 2000, 3, True)]

@@ -12,13 +12,15 @@ CARD, ITEM = "4111111111111111", prose("item", 12)
 
 
 def test_each_stage_takes_effect_and_clean_documents_survive(spark, tmp_path):
-    kept = [(1, prose(1, 200)), (2, prose(2, 40)), (None, prose(3, 40)), (4, f"{prose(4, 40)} {CARD}"), (5, "mika " * 50_000)]
+    kept = [(1, prose(1, 200)), (2, prose(2, 40)), (None, prose(3, 40)), (4, f"{prose(4, 40)} {CARD}")]
+    kept.append((5, prose(5, 50_000)))
     foreign = [(10, None), (11, ""), (12, "12 34"), (13, "中文 文字")]
     copies = [kept[1], (20, prose(2, 40)), (21, edited(prose(1, 200), 50))]
     docs = [(*row, "aa", "web") for row in kept + copies] + foreign + [(30, f"{prose(30, 40)} {ITEM}", None)]
 
-    result = corpus_pipeline.run(spark, support.write_folder(tmp_path, documents=docs, benchmark=[(1, ITEM)]))
+    corpus_pipeline.main([support.write_folder(tmp_path, documents=docs, benchmark=[(1, ITEM)]), f"{tmp_path}/out"])
 
+    result = spark.read.parquet(f"{tmp_path}/out")
     own_columns = [*support.SCHEMAS["documents"], *support.CLASHING_NAMES]
     assert result.columns == [*own_columns, "token_ids", "n_tokens", "round_trips"]
     texts = dict(rows_of(result.select("doc_id", "text")))

@@ -32,7 +32,9 @@ def measure(text):
     return LEXICON.measure(*fold(pa.array([text])))
 
 
-@pytest.mark.parametrize("disguise", ["SLOB", "s1ob", "5l0b", "$lob!!", "ѕlοb", "ｓｌｏｂ", "slöb", "sl​ób", "slob$$$"])
+@pytest.mark.parametrize(
+    "disguise", ["SLOB", "s1ob", "5l0b", "$lob!!", "ѕlοb", "ｓｌｏｂ", "slöb", "sl\u200bo\u0301b", "slob$$$"]
+)
 def test_disguises_are_seen_through(disguise):
     assert measure(f"you, {disguise}.") == (2, 1, 0.5 / (2 + LENGTH_PADDING))
 
@@ -60,7 +62,7 @@ def test_matching_equals_trying_every_phrase_at_every_word(words):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text() | st.text("a1$ \n@​"), max_size=5))
+@given(st.lists(st.text() | st.text("a1$ \n@\u200b"), max_size=5))
 def test_a_text_folds_alike_wherever_it_stands_in_a_chunk(texts):
     assert fold(pa.array(texts, pa.string())) == [fold(pa.array([text]))[0] for text in texts]
 
