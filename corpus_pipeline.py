@@ -6,6 +6,9 @@ last return the columns that they were given, whatever these are, and all give n
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from pixelframe.llm.pseudonyms import pseudonymise
 from pixelframe.llm.queries import documents, multilingual_tokenizer, pseudonym_key, read
 from pixelframe.llm.tables import store
 from pixelframe.runtime import spread
+from pixelframe.session import start_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,3 +76,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="where to write the tokenised documents as a new Parquet table")
+    parser.add_argument("--master", help="Spark master URL, if spark-submit does not give one")
+    args = parser.parse_args(arguments)
+    run(start_session(args.master), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
