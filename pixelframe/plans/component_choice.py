@@ -29,10 +29,10 @@ def cross_validate(
 ) -> DataFrame:
     """``(fold, n_components, n_tested, accuracy, kept_share)`` for rows ``(origin, label, features)``.
 
-    Folds follow a hash of the origin, features are arrays or ML vectors, and rows without a label are ignored. The mean,
-    the label means and the axes with any variance come from outside a fold, which needs two vectors there. ``accuracy``
-    is the share of the fold whose nearest projected label mean is their own, the first label winning ties, and
-    ``kept_share`` the part of their squared distance from the mean that the projection keeps.
+    Folds follow a hash of the origin, features are arrays or ML vectors, and rows without a label are ignored. The
+    mean, the label means and the axes with any variance come from outside a fold, which needs two vectors there.
+    ``accuracy`` is the share of the fold whose nearest projected label mean is their own, the first label winning ties,
+    and ``kept_share`` the part of their squared distance from the mean that the projection keeps.
 
     The vectors are read twice, however many folds and counts there are, and never shuffled.
     """
@@ -63,7 +63,7 @@ def cross_validate(
 
 
 def best_count(scores: DataFrame) -> DataFrame:
-    """The row ``(n_components, mean_accuracy)`` with the best accuracy over the folds; the fewest components on ties."""
+    """The row ``(n_components, mean_accuracy)`` with the best accuracy over the folds; on ties, the fewest."""
     means = scores.groupBy("n_components").agg(F.round(F.avg("accuracy"), 12).alias("mean_accuracy"))
     return means.orderBy(F.desc("mean_accuracy"), "n_components").limit(1)
 

@@ -116,9 +116,10 @@ class ImageTree:
         parent = F.when(is_root, key).otherwise(paths.parent_folder(F.regexp_replace(key, r"/\z", "")))
         entries = self.manifest.where(~(is_root & F.col("is_folder"))).withColumn("folder", parent)
         is_whole = (~F.bool_or("is_folder") & (F.count("*") <= max_files)).alias("is_whole")
-        folders = entries.groupBy("folder").agg(F.count("*").alias("n"), is_whole, F.bool_or("is_selected").alias("used"))
+        is_used = F.bool_or("is_selected").alias("is_used")
+        folders = entries.groupBy("folder").agg(F.count("*").alias("n"), is_whole, is_used)
         named = entries.where("is_selected").join(folders.where("NOT is_whole"), "folder", "left_semi")
-        parts = folders.where("is_whole AND used").select("folder", "n").union(named.select(key, F.lit(1)))
+        parts = folders.where("is_whole AND is_used").select("folder", "n").union(named.select(key, F.lit(1)))
         parts = parts.repartitionByRange(max(math.ceil(self.n_files / max_files), 1), "folder")
         keys, total = [], 0
         for part, n_files in parts.sortWithinPartitions("folder").toLocalIterator():
@@ -148,7 +149,8 @@ class ImageTree:
         if on_invalid == "drop":
             files = files.where(is_decoded)
         elif on_invalid == "error":
-            files = files.where(F.assert_true(is_decoded, F.concat(F.lit("Cannot decode image file "), origin)).isNull())
+            complaint = F.concat(F.lit("Cannot decode image file "), origin)
+            files = files.where(F.assert_true(is_decoded, complaint).isNull())
         fields = (
             F.when(is_decoded, F.col("image")[name]).otherwise(F.lit(b"" if name == "data" else -1)).alias(name)
             for name in FIELDS
@@ -156,7 +158,9 @@ class ImageTree:
         return files.select(origin, *fields)
 
 
-def read_images(spark: SparkSession, roots: str | Sequence[str], *, on_invalid: str = "error", **selection) -> DataFrame:
+def read_images(
+    spark: SparkSession, roots: str | Sequence[str], *, on_invalid: str = "error", **selection: object
+) -> DataFrame:
     """Decode, in one scan, the files that :meth:`ImageTree.at` selects.
 
     An undecodable file fails the job with its name ('error'), gives no row ('drop'), or gives a row with -1 in the

@@ -32,7 +32,8 @@ def example(table, number, content, class_no, is_training):
 def answers(spark, query, folder, rows):
     table, answer, probability, _ = QUERIES[query]
     result = query(spark, builders.write_tables(folder, {table: rows}))
-    return rows_of(result.selectExpr(f"int(substring_index(string({result.columns[0]}), '/', -1))", answer, probability))
+    number = f"int(substring_index(string({result.columns[0]}), '/', -1))"
+    return rows_of(result.selectExpr(number, answer, probability))
 
 
 @pytest.mark.parametrize("query", QUERIES)
@@ -60,7 +61,7 @@ def test_predicting_without_anything_to_learn_from_is_refused(spark, tmp_path, q
 
 def test_the_settings_with_most_right_validation_predictions_win(spark, sample_tables):
     result = digits.digits_settings_search(spark, sample_tables).toPandas()
-    held_out = {row.digit_id for row in digits.validation_holdout(spark, sample_tables).where("is_validation").collect()}
+    held_out = {row[0] for row in rows_of(digits.validation_holdout(spark, sample_tables).where("is_validation"))}
     usable = rows_of(digits.labelled_digit_vectors(spark, sample_tables).drop("features"))
     pixels = {row["digit_id"]: str(row["pixels"]) for row in Tables(sample_tables).rows("digits")}
     candidates = {settings: rows.sort_values("digit_id") for settings, rows in result.groupby(["epochs", "batch_size"])}

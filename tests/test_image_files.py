@@ -10,9 +10,12 @@ from pixelframe.operators import pca
 from pixelframe.plans.audit import audit_store
 from pixelframe.plans.projection import project_tree, reduce_tree_maps
 from pixelframe.plans.tree_scan import ingest_tree, scan_tree
+from pixelframe.queries.sql_parts import DOWNLOAD_PLAN
+from pixelframe.queries.trees import store_scan_audit
 from pixelframe.sources.images import ImageTree, read_images
+from tests.support.brute_force import decode_png, grouped
 from tests.support.builders import image_row, picture, png, png_of_rows, read_files, tiny_backbone, write_files
-from tests.support.compare import plan_of, rows_of
+from tests.support.compare import assert_same_rows, plan_of, rows_of, run_sql
 
 
 def jpeg(spark, samples):
@@ -183,6 +186,19 @@ def test_every_file_is_decoded_or_reported_with_its_reason(spark, tmp_path):
     assert reasons == ["hidden", "cut", "unsupported", "unsupported", "empty", "not_an_image"]
 
 
+def test_the_audit_of_a_bucket_accounts_for_every_copied_object(spark, awkward_tables):
+    _, files = run_sql(f"SELECT object_key, content FROM ({DOWNLOAD_PLAN}) WHERE status = 'copied'", awkward_tables)
+    counts = []
+    for key, content in files:
+        is_hidden = any(part[0] in "_." for part in key.split("/"))
+        samples = decode_png(content) if content and not is_hidden else None
+        kind = [is_hidden, not content, samples is None, True].index(True)
+        n_pixels = 0 if samples is None else samples[:, :, 0].size
+        counts.append((key[: key.rfind("/") + 1], [1, len(content), *np.eye(4, dtype=int)[kind], n_pixels]))
+    expected = [(folder, *rows.sum(axis=0).astype(int)) for folder, rows in grouped(counts).items()]
+    assert_same_rows(store_scan_audit(spark, awkward_tables), expected)
+
+
 def test_a_stopped_ingest_shows_no_table_and_resumes_after_its_finished_slices(spark, tmp_path, monkeypatch):
     keys = [f"{folder}/{n}.png" for folder in "abc" for n in range(4)]
     root, table = write_files(tmp_path / "tree", dict.fromkeys(keys, png(picture(1)))), tmp_path / "table"
