@@ -24,6 +24,7 @@ from pixelframe.llm.texts import map_texts
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 
 _FEISTEL_STEPS = 10
+_PERMUTED = re.compile("[A-Za-z0-9]")
 _MONTHS = "January February March April May June July August September October November December".split()
 # The values of an IPv4 octet of one, two and three digits, and the valid parts of a social security number.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
@@ -41,7 +42,7 @@ _DATE_LAYOUTS = {
 
 # What each kind of value looks like before validation. Where several start at one place, the first valid one counts.
 _SHAPES = {
-    "email": r"[A-Za-z0-9][\w.%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
+    "email": r"[A-Za-zÀ-ž0-9][\wÀ-ž.%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
     "iban": r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)",
     "phone": r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
     r"|\+[1-9]\d{0,2}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){6,12}(?![./-]\d)",
@@ -103,10 +104,10 @@ class Permutation:
         return result[::-1]
 
     def characters(self, value: str, tweak: str) -> str:
-        """Turn digits into digits and ASCII letters into letters. Case and punctuation stay, and do not matter."""
-        old = [character.lower() for character in value if character.isalnum()]
+        """Turn digits into digits and ASCII letters into letters. Case and all else stay, and do not matter."""
+        old = [character.lower() for character in _PERMUTED.findall(value)]
         new = iter(self.parts(old, [digits if character in digits else ascii_lowercase for character in old], tweak))
-        return "".join(c if not c.isalnum() else next(new).upper() if c.isupper() else next(new) for c in value)
+        return _PERMUTED.sub(lambda match: next(new).upper() if match[0].isupper() else next(new), value)
 
 
 def pseudonymise(text: Column | str, key: bytes | str) -> Column:

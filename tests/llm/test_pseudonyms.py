@@ -27,6 +27,7 @@ VALUES = [
     ("phone", "202-555-0143"),
     ("phone", "+44 20 7946 0958"),
     ("email", "Jo.Doe_7@mail2.example.com"),
+    ("email", "renée@example.org"),
     ("date", "2024-02-29"),
     ("date", "29.02.2024"),
 ]
