@@ -1,5 +1,6 @@
 """The border between Spark and NumPy: Arrow UDFs with bounded batches, and copy-free views of their columns."""
 
+import time
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -19,6 +20,7 @@ ColumnFunction = Callable[[Column | str], Column]
 
 REQUESTS_PER_TASK = 8
 
+_QUICK_CALL_SECONDS, _PATIENCE_SECONDS = 0.001, 0.1
 _RECORD_BATCH_BYTES = 1 << 20
 
 
@@ -85,7 +87,18 @@ def map_records(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tu
 
 
 def overlapped(function: Callable, items: Iterable, n_threads: int = REQUESTS_PER_TASK) -> Iterator:
-    """``map`` for calls that wait on a store. Results keep their order, and few items are taken ahead of them."""
+    """``map`` for calls that wait on a store. Results keep their order, and few items are taken ahead of them.
+
+    Threads start once the calls prove slow. On a local disk, handing the interpreter around costs more than the calls.
+    """
+    items, patience = iter(items), _PATIENCE_SECONDS
+    for item in items:
+        started = time.perf_counter()
+        result = function(item)
+        patience = min(patience + _QUICK_CALL_SECONDS - (time.perf_counter() - started), _PATIENCE_SECONDS)
+        yield result
+        if patience < 0:
+            break
     with ThreadPoolExecutor(n_threads) as pool:
         running = deque()
         for item in items:

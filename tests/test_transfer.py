@@ -2,6 +2,7 @@
 
 import pickle
 import threading
+import time
 import uuid
 
 import pytest
@@ -135,14 +136,17 @@ def test_a_resumed_download_keeps_no_content_among_its_verdicts(spark, tmp_path,
     assert kept_types and "binary" not in dict(kept_types).values()
 
 
-def test_requests_overlap_in_order_and_few_are_taken_ahead():
+def test_slow_requests_overlap_in_order_and_few_are_taken_ahead():
     together, taken = threading.Barrier(4, timeout=30), []
 
     def request(number):
-        together.wait()
+        if number == 0:
+            time.sleep(0.2)
+        else:
+            together.wait()
         return number
 
-    for number, result in enumerate(overlapped(request, (taken.append(n) or n for n in range(40)), n_threads=4)):
+    for number, result in enumerate(overlapped(request, (taken.append(n) or n for n in range(41)), n_threads=4)):
         assert result == number and len(taken) <= number + 8
 
 
