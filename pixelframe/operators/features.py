@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pixelframe.functions.vectors import EMBEDDING_SIZE, is_sound
 from pixelframe.operators.joins import once_per_key
 from pixelframe.operators.labels import with_label
+from pixelframe.runtime import is_small_scan, spread
 
 STATES = ("orphan", "missing", "broken", "stale", "current")
 
@@ -23,8 +24,13 @@ def as_array(df: DataFrame, vectors: Column | str) -> Column:
 
 
 def sound_features(stored: DataFrame, size: int = EMBEDDING_SIZE) -> DataFrame:
-    """``(origin, features, label)`` once for each origin whose vector is complete and finite."""
+    """``(origin, features, label)`` once for each origin whose vector is complete and finite.
+
+    Only the vectors of repeated origins are shuffled, unless the scan is so small that it is spread over the cores.
+    """
     sound = stored.where(is_sound("features", size)).select("origin", "features")
+    if is_small_scan(stored):
+        return with_label(spread(sound, "origin").dropDuplicates(["origin"]))
     return with_label(once_per_key(sound, "origin", among=stored))
 
 

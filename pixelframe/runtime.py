@@ -152,13 +152,14 @@ def with_task_count(df: DataFrame) -> tuple[DataFrame, int]:
     return DataFrame(spark._jsparkSession.createDataFrame(rows, df._jdf.schema()), spark), rows.getNumPartitions()
 
 
-def spread(scan: DataFrame, *keys: Column | str) -> DataFrame:
-    """Give every core a share of a small scan before costly per-row work.
+def is_small_scan(scan: DataFrame) -> bool:
+    """Whether a scan has no more splits than there are cores. All its rows may then lie in a single row group."""
+    return scan.rdd.getNumPartitions() <= cores(scan.sparkSession)
 
-    A scan with more splits than cores is not shuffled. One with fewer may have all its rows in a single row group.
-    """
-    n_cores = cores(scan.sparkSession)
-    return scan if scan.rdd.getNumPartitions() > n_cores else scan.repartition(n_cores, *keys)
+
+def spread(scan: DataFrame, *keys: Column | str) -> DataFrame:
+    """Give every core a share of a small scan before costly per-row work. A larger scan is not shuffled."""
+    return scan.repartition(cores(scan.sparkSession), *keys) if is_small_scan(scan) else scan
 
 
 def full_parallelism(spark: SparkSession) -> AbstractContextManager[None]:
