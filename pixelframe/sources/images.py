@@ -24,19 +24,14 @@ from pixelframe.runtime import broadcast_if_small, cores, default_settings, mate
 from pixelframe.sources.flaws import CUT, UNSUPPORTED, find_flaw
 from pixelframe.sources.folders import Folder
 from pixelframe.sources.listing import list_keys
-from pixelframe.sources.tables import file_stream_options, literal_reader
+from pixelframe.sources.tables import PLAIN_FILE_OPTIONS, file_stream_options, literal_reader
 
 ON_INVALID = ("error", "drop", "keep")
 HIDDEN, EMPTY = "hidden", "empty"
 
 Work = Callable[[DataFrame], DataFrame]
 
-# Hadoop's default for mounted disks looks for a checksum file beside each file, and fails on names with a colon.
-_READ_OPTIONS = {
-    "recursiveFileLookup": "true",
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+_READ_OPTIONS = {"recursiveFileLookup": "true", **PLAIN_FILE_OPTIONS}
 
 # For the jobs that run a scan themselves.
 DECODING_SETTINGS = {

@@ -9,6 +9,9 @@ IMAGE_FIELDS = "origin string, height int, width int, nchannels int, mode int, d
 # Parquet's writer buffers a hundred rows before it first looks at their size, which is too late for large images.
 IMAGE_WRITE_OPTIONS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "16"}
 
+# Hadoop's default for mounted disks keeps a checksum file beside each file, and fails on names with a colon.
+PLAIN_FILE_OPTIONS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 SCHEMAS = {
     "photos": f"{IMAGE_FIELDS}, modified_at timestamp_ntz",
     "photo_arrivals": (
