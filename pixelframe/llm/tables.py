@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from pixelframe.operators.joins import FILTER_BITS, candidates
 from pixelframe.runtime import default_settings, scratch_folder
-from pixelframe.sources.tables import literal_reader
+from pixelframe.sources.tables import PLAIN_FILE_OPTIONS, literal_reader
 
 _BITS_PER_KEY = 32
 
@@ -25,7 +25,7 @@ def store(df: DataFrame, purpose: str) -> DataFrame:
     spark = df.sparkSession
     folder = scratch_folder(spark, purpose)
     with default_settings(spark, _WRITE_SETTINGS):
-        df.write.parquet(folder)
+        df.write.options(**PLAIN_FILE_OPTIONS).parquet(folder)
     return literal_reader(spark).schema(df.schema).parquet(folder)
 
 
