@@ -151,6 +151,16 @@ class Tokenizer:
 
         return map_texts(encode_with_offsets, "struct<ids array<int>, offsets array<int>>", text)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``ids`` and their ``decoded`` bytes, from one Python worker instead of two."""
+        vocabulary = self._vocabulary
+
+        def round_trip(texts: pa.Array) -> pa.Array:
+            ids = vocabulary.value.encode(texts)
+            return ragged.to_structs(ids=ids, decoded=vocabulary.value.decode(ids))
+
+        return map_texts(round_trip, "struct<ids array<int>, decoded binary>", text)
+
     def decode(self, ids: Column | str) -> Column:
         """The bytes that an array of ids spells. A null array spells none, and a null or unknown id spells U+FFFD."""
         vocabulary = self._vocabulary

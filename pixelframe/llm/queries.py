@@ -127,13 +127,12 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the bytes that these decode to."""
-    tokenizer = multilingual_tokenizer()
-    encoded = documents(spark, sf_dir).select("doc_id", tokenizer.encode("text").alias("ids"))
+    encoded = documents(spark, sf_dir).select("doc_id", multilingual_tokenizer().round_trip("text").alias("tokens"))
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -87,6 +87,7 @@ def test_offsets_and_the_decoding_of_odd_ids(spark, oracle):
 
 def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
     tokenizer = queries.multilingual_tokenizer()
+    # The corrupted text is made up for the test.
     broken = spark.sql("SELECT cast(x'61ff62' AS string) AS text")
     assert rows_of(broken.select(tokenizer.decode(tokenizer.encode("text")))) == [("a�b".encode(),)]
 
@@ -99,5 +100,5 @@ def test_the_query_matches_tiktoken_and_encodes_each_text_once(spark, oracle, tm
         expected.append((doc_id, len(ids), *digests))
     result = queries.token_round_trip(spark, support.write_folder(tmp_path, documents=support.odd_rows()))
     assert result.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
-    assert plan_of(result).count("encode(") == 1
+    assert plan_of(result).count("round_trip(") == plan_of(result).count("EvalPython") == 1
     assert Counter(rows_of(result)) == Counter(expected)
