@@ -55,10 +55,9 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row stays. Null and empty texts have no tokens.
     """
-    tokenizer = multilingual_tokenizer()
-    encoded = spread(docs).withColumn("token_ids", tokenizer.encode("text"))
-    round_trips = tokenizer.decode("token_ids") == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trips": round_trips})
+    tokens = multilingual_tokenizer().round_trip("text")
+    ids, round_trips = tokens["ids"], tokens["decoded"] == F.coalesce("text", F.lit("")).cast("binary")
+    return spread(docs).withColumns({"token_ids": ids, "n_tokens": F.size(ids), "round_trips": round_trips})
 
 
 STAGES = [
