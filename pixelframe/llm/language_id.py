@@ -11,9 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pixelframe.batches import Batches, map_batches
 from pixelframe.llm import ragged
-from pixelframe.llm.texts import VALUE_BITS, character_table, chunks, code_points, map_texts, readable
+from pixelframe.llm.texts import VALUE_BITS, character_table, code_points, flat_map_chunks, map_texts, readable
 from pixelframe.runtime import broadcast_model
 
 UNDETERMINED = "und"
@@ -82,14 +81,13 @@ def fit_profiles(docs: DataFrame, size: int = LANGUAGE_GRAMS) -> LanguageProfile
     dominant language weighs on no reducer.
     """
 
-    def count_grams(batches: Batches) -> Batches:
-        for chunk in chunks(batches):
-            languages = chunk["lang"].dictionary_encode()
-            owners, grams, counts = _gram_counts(chunk["text"], languages.indices.to_numpy())
-            yield pa.record_batch({"lang": languages.dictionary.take(owners), "gram": grams, "count": counts})
+    def count_grams(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        languages = chunk["lang"].dictionary_encode()
+        owners, grams, counts = _gram_counts(chunk["text"], languages.indices.to_numpy())
+        return pa.record_batch({"lang": languages.dictionary.take(owners), "gram": grams, "count": counts})
 
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", readable("text").alias("text"))
-    counts = map_batches(labelled, count_grams, "lang string, gram long, count long")
+    counts = flat_map_chunks(labelled, count_grams, "lang string, gram long, count long")
     counts = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "gram"))
     ranked = counts.withColumn("place", place).where(F.col("place") <= size)

@@ -7,7 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelframe.batches import Batches
@@ -24,6 +24,7 @@ NON_SPACE = np.array([not bytes([byte]).isspace() for byte in range(256)])
 ALPHANUMERIC = np.array([byte > 127 or bytes([byte]).isalnum() for byte in range(256)])
 
 _N_CODE_POINTS = 0x110000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def readable(text: Column | str) -> Column:
@@ -50,7 +51,7 @@ def chunks(batches: Batches) -> Batches:
 
 def map_chunks(compute: Callable[..., pa.Array], result_type: str, *columns: Column) -> Column:
     """A column that ``compute`` derives from ``columns``, given as Arrow arrays, one chunk at a time."""
-    ship_package(SparkSession.active())
+    _prepare(SparkSession.active())
 
     def apply(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (compute(*chunk.columns) for chunk in chunks(map(pa.RecordBatch.from_struct_array, rows)))
@@ -64,6 +65,21 @@ def map_texts(compute: Callable[..., pa.Array], result_type: str, *texts: Column
     return map_chunks(compute, result_type, *map(readable, texts))
 
 
+def flat_map_chunks(df: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+    """All rows that ``compute`` derives from the chunks of ``df``."""
+    _prepare(df.sparkSession)
+    return df.mapInArrow(lambda batches: map(compute, chunks(batches)), schema)
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Ship the code and, unless the session's owner has chosen a size, keep Arrow batches small.
+
+    By default a batch has 64 MB, and both the JVM and each Python worker go on holding room for several, off the heap.
+    """
+    ship_package(spark)
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, None) or 4 * CHUNK_BYTES)
+
+
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The characters of all texts as numbers, and each text's offsets among them."""
     data, _ = ragged.from_binary(texts)
