@@ -9,12 +9,15 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 
 from pixelframe.llm import ragged
 
+# So many tokens' scores fit in the processor's cache.
+_SCORED_AT_ONCE = 2048
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -47,8 +50,7 @@ class LogBilinear:
         self.groups = np.append(class_starts, [self.n_tokens, len(counts)])
         shares = counts / ragged.sums(counts, self.groups)[ragged.owners_of(self.groups)]
         self.log_noise = np.log(shares).astype(np.float32)
-        self.noise_steps = np.cumsum(shares)
-        self.noise_steps[self.groups[1:] - 1] = np.arange(1, len(self.groups))
+        self.chances, self.aliases = _alias_tables(shares, self.groups)
 
         width = settings.dimensions
         self.shapes = [(width, self.n_tokens), (width, width * settings.context), (width + 1, len(counts))]
@@ -60,28 +62,34 @@ class LogBilinear:
 
     def unpack(self, flat: np.ndarray) -> list[np.ndarray]:
         """Views of the input vectors, the context matrices side by side, and the output vectors above their biases."""
-        parts = np.split(flat, np.cumsum([math.prod(shape) for shape in self.shapes])[:-1])
-        return [part.reshape(shape) for part, shape in zip(parts, self.shapes)]
+        bounds = pairwise(accumulate(map(math.prod, self.shapes), initial=0))
+        return [flat[start:end].reshape(shape) for (start, end), shape in zip(bounds, self.shapes)]
 
     def log_probabilities(self, contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """The natural logarithm of each token's probability after its context, which is a column of ``contexts``."""
-        order = np.argsort(tokens)
-        tokens = tokens[order]
-        classes = tokens // self.class_size
-        _, predicted = self._predict(self.weights, contexts[:, order])
-        result = np.empty(len(tokens))
-        cuts = np.union1d(ragged.runs(classes), np.arange(0, len(tokens), self.settings.batch_size))
-        for start, end in pairwise(cuts):
-            batch = predicted[:, start:end]
-            of_class = self._normalised(self.n_classes, batch, self.n_tokens + classes[start:end])
-            result[order[start:end]] = of_class + self._normalised(classes[start], batch, tokens[start:end])
+        grams = np.vstack([tokens, contexts]).astype(np.min_scalar_type(self.n_tokens))
+        order = np.lexsort(grams[::-1])
+        repeats = ragged.runs(*grams.take(order, axis=1))
+        grams = grams.take(order[repeats[:-1]], axis=1).astype(np.int64)
+        tokens, classes, scores = grams[0], grams[0] // self.class_size, np.empty(grams.shape[1])
+        outputs = self.unpack(self.weights)[2].T.copy()
+        outputs[:, -1] += self.log_noise
+        for start, end in pairwise(np.union1d(ragged.runs(classes), np.arange(0, len(tokens), _SCORED_AT_ONCE))):
+            _, predicted = self._predict(self.weights, grams[1:, start:end])
+            of_class = self._normalised(outputs, self.n_classes, predicted, self.n_tokens + classes[start:end])
+            scores[start:end] = of_class + self._normalised(outputs, classes[start], predicted, tokens[start:end])
+        result = np.empty(len(order))
+        result[order] = np.repeat(scores, np.diff(repeats))
         return result
 
     def contrast(self, tokens: np.ndarray, random: np.random.Generator) -> np.ndarray:
         """Outputs to tell apart, in a column per token: the token, its class, and then noise for both."""
         classes = tokens // self.class_size
         groups = np.repeat([classes, np.full(len(tokens), self.n_classes)], self.settings.n_noise, axis=0)
-        noise = np.searchsorted(self.noise_steps, groups + (1 - random.random(groups.shape, np.float32)))
+        draws = random.random(groups.shape) * np.diff(self.groups).take(groups)
+        places = draws.astype(np.int64)
+        slots = self.groups.take(groups) + places
+        noise = slots + (draws - places >= self.chances.take(slots)) * self.aliases.take(slots)
         return np.vstack([tokens, self.n_tokens + classes, noise])
 
     def gradient(self, weights: np.ndarray, contexts: np.ndarray, contrast: np.ndarray) -> np.ndarray:
@@ -93,14 +101,15 @@ class LogBilinear:
         errors = -0.5 - 0.5 * np.tanh(log_odds / 2)
         errors[:2] += 1
 
-        gradient = np.zeros_like(weights)
+        gradient = np.empty_like(weights)
         to_inputs, to_mixing, to_outputs = self.unpack(gradient)
+        # np.add.at would do, but it is many times slower on arrays that derive from unpickled ones.
         for row, values in zip(to_outputs, predicted):
-            np.add.at(row, contrast.ravel(), (errors * values).ravel())
+            row[:] = np.bincount(contrast.ravel(), (errors * values).ravel(), len(row))
         to_predicted = np.einsum("dkb,kb->db", vectors[:-1], errors)
         to_mixing[:] = to_predicted @ seen.T
         for row, values in zip(to_inputs, (mixing.T @ to_predicted).reshape(len(to_inputs), -1)):
-            np.add.at(row, contexts.ravel(), values)
+            row[:] = np.bincount(contexts.ravel(), values, len(row))
         return gradient
 
     def _predict(self, weights: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,11 +120,24 @@ class LogBilinear:
         np.matmul(mixing, seen, out=predicted[:-1])
         return seen, predicted
 
-    def _normalised(self, group: int, predicted: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    def _normalised(self, outputs: np.ndarray, group: int, predicted: np.ndarray, chosen: np.ndarray) -> np.ndarray:
         start, end = self.groups[group : group + 2]
-        outputs = self.unpack(self.weights)[2][:, start:end].T.copy()
-        outputs[:, -1] += self.log_noise[start:end]
-        scores = outputs @ predicted
+        scores = outputs[start:end] @ predicted
         scores -= scores.max(axis=0)
         own = scores[chosen - start, np.arange(len(chosen))]
         return own - np.log(np.exp(scores, out=scores).sum(axis=0))
+
+
+def _alias_tables(shares: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Walker's tables for constant-time draws: a slot's chance of standing for itself, and how far its alias is."""
+    chances, aliases = shares * np.repeat(np.diff(groups), np.diff(groups)), np.zeros(len(shares), np.int64)
+    for start, end in pairwise(groups):
+        light = [slot for slot in range(start, end) if chances[slot] < 1]
+        heavy = [slot for slot in range(start, end) if chances[slot] >= 1]
+        while light and heavy:
+            slot = light.pop()
+            aliases[slot] = heavy[-1] - slot
+            chances[heavy[-1]] -= 1 - chances[slot]
+            if chances[heavy[-1]] < 1:
+                light.append(heavy.pop())
+    return chances, aliases

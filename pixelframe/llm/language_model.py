@@ -9,19 +9,22 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from itertools import repeat
+from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelframe.batches import Batches, map_batches
+from pixelframe.batches import Batches
 from pixelframe.llm import ragged
 from pixelframe.llm.bilinear import LogBilinear, Settings
+from pixelframe.llm.shingles import string_hashes
 from pixelframe.llm.tables import store
-from pixelframe.llm.texts import NON_SPACE, Words, chunks, map_texts, readable
+from pixelframe.llm.texts import NON_SPACE, Words, chunks, flat_map_chunks, map_texts, readable
 from pixelframe.operators.sums import sum_over_tasks
 from pixelframe.runtime import broadcast_for_pass, broadcast_model
 
@@ -36,17 +39,22 @@ _PARTIAL_SCORES = "struct<n_tokens long, n_known long, log_counts double, score
 
 @dataclass(frozen=True)
 class HeldWords:
-    """The most frequent words, numbered from 2 by falling count, and the counts by number."""
+    """The spellings and counts of the end, the stand-in and then the most frequent words, by falling count."""
 
-    numbers: dict[bytes, int]
+    spellings: pa.BinaryArray
     counts: np.ndarray
 
+    @cached_property
+    def _by_hash(self) -> tuple[pd.Index, np.ndarray]:
+        hashes, numbers = np.unique(string_hashes(self.spellings), return_index=True)
+        return pd.Index(hashes), np.append(numbers, _RARE)
+
     def tokens(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of a chunk's words and ends, and each text's offsets among them."""
-        encoded = words.strings.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        numbers = np.fromiter(map(self.numbers.get, distinct, repeat(_RARE)), np.int64, len(distinct))
-        tokens = np.insert(numbers[encoded.indices.to_numpy()], words.offsets[1:], _END)
+        index, numbers = self._by_hash
+        found = numbers[index.get_indexer(string_hashes(words.strings))]
+        is_same = pc.equal(self.spellings.take(found), words.strings).to_numpy(zero_copy_only=False)
+        tokens = np.insert(np.where(is_same, found, _RARE), words.offsets[1:], _END)
         return tokens, words.offsets + np.arange(len(words.offsets))
 
 
@@ -110,7 +118,7 @@ def fit_language_model(docs: DataFrame, settings: Settings = Settings(), held_wo
     of tokens. The weights therefore depend a little on how the corpus is split; the counts do not.
     """
     texts = docs.select(readable("text").alias("text"))
-    counts = map_batches(texts, _count_tokens, "word binary, count long")
+    counts = flat_map_chunks(texts, _count_tokens, "word binary, count long")
     counts = store(counts.groupBy("word").agg(F.sum("count").alias("count")), "token-counts")
     n_tokens, n_distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     held = _most_frequent(counts, held_words)
@@ -120,10 +128,9 @@ def fit_language_model(docs: DataFrame, settings: Settings = Settings(), held_wo
     return LanguageModel(network, held, counts, n_tokens, n_distinct)
 
 
-def _count_tokens(batches: Batches) -> Batches:
-    for chunk in chunks(batches):
-        yield pa.record_batch(Words.of(chunk["text"], NON_SPACE).strings.value_counts().flatten(), ["word", "count"])
-        yield pa.record_batch({"word": [_END_SPELLING], "count": [len(chunk)]})
+def _count_tokens(chunk: pa.RecordBatch) -> pa.RecordBatch:
+    tokens = pa.concat_arrays([Words.of(chunk["text"], NON_SPACE).strings, pa.repeat(_END_SPELLING, len(chunk))])
+    return pa.record_batch(tokens.value_counts().flatten(), ["word", "count"])
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> HeldWords:
@@ -136,8 +143,8 @@ def _most_frequent(counts: DataFrame, limit: int) -> HeldWords:
     words = counts.where(is_short & (F.col("count") > int(too_low))).toArrow()
     words = words.sort_by([("count", "descending"), ("word", "ascending")])
     n_ends = counts.where(n_bytes == 0).agg(F.zeroifnull(F.sum("count"))).first()[0]
-    numbers = {word: number for number, word in enumerate(words["word"].to_pylist(), 2)}
-    return HeldWords(numbers, np.append([n_ends, 0], words["count"].to_numpy()))
+    spellings = pa.concat_arrays([pa.repeat(_END_SPELLING, 2), *words["word"].cast(pa.binary()).chunks])
+    return HeldWords(spellings, np.append([n_ends, 0], words["count"].to_numpy()))
 
 
 def _smoothed_counts(held: HeldWords, vocabulary_size: int, total: int) -> np.ndarray:

@@ -72,7 +72,7 @@ def test_an_untrained_model_is_the_unigram_model_wherever_the_counts_are_kept(sp
     model = fit_language_model(corpus(spark, training), Settings(vocabulary_size=8, epochs=0), held_words)
     expected = [(*row[:3], row[4], row[4]) for row in unigram_rows(docs, [text for _, text in training])]
     assert_same_rows(model.score(corpus(spark, docs)), expected, 1e-6)
-    assert len(model.held.numbers) <= held_words
+    assert len(model.held.spellings) <= held_words + 2
 
 
 def test_training_learns_word_order_from_the_context(spark):
