@@ -59,7 +59,7 @@ def text_classes(rows: DataFrame, buckets: Column, similarity: Similarity) -> Da
     """One row ``(digest, text_class, is_banded)`` per distinct ``text``, given the ``buckets`` of each row's text."""
     rows = rows.withColumn("digest", digest("text"))
     items = rows.select("digest", buckets.alias("buckets")).dropDuplicates(["digest"])
-    items = store(items.withColumn("item", F.monotonically_increasing_id()), "signatures")
+    items = store(items, "signatures", numbered="item")
     members = _collisions(items)
     texts = _texts_of(members, items, rows)
 

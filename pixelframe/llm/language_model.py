@@ -98,7 +98,7 @@ class LanguageModel:
             )
 
         rows = docs.select("doc_id", map_texts(score_held_words, _PARTIAL_SCORES, "text").alias("partial"))
-        rows = store(rows.select("doc_id", "partial.*", F.monotonically_increasing_id().alias("row")), "partial-scores")
+        rows = store(rows.select("doc_id", "partial.*"), "partial-scores", numbered="row")
         tail = rows.select("row", F.explode("tail").alias("word")).join(self.counts, "word").groupBy("row")
         tail = tail.agg(F.count("*").alias("tail_known"), F.sum(F.log10(F.col("count") + 1)).alias("tail_logs"))
         tail_logs = F.zeroifnull("tail_logs")

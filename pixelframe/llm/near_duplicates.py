@@ -82,7 +82,7 @@ def _classified(docs: DataFrame, similarity: Similarity, recall: float) -> DataF
 
     classes = text_classes(docs.select("text"), map_texts(band_documents, "array<long>", "text"), similarity)
     rows = docs.select("doc_id", digest("text").alias("digest")).join(classes.drop("is_banded"), "digest")
-    rows = store(rows.withColumn("row", F.monotonically_increasing_id()), "classified-rows")
+    rows = store(rows, "classified-rows", numbered="row")
     summary = [F.min(_precedence("digest", "row")).alias("first"), F.count("*").alias("size")]
     groups = store(rows.groupBy("text_class").agg(*summary).where("size > 1"), "duplicate-groups")
     return rows.join(groups, "text_class", "left")

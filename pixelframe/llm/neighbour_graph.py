@@ -84,8 +84,7 @@ def build_graph(vectors: DataFrame, degree: int = DEGREE, max_passes: int = MAX_
     space = VectorSpace.of(vectors)
     rows = store(space.pack(vectors), "packed-vectors")
     # The smallest id alone would not do as a name, since one id may come with several vectors.
-    nodes = rows.select("vector").distinct().sortWithinPartitions("vector")
-    nodes = store(nodes.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
+    nodes = store(rows.select("vector").distinct().sortWithinPartitions("vector"), "distinct-vectors", numbered="node")
     members = store(rows.join(nodes, "vector").select("node", "vec_id").distinct(), "node-members")
     n_nodes = nodes.count()
     gathered_bytes = n_nodes * 2 * degree * (space.dimensions * space.dtype.itemsize + 8 * degree)

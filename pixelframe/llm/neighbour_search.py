@@ -101,7 +101,6 @@ def _start(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
     entries = F.lit([entry.node for entry in entries]).cast("array<long>")
     targets = graph.space.pack(queries).distinct().join(graph.nodes.select("vector", "node"), "vector", "left")
     states = targets.select(
-        F.monotonically_increasing_id().alias("query"),
         F.col("vec_id").alias("query_id"),
         F.col("vector").alias("target"),
         F.lit(math.inf).alias("reach"),
@@ -109,7 +108,7 @@ def _start(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
         F.lit(b"").alias("seen"),
         F.array_union(entries, F.array_compact(F.array("node"))).alias("pending"),
     )
-    return store(states, "search-start")
+    return store(states, "search-start", numbered="query")
 
 
 def _hop(graph: NeighbourGraph, states: DataFrame, width: int) -> DataFrame:

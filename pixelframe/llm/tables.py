@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pixelframe.operators.joins import FILTER_BITS, candidates
-from pixelframe.runtime import default_settings, scratch_folder
+from pixelframe.runtime import cores, default_settings, scratch_folder, task_limit
 from pixelframe.sources.tables import PLAIN_FILE_OPTIONS, literal_reader
 
 _BITS_PER_KEY = 32
+_FILE_BYTES = 8 << 20
+_MERGING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
 
 _WRITE_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -16,19 +19,36 @@ _WRITE_SETTINGS = {
 }
 
 
-def store(df: DataFrame, purpose: str) -> DataFrame:
+def store(df: DataFrame, purpose: str, numbered: str | None = None) -> DataFrame:
     """Write ``df`` to the shared folder and read it back, so that no lost executor repeats the work.
 
     The shuffle files behind it are released at once. Joins between stored tables have a plain shuffle on both sides,
-    which is what Spark needs in order to split a hot key over many tasks.
+    which is what Spark needs in order to split a hot key over many tasks. ``numbered`` names a column to add, with a
+    unique number for each row.
     """
-    spark = df.sparkSession
+    spark, df = df.sparkSession, _compacted(df)
+    if numbered:
+        df = df.withColumn(numbered, F.monotonically_increasing_id())
     folder = scratch_folder(spark, purpose)
     with default_settings(spark, _WRITE_SETTINGS):
         df.write.options(**PLAIN_FILE_OPTIONS).parquet(folder)
     return literal_reader(spark).schema(df.schema).parquet(folder)
 
 
+def _compacted(df: DataFrame) -> DataFrame:
+    """Gather a small result in a few files, if the session would write a tiny one for each shuffle partition.
+
+    Unlike ``coalesce``, this leaves the work before it spread over all partitions.
+    """
+    spark = df.sparkSession
+    if all(spark.conf.get(setting).lower() == "true" for setting in _MERGING_SETTINGS):
+        return df
+    inputs = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    n_bytes = sum(int(str(inputs.apply(number).stats().sizeInBytes())) for number in range(inputs.size()))
+    n_files = max(cores(spark), n_bytes // _FILE_BYTES)
+    return df.repartition(n_files) if n_files < task_limit(spark) else df
+
+
 def split_by_keys(rows: DataFrame, stored: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Without a shuffle of ``rows``, part those whose key may be in ``stored`` from those whose key is not.
 
