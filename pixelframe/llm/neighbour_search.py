@@ -19,7 +19,8 @@ from pixelframe.llm.neighbour_graph import NeighbourGraph, VectorSpace
 from pixelframe.llm.tables import store
 from pixelframe.runtime import broadcast_model
 
-BEAM_WIDTH = 128
+# Wide enough for vectors without any cluster structure, since a search that falls short has to be done again.
+BEAM_WIDTH = 320
 MIN_RECALL = 0.93
 AUDITED_QUERIES = 200
 
