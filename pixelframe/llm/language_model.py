@@ -99,10 +99,10 @@ class LanguageModel:
 
         rows = docs.select("doc_id", map_texts(score_held_words, _PARTIAL_SCORES, "text").alias("partial"))
         rows = store(rows.select("doc_id", "partial.*"), "partial-scores", numbered="row")
-        tail = rows.select("row", F.explode("tail").alias("word")).join(self.counts, "word").groupBy("row")
-        tail = tail.agg(F.count("*").alias("tail_known"), F.sum(F.log10(F.col("count") + 1)).alias("tail_logs"))
+        tail = rows.select("row", F.explode("tail").alias("word")).join(self.counts.hint("merge"), "word")
+        totals = [F.count("*").alias("tail_known"), F.sum(F.log10(F.col("count") + 1)).alias("tail_logs")]
         tail_logs = F.zeroifnull("tail_logs")
-        return rows.join(tail, "row", "left").select(
+        return rows.join(tail.groupBy("row").agg(*totals), "row", "left").select(
             "doc_id",
             "n_tokens",
             (F.col("n_known") + F.zeroifnull("tail_known")).alias("n_known"),

@@ -13,7 +13,12 @@ _BITS_PER_KEY = 32
 _FILE_BYTES = 8 << 20
 _MERGING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
 
+# Spark's estimate of a join's side overlooks exploded arrays, so it has to measure all but the smallest.
+_ESTIMATED_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+_MEASURED_LIMIT = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+
 _WRITE_SETTINGS = {
+    _ESTIMATED_LIMIT: "256k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
@@ -30,7 +35,7 @@ def store(df: DataFrame, purpose: str, numbered: str | None = None) -> DataFrame
     if numbered:
         df = df.withColumn(numbered, F.monotonically_increasing_id())
     folder = scratch_folder(spark, purpose)
-    with default_settings(spark, _WRITE_SETTINGS):
+    with default_settings(spark, {**_WRITE_SETTINGS, _MEASURED_LIMIT: spark.conf.get(_ESTIMATED_LIMIT)}):
         df.write.options(**PLAIN_FILE_OPTIONS).parquet(folder)
     return literal_reader(spark).schema(df.schema).parquet(folder)
 
