@@ -85,7 +85,8 @@ class ImageTree:
         is_selected = ~F.col("is_folder") & paths.name_contains(key, name_contains or "")
         is_selected &= F.lit(True) if depth is None else level.isin(0, max_level)
         skipped = F.when(_is_hidden(key, keys), HIDDEN).when(F.zeroifnull("n_bytes") == 0, EMPTY)
-        entries = list_keys(spark, store, keys, max_level=max_level).repartition(task_limit(spark), key)
+        entries = list_keys(spark, store, keys, max_level=max_level)
+        entries = entries.repartition(max(cores(spark), entries.rdd.getNumPartitions()), key)
         entries = entries.select(key, "is_folder", "n_bytes", is_selected, skipped, key.rlike(_SHUNNED_NAME))
 
         seen, fingerprint = Observation(), F.bit_xor(F.when(F.col("is_selected"), F.xxhash64(key, "n_bytes")))
