@@ -3,11 +3,15 @@
 Paragraphs that collide in a band are verified by their exact Jaccard similarity, and each connected component keeps its
 earliest paragraph. A passage pasted into a longer paragraph, or spread over several short ones, resembles no paragraph
 as a whole. To catch it too, every stretch of ``min_words`` words gets a MinHash of a single value, over long shingles.
-Neighbouring stretches mostly share that value, so only about one shingle in nine is ever shuffled.
+Neighbouring stretches mostly share that value and travel as one run, so only about one row per nine words is shuffled.
+Colliding runs are verified by a hash of all their words. Only where these differ, at a passage's ends, are runs taken
+apart and their stretches compared one by one.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,6 +30,7 @@ JACCARD = Similarity(weighted=False)
 
 _LAST_ID = (1 << 63) - 1
 _SPANS = "array<struct<start long, end long>>"
+_EXCERPT_FIELDS = "wording long, span struct<start long, end long>"
 
 
 def signatures(shingles: Shingles, n_hashes: int) -> np.ndarray:
@@ -46,8 +51,8 @@ def remove_repeats(
     went. Earlier means a smaller id, with null last, and then an earlier line. Two things are removed:
 
     - A paragraph, which is a line, that has ``min_words`` words and is not the earliest in its class of near copies.
-    - A passage of ``min_words`` words that a document with an earlier id also holds, except for up to three tenths of
-      ``min_words`` words at its ends. A shorter one may go too, but never one below seven tenths of ``min_words``.
+    - A passage of at least ``min_words`` words that a document with an earlier id also holds, from its first word to
+      its last. Shorter repeats stay.
 
     Rows that agree in id and text are one document and get the same result. A text without repeats, null and empty
     ones included, is returned as it is. No rows give no rows.
@@ -98,44 +103,82 @@ def _repeated_paragraphs(places: DataFrame, min_words: int, similarity: Similari
 
 
 def _repeated_stretches(places: DataFrame, min_words: int) -> DataFrame:
-    """``(key, span)`` for each stretch whose least shingle is also that of a stretch in an earlier document."""
+    """Rows ``(key, span)`` that together cover just those stretches which an earlier document also holds."""
+
+    def list_runs(texts: pa.Array) -> pa.Array:
+        return _runs_of_stretches(texts, min_words)
+
+    def list_stretches(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return _stretches_within(texts, spans, min_words)
+
+    is_repeat, is_uniform = F.col("key.rank") != F.col("first"), F.min("wording") == F.max("wording")
+    runs = _listed(places, map_texts(list_runs, f"array<struct<shingle long, {_EXCERPT_FIELDS}>>", "text"), "runs")
+    runs = store(_shared(runs, "shingle", is_uniform.alias("is_uniform")).drop("shingle"), "colliding-runs")
+
+    varied = runs.where("NOT is_uniform").select("key", "wording", "span")
+    wordings = store(varied.groupBy("wording").agg(F.min("key.rank").alias("first")), "wordings")
+    varied = store(varied.join(wordings, "wording").drop("wording"), "varied-runs")
+    originals = store(varied.where(~is_repeat).groupBy("key").agg(F.collect_set("span").alias("spans")), "originals")
+
+    found = map_chunks(list_stretches, f"array<struct<{_EXCERPT_FIELDS}>>", readable("text"), F.col("spans"))
+    stretches = _shared(_listed(join_sparse(places, originals, "key"), found, "stretches"), "wording")
+    parts = (runs.where("is_uniform"), varied, stretches)
+    return reduce(DataFrame.union, (part.where(is_repeat).select("key", "span") for part in parts))
+
+
+def _listed(places: DataFrame, excerpts: Column, purpose: str) -> DataFrame:
+    """One row per excerpt, with its document's key. They are stored as lists, which hold the key only once."""
+    return store(places.select("key", excerpts.alias("excerpts")), purpose).select("key", F.inline("excerpts"))
 
-    def least_shingles(texts: pa.Array) -> pa.Array:
-        return _least_shingles(texts, min_words)
 
-    found = map_texts(least_shingles, "array<struct<shingle long, span struct<start long, end long>>>", "text")
-    shingles = store(places.select("key", found.alias("found")), "least-shingles").select("key", F.inline("found"))
-    holders = shingles.groupBy("shingle").agg(F.min("key.rank").alias("first"), F.max("key.rank").alias("last"))
-    shared = store(holders.where("first != last").drop("last"), "repeated-shingles")
-    return join_sparse(shingles, shared, "shingle").where("key.rank != first").select("key", "span")
+def _shared(excerpts: DataFrame, column: str, *summaries: Column) -> DataFrame:
+    """The excerpts whose value in ``column`` occurs under several ids, with the ``first`` of these."""
+    ranks = [F.min("key.rank").alias("first"), F.max("key.rank").alias("last")]
+    holders = excerpts.groupBy(column).agg(*ranks, *summaries)
+    return join_sparse(excerpts, store(holders.where("first != last").drop("last"), f"shared-{column}s"), column)
 
 
-def _least_shingles(texts: pa.Array, min_words: int) -> pa.Array:
-    """For each text, the long shingles that are the least in some stretch of ``min_words`` words, with their bytes."""
+def _runs_of_stretches(texts: pa.Array, min_words: int) -> pa.Array:
+    """For each text, an excerpt for each run of stretches that have the same least long ``shingle``."""
     words = Words.of(texts)
-    n_choices = min_words * 3 // 10 + 1
+    word_hashes, n_choices = string_hashes(words.strings), min_words * 3 // 10 + 1
     width = min_words - n_choices + 1
-    counts = np.where(words.counts >= min_words, words.counts - width + 1, 0)
-    starts, owners = ragged.ranges(words.offsets[:-1], counts), np.repeat(np.arange(len(texts)), counts)
-    hashes = span_hashes(string_hashes(words.strings), starts, starts + width)
+    places = np.arange(len(word_hashes) - width + 1)
+    shingles = span_hashes(word_hashes, places, places + width)
 
-    stretches = ragged.ranges(ragged.offsets_of(counts)[:-1], np.maximum(counts - n_choices + 1, 0))
-    least = hashes[stretches]
+    counts = np.maximum(words.counts - min_words + 1, 0)
+    starts = ragged.ranges(words.offsets[:-1], counts)
+    least = shingles[: max(len(shingles) - n_choices + 1, 0)].copy()
     for choice in range(1, n_choices):
-        np.minimum(least, hashes[choice:][stretches], out=least)
-    is_chosen = np.zeros(len(hashes), bool)
-    for choice in range(n_choices):
-        is_chosen[stretches[hashes[choice:][stretches] == least] + choice] = True
-    hashes, starts, owners = hashes[is_chosen], starts[is_chosen], owners[is_chosen]
-
-    # Chosen shingles overlap their successors, so a run of equal ones, as in stuttering text, is one span.
-    repeats = ragged.runs(owners, hashes)
-    first, last = repeats[:-1], repeats[1:] - 1
-    text_starts = ragged.from_binary(texts)[1][owners[first]]
-    span_starts, span_ends = words.starts[starts[first]], words.ends[starts[last] + width - 1]
-    spans = ragged.to_structs(start=span_starts - text_starts, end=span_ends - text_starts)
-    found = ragged.to_structs(shingle=hashes[first].view(np.int64), span=spans)
-    return ragged.to_lists(found, ragged.offsets_by_owner(owners[first], len(texts)))
+        np.minimum(least, shingles[choice : choice + len(least)], out=least)
+    runs = ragged.runs(np.repeat(np.arange(len(texts)), counts), least[starts])
+    first, last = starts[runs[:-1]], starts[runs[1:] - 1]
+    return _excerpts(texts, words, word_hashes, first, last + min_words, shingle=least[first].view(np.int64))
+
+
+def _stretches_within(texts: pa.Array, spans: pa.Array, min_words: int) -> pa.Array:
+    """For each text, an excerpt for each stretch inside one of the given ranges of bytes."""
+    words = Words.of(texts)
+    first, end = (np.searchsorted(words.starts, places) for places in _places_in_chunk(texts, spans))
+    starts = ragged.ranges(first, end - first - min_words + 1)
+    return _excerpts(texts, words, string_hashes(words.strings), starts, starts + min_words)
+
+
+def _excerpts(
+    texts: pa.Array, words: Words, word_hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, **fields: np.ndarray
+) -> pa.Array:
+    """List ranges of a chunk's words by text, each with a hash of its ``wording`` and the ``span`` of its bytes."""
+    owners = np.searchsorted(words.offsets, starts, "right") - 1
+    text_starts = ragged.from_binary(texts)[1][owners]
+    spans = ragged.to_structs(start=words.starts[starts] - text_starts, end=words.ends[ends - 1] - text_starts)
+    found = ragged.to_structs(**fields, wording=span_hashes(word_hashes, starts, ends).view(np.int64), span=spans)
+    return ragged.to_lists(found, ragged.offsets_by_owner(owners, len(texts)))
+
+
+def _places_in_chunk(texts: pa.Array, spans: pa.Array) -> list[np.ndarray]:
+    """The starts and the ends of each text's spans, among the bytes of all texts."""
+    text_starts = ragged.from_binary(texts)[1][spans.value_parent_indices().to_numpy()]
+    return [field.to_numpy() + text_starts for field in spans.flatten().flatten()]
 
 
 def _cut(texts: pa.Array, lines: pa.Array, spans: pa.Array) -> pa.Array:
@@ -143,8 +186,7 @@ def _cut(texts: pa.Array, lines: pa.Array, spans: pa.Array) -> pa.Array:
     data, bounds = ragged.from_binary(texts)
     breaks = np.union1d(np.flatnonzero(data == ord("\n")) + 1, bounds)
     numbers = np.searchsorted(breaks, bounds)[lines.value_parent_indices().to_numpy()] + lines.flatten().to_numpy()
-    text_starts = bounds[spans.value_parent_indices().to_numpy()]
-    starts, ends = (field.to_numpy() + text_starts for field in spans.flatten().flatten())
+    starts, ends = _places_in_chunk(texts, spans)
     starts, ends = ragged.merge_spans(np.append(starts, breaks[numbers]), np.append(ends, breaks[numbers + 1]))
 
     offsets = np.searchsorted(starts, bounds)

@@ -1,5 +1,6 @@
 """Removal of repeated paragraphs and passages."""
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -55,9 +56,30 @@ def test_first_occurrences_loose_likenesses_and_short_repeats_stay(cleaned, doc_
 def test_a_passage_is_found_inside_a_paragraph_and_across_lines(cleaned):
     for doc_id in [7, *range(100, 130)]:
         row, start = row_of(cleaned, doc_id), max(TEXTS[doc_id].find(PASSAGE), 0)
-        (span,) = row["removed"]
-        assert start <= span["start"] < span["end"] <= start + len(PASSAGE)
-        assert row["n_removed_paragraphs"] == 0 and 35 <= row["n_removed_words"] <= 50
+        assert row["removed"] == [{"start": start, "end": start + len(PASSAGE)}]
+        assert (row["n_removed_paragraphs"], row["n_removed_words"]) == (0, 50)
+
+
+def spliced(seed):
+    """Words of its own between overlapping cuttings from three sources, of which two stutter."""
+    generator, found = random.Random(seed), []
+    sources = [support.words("source", 300), ["so"] * 300, ["tick", "tack", "tock"] * 100]
+    for part in range(generator.randrange(4)):
+        (source,), start = generator.choices(sources, [6, 1, 1]), generator.randrange(250)
+        found += source[start : start + generator.randint(30, 90)]
+        found += support.words(f"{seed}/{part}", generator.randrange(20))
+    return found
+
+
+def test_just_the_words_of_repeated_stretches_are_cut(spark):
+    texts, seen, expected = {doc_id: spliced(doc_id % 110) for doc_id in range(120)}, set(), {}
+    for doc_id, words in texts.items():
+        stretches = [tuple(words[start : start + 50]) for start in range(len(words) - 49)]
+        cut = {start + step for start, stretch in enumerate(stretches) if stretch in seen for step in range(50)}
+        expected[doc_id] = [word for place, word in enumerate(words) if place not in cut]
+        seen.update(stretches)
+    result = remove_repeats(corpus(spark, [(doc_id, "\n".join(words)) for doc_id, words in texts.items()]))
+    assert {row.doc_id: row.text.split() for row in result.collect()} == expected != texts
 
 
 def test_the_ranges_say_exactly_what_was_cut(cleaned):
