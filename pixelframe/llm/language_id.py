@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixelframe.llm import ragged
-from pixelframe.llm.texts import VALUE_BITS, character_table, code_points, flat_map_chunks, map_texts, readable
+from pixelframe.llm.texts import VALUE_BITS, character_table, chunks, code_points, flat_map_chunks, map_texts, readable
 from pixelframe.runtime import broadcast_model
 
 UNDETERMINED = "und"
@@ -24,6 +24,8 @@ MAX_PROFILE_ROWS = 2_000_000
 # Every letter's code point fits in a third of a sort key's value, so the key spells an n-gram exactly.
 _LETTER_BITS = VALUE_BITS // 3
 _WORD_EDGE = ord(" ")
+# Addresses, numbers and keys, which belong to no language.
+_IDENTIFIER = "[!-~]*(?:[0-9@]|://)[!-~]*"
 
 
 class LanguageProfiles:
@@ -67,12 +69,27 @@ class LanguageProfiles:
         cells = np.repeat(owners[top], n_profiles) * len(names) + self.language_numbers[entries]
         savings = np.bincount(cells, savings, len(texts) * len(names)).reshape(len(texts), len(names))
 
-        points, bounds = code_points(texts)
-        has_letter = ragged.sums(_is_letter().take(points), bounds) > 0
+        has_letter = _letter_counts(texts) > 0
         best = np.where(has_letter, savings.argmax(axis=1), len(self.languages))
         scores = has_letter * savings.max(axis=1) / (np.maximum(lengths, 1) * self.size)
         return ragged.to_structs(lang=pa.array(names).take(best), score=scores)
 
+    def accepts(self, texts: pa.Array, min_score: float) -> pa.Array:
+        """Whether each text fits a language as a whole or, failing that, has most of its letters in lines that do."""
+
+        def fits(strings: pa.Array) -> np.ndarray:
+            return self.nearest(strings, DOCUMENT_GRAMS).field("score").to_numpy() > min_score
+
+        is_accepted = fits(texts)
+        doubtful = np.flatnonzero(~is_accepted)
+        lines = pc.split_pattern(pc.replace_substring_regex(texts.take(doubtful), _IDENTIFIER, " "), "\n")
+        votes = np.zeros(len(doubtful))
+        for chunk in chunks([pa.record_batch({"line": lines.flatten(), "owner": lines.value_parent_indices()})]):
+            weights = np.where(fits(chunk["line"]), 1, -1) * _letter_counts(chunk["line"])
+            votes += np.bincount(chunk["owner"].to_numpy(), weights, len(doubtful))
+        is_accepted[doubtful] = votes > 0
+        return pa.array(is_accepted)
+
 
 def fit_profiles(docs: DataFrame, size: int = LANGUAGE_GRAMS) -> LanguageProfiles:
     """Count the n-grams of every ``text`` with a non-null ``lang``, and rank each language's ``size`` most frequent.
@@ -98,8 +115,22 @@ def fit_profiles(docs: DataFrame, size: int = LANGUAGE_GRAMS) -> LanguageProfile
 
 
 def keep_identified(docs: DataFrame, profiles: LanguageProfiles, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows, unchanged, whose text fits a learned language with a score above ``min_score``; ``und`` never does."""
-    return docs.where(profiles.identify("text")["score"] > min_score)
+    """The rows, unchanged, whose text fits a learned language with a score above ``min_score``; ``und`` never does.
+
+    A short text fits no profile if it mixes languages or is full of addresses and numbers. So one that fails is read
+    again without the latter, line by line, and stays if most of its letters lie in lines that fit some language.
+    """
+    shared = broadcast_model(profiles)
+
+    def is_identified(texts: pa.Array) -> pa.Array:
+        return shared.value.accepts(texts, min_score)
+
+    return docs.where(map_texts(is_identified, "boolean", "text"))
+
+
+def _letter_counts(texts: pa.Array) -> np.ndarray:
+    points, bounds = code_points(texts)
+    return ragged.sums(_is_letter().take(points), bounds)
 
 
 @cache

@@ -61,6 +61,17 @@ def test_texts_that_fit_no_profile_are_rejected(spark):
     assert rows_of(keep_identified(docs, fit_profiles(small_table(spark, DOCS, LABELLED)))) == rows_of(docs)[:1]
 
 
+def test_identifiers_and_a_mix_of_known_languages_are_no_reason_to_reject(spark):
+    # The address and the key are made up.
+    identifiers, foreign = "qxjw.79@gfp5.example.org https://zwqx.example/dvp QXJWP4ZFGDVBY", "中文 文字 汉语 书写"
+    mixed = "\n".join(text for _, text, _ in DOCS[:3])
+    kept = [f"{DOCS[0][1][:30]} {identifiers}", mixed, f"{mixed}\n" * 700]
+    rejected = [identifiers, f"{foreign}\n" * 1500 + DOCS[0][1][:12], "\n\n", ""]
+    docs, profiles = corpus(spark, enumerate(kept + rejected)), fit_profiles(small_table(spark, DOCS, LABELLED))
+    assert docs.where(profiles.identify("text")["score"] > language_id.MIN_SCORE).isEmpty()
+    assert rows_of(keep_identified(docs, profiles)) == list(enumerate(kept))
+
+
 def test_without_labels_every_text_is_undetermined(spark):
     docs = small_table(spark, [(1, "some words", None)], LABELLED)
     assert rows_of(docs.select(fit_profiles(docs).identify("text"))) == [({"lang": "und", "score": 0.0},)]
