@@ -11,7 +11,7 @@ from pixelframe.operators import joins
 from pixelframe.plans import feature_store
 from pixelframe.plans.feature_export import export_features
 from pixelframe.plans.projection import projection_table
-from pixelframe.sources.csv_files import read_csv, write_csv, write_csv_file
+from pixelframe.sources.csv_files import current_export, read_csv, replace_csv, write_csv, write_csv_file
 from pixelframe.sources.folders import Folder
 from pixelframe.sources.keyed_table import KeyedTable
 from pixelframe.sources.tables import IMAGE_FIELDS, SCHEMAS
@@ -64,13 +64,26 @@ def test_one_csv_file_can_be_written_to_a_store_without_seeking(spark, tmp_path,
     assert read_files(tmp_path) == {"out.csv": b"id\n0\n1\n2\n3\n"}
 
 
-def test_an_export_replaces_an_earlier_export_but_nothing_else(spark, tmp_path):
-    for n_rows in (5, 2):
-        write_csv(spark.range(n_rows), f"{tmp_path}/out", overwrite=True)
-    assert read_csv(spark, f"{tmp_path}/out", "id long").count() == 2
-    other = write_files(tmp_path / "other", {"part-0.parquet": b"precious"})
-    with pytest.raises(Exception, match="already exists"):
-        write_csv(spark.range(1), other, overwrite=True)
+def test_an_export_replaces_an_earlier_one_without_deleting_anything(spark, tmp_path):
+    out = write_files(tmp_path, {"part-0.csv": b"precious"})
+    replace_csv(spark.range(5), out)
+    before = read_files(tmp_path)
+    replace_csv(spark.range(2), out)
+    assert read_csv(spark, current_export(out), "id long").count() == 2
+    assert read_files(tmp_path).items() >= {**before, "_CURRENT": b"run=2"}.items()
+
+
+def test_a_failed_export_leaves_the_earlier_one_current(spark, tmp_path):
+    replace_csv(spark.range(5), str(tmp_path))
+    with pytest.raises(Exception, match="stopped"):
+        replace_csv(spark.range(2).where("assert_true(id = 0, 'stopped') IS NULL"), str(tmp_path))
+    assert read_csv(spark, current_export(str(tmp_path)), "id long").count() == 5
+
+
+def test_files_from_other_tools_are_read_where_they_are(tmp_path, spark):
+    folder = write_files(tmp_path, {"a.csv": b"id\n1\n"})
+    for path in (folder, f"{folder}/a.csv"):
+        assert rows_of(read_csv(spark, current_export(path), "id long")) == [(1,)]
 
 
 def test_ml_vectors_survive_an_export(spark, tmp_path):
