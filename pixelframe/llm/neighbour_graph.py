@@ -1,34 +1,39 @@
 """A graph of each vector's near neighbours, built by NN-descent (Dong, Charikar and Li, 2011).
 
-A neighbour's neighbour is likely to be a neighbour. So in each pass, a join gathers around every node the vectors of
-its neighbours and of the nodes that have it as theirs. These are introduced to each other, and every node keeps the
+Nodes are shuffled by their hash into parts that one task can hold, and are linked within their part. So a vector is
+not shuffled again for each of its links, and neither the passes nor the beam that a search needs grow with the table.
+
+A neighbour's neighbour is likely to be a neighbour. So each pass gathers around every node the vectors of its
+neighbours and of the nodes that have it as theirs. These are introduced to each other, and every node keeps the
 nearest that it has met. All of these lists are bounded by the degree, however many vectors crowd together.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelframe.llm import ragged
 from pixelframe.llm.tables import store
 from pixelframe.llm.texts import map_chunks
-from pixelframe.runtime import cores
 
 DEGREE = 24
 MAX_PASSES = 12
 # Descent ends when a pass shortens the mean link by less than this share.
 MIN_GAIN = 0.01
+# A part has about so many nodes at most, and fewer if their vectors would take more than ``_PART_BYTES``.
+PART_NODES = 32_768
 
-# Tasks work on groups of nodes whose gathered vectors take about this much memory.
-_GROUP_BYTES = 24 << 20
-_MEETINGS_AT_ONCE = 128
+_PART_BYTES = 64 << 20
+_MEETINGS_AT_ONCE = 32
+_OFFERS_AT_ONCE = 1 << 20
 # Links kept from the random start. They lead out of clusters whose members only know each other.
 _LONG_LINKS = 4
-_EDGES = "node long, other long, distance float"
+_NODES = "node long, vector binary, links array<long>"
 
 
 @dataclass(frozen=True)
@@ -73,9 +78,17 @@ class NeighbourGraph:
     nodes: DataFrame
     members: DataFrame
     n_nodes: int
+    n_parts: int
+
+    @property
+    def part(self) -> Column:
+        """The part in which a row of ``nodes`` lies, with all that it links to."""
+        return _part(self.n_parts)
 
 
-def build_graph(vectors: DataFrame, degree: int = DEGREE, max_passes: int = MAX_PASSES) -> NeighbourGraph:
+def build_graph(
+    vectors: DataFrame, degree: int = DEGREE, max_passes: int = MAX_PASSES, part_nodes: int = PART_NODES
+) -> NeighbourGraph:
     """Index every usable row ``(vec_id, embedding)``; other columns are ignored.
 
     A row takes no part if its id is null, or if its vector is null, zero, holds a null or non-finite component, or
@@ -86,23 +99,16 @@ def build_graph(vectors: DataFrame, degree: int = DEGREE, max_passes: int = MAX_
     # The smallest id alone would not do as a name, since one id may come with several vectors.
     nodes = store(rows.select("vector").distinct().sortWithinPartitions("vector"), "distinct-vectors", numbered="node")
     members = store(rows.join(nodes, "vector").select("node", "vec_id").distinct(), "node-members")
-    n_nodes = nodes.count()
-    gathered_bytes = n_nodes * 2 * degree * (space.dimensions * space.dtype.itemsize + 8 * degree)
-    n_groups = max(math.ceil(gathered_bytes / _GROUP_BYTES), 4 * cores(rows.sparkSession))
-    descent = _Descent(space, nodes, degree, n_groups)
+    n_nodes, vector_bytes = nodes.count(), space.dimensions * space.dtype.itemsize
+    n_parts = max(math.ceil(n_nodes / part_nodes), math.ceil(n_nodes * vector_bytes / _PART_BYTES), 1)
 
-    edges = start = descent.improve(_random_meetings(nodes, math.ceil(n_nodes / (2 * degree))), None, degree)
-    length = _mean_length(edges)
-    for _ in range(max_passes if n_nodes > 2 * degree else 0):
-        edges = descent.improve(_both_ways(edges, degree).toDF("meeting", "node"), edges, math.ceil(degree / 4))
-        previous, length = length, _mean_length(edges)
-        if abs(previous - length) <= MIN_GAIN * previous:
-            break
+    def link_part(part: pa.Table) -> pa.Table:
+        return _link_part(part.sort_by("node"), space, degree, max_passes)
 
-    links = _both_ways(edges, degree).union(_nearest(start, "node", "other", _LONG_LINKS))
-    links = links.groupBy("node").agg(F.collect_set("other").alias("links"))
-    nodes = nodes.join(links, "node", "left").withColumn("links", F.coalesce("links", F.array()))
-    return NeighbourGraph(space, store(nodes, "neighbour-graph"), members, n_nodes)
+    meetings = _random_meetings(math.ceil(n_nodes / (2 * degree * n_parts)))
+    parts = nodes.withColumns({"part": _part(n_parts).cast("int"), "meetings": meetings})
+    linked = parts.repartitionById(n_parts, "part").groupBy("part").applyInArrow(link_part, _NODES)
+    return NeighbourGraph(space, store(linked, "neighbour-graph"), members, n_nodes, n_parts)
 
 
 def _is_usable() -> Column:
@@ -110,89 +116,111 @@ def _is_usable() -> Column:
     return F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0)
 
 
-def _random_meetings(nodes: DataFrame, n_meetings: int) -> DataFrame:
-    """Deal the nodes into small groups, twice over, so that the groups overlap."""
+def _part(n_parts: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit("part"), "vector"), F.lit(n_parts))
+
+
+def _random_meetings(n_meetings: int) -> Column:
+    """Deal a part's nodes into small groups, twice over, so that the groups overlap."""
     deals = [F.pmod(F.xxhash64(F.lit(deal), "vector"), F.lit(max(n_meetings, 1))) * 2 + deal for deal in range(2)]
-    return nodes.select(F.explode(F.array(*deals)).alias("meeting"), "node")
+    return F.array(*deals)
 
 
-def _nearest(edges: DataFrame, source: str, target: str, count: int) -> DataFrame:
-    """Each source's nearest targets. Spark cuts the lists before the shuffle too, so a popular node is no hot key."""
-    place = F.row_number().over(Window.partitionBy(source).orderBy("distance", target))
-    return edges.withColumn("place", place).where(F.col("place") <= count).select(source, target)
+def _link_part(part: pa.Table, space: VectorSpace, degree: int, max_passes: int) -> pa.Table:
+    """Descend from the random ``meetings`` of one part's nodes to their ``links``. Edges name nodes by row number."""
+    vectors, deals = space.unpack(part["vector"].combine_chunks()), part["meetings"].combine_chunks()
+    guests = pa.table({"node": deals.flatten(), "other": deals.value_parent_indices()})
+    edges = start = _improve(_edge_table(*np.zeros((3, 0), np.int64)), guests, vectors, degree, degree)
+    length = _mean_length(edges)
+    for _ in range(max_passes if len(part) > 2 * degree else 0):
+        edges = _improve(edges, _both_ways(edges, degree), vectors, math.ceil(degree / 4), degree)
+        previous, length = length, _mean_length(edges)
+        if abs(previous - length) <= MIN_GAIN * previous:
+            break
 
+    nodes, others = _distinct_pairs(pa.concat_tables([_both_ways(edges, degree), _best_edges(start, _LONG_LINKS)]))
+    links = ragged.to_lists(part["node"].to_numpy()[others], np.searchsorted(nodes, np.arange(len(part) + 1)))
+    return part.select(["node", "vector"]).append_column("links", links)
 
-def _both_ways(edges: DataFrame, degree: int) -> DataFrame:
-    return edges.select("node", "other").union(_nearest(edges, "other", "node", degree))
 
+def _both_ways(edges: pa.Table, degree: int) -> pa.Table:
+    return pa.concat_tables([edges, _best_edges(edges.rename_columns(["other", "node", "distance"]), degree)])
 
-def _mean_length(edges: DataFrame) -> float:
-    return edges.agg(F.avg("distance")).first()[0] or 0.0
 
+def _mean_length(edges: pa.Table) -> float:
+    return edges["distance"].to_numpy().sum(dtype=np.float64) / max(len(edges), 1)
 
-@dataclass(frozen=True)
-class _Descent:
-    space: VectorSpace
-    nodes: DataFrame
-    degree: int
-    n_groups: int
 
-    def improve(self, guests: DataFrame, edges: DataFrame | None, n_offers: int) -> DataFrame:
-        """Offer each of the ``guests(meeting, node)`` its nearest fellow guests, and keep every node's best edges."""
-        space, degree = self.space, self.degree
+def _distinct_pairs(edges: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The columns ``node`` and ``other`` in sorted order, each pair once."""
+    pairs = np.sort(edges["node"].to_numpy() << 32 | edges["other"].to_numpy())
+    return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
 
-        def introduce(group: pa.Table) -> pa.Table:
-            return _best_edges(_offers(group, space, n_offers), degree)
 
-        def keep_best(group: pa.Table) -> pa.Table:
-            return _best_edges(group, degree)
+def _improve(edges: pa.Table, guests: pa.Table, vectors: np.ndarray, n_offers: int, degree: int) -> pa.Table:
+    """Let the ``other`` ends of ``guests`` meet at each ``node``, and keep the best of their old and new edges."""
+    offers = _offers(*_distinct_pairs(guests), vectors, n_offers)
+    while True:
+        reaches, taken, n_taken = _reaches(edges, len(vectors), degree), [], 0
+        for nodes, others, distances in offers:
+            is_near = distances <= reaches[nodes]
+            taken.append((nodes[is_near], others[is_near], distances[is_near]))
+            n_taken += is_near.sum()
+            if n_taken >= _OFFERS_AT_ONCE:
+                break
+        if not n_taken:
+            return edges
+        edges = _best_edges(pa.concat_tables([edges, _edge_table(*map(np.concatenate, zip(*taken)))]), degree)
 
-        guests = guests.join(self.nodes, "node").withColumn("group", self._group("meeting"))
-        offers = guests.groupBy("group").applyInArrow(introduce, _EDGES)
-        offers = (offers if edges is None else offers.union(edges)).withColumn("group", self._group("node"))
-        return store(offers.groupBy("group").applyInArrow(keep_best, _EDGES), "nearest-edges")
 
-    def _group(self, key: str) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(self.n_groups))
+def _reaches(edges: pa.Table, n_nodes: int, degree: int) -> np.ndarray:
+    """For each node, the distance beyond which no offer can be among its best edges."""
+    nodes = edges["node"].to_numpy()
+    last = np.flatnonzero(_places(nodes) == degree - 1)
+    reaches = np.full(n_nodes, np.inf, np.float32)
+    reaches[nodes[last]] = edges["distance"].to_numpy()[last]
+    return reaches
 
 
-def _offers(guests: pa.Table, space: VectorSpace, n_offers: int) -> pa.Table:
+def _offers(meetings: np.ndarray, nodes: np.ndarray, vectors: np.ndarray, n_offers: int) -> Iterator[tuple]:
     """Edges from each guest to its ``n_offers`` nearest in the same meeting, by one matrix product per meeting."""
-    meetings, nodes = guests["meeting"].to_numpy(), guests["node"].to_numpy()
-    vectors = space.unpack(guests["vector"].combine_chunks())
-    order = np.lexsort((nodes, meetings))
-    order = order[ragged.runs(meetings[order], nodes[order])[:-1]]
-    offsets = ragged.runs(meetings[order])
-    sizes = np.diff(offsets)
-
-    offers = [_edge_table(nodes[:0], nodes[:0], np.zeros(0))]
+    _, offsets, sizes = np.unique(meetings, return_index=True, return_counts=True)
     for size in np.unique(sizes[sizes > 1]):
-        starts = offsets[:-1][sizes == size]
+        starts, count = offsets[sizes == size], min(n_offers, size - 1)
         for some in np.array_split(starts, math.ceil(len(starts) / _MEETINGS_AT_ONCE)):
-            seats = order[some[:, None] + np.arange(size)]
-            points = vectors[seats].astype(np.float64) - vectors[seats[:, :1]]
-            products = points @ points.transpose(0, 2, 1)
-            norms = np.einsum("mii->mi", products)
-            squares = (norms[:, :, None] + norms[:, None, :] - 2 * products) + np.diag(np.full(size, np.inf))
-            best = np.argsort(squares, axis=2)[:, :, : min(n_offers, size - 1)]
+            seats = nodes[some[:, None] + np.arange(size)]
+            points = vectors[seats].astype(np.float64)
+            points -= points[:, :1].copy()
+            squares = points @ points.transpose(0, 2, 1)
+            norms = np.einsum("mii->mi", squares).copy()
+            squares *= -2
+            squares += norms[:, :, None] + norms[:, None, :]
+            squares[:, np.arange(size), np.arange(size)] = np.inf
+            best = np.argsort(squares, axis=2)[:, :, :count]
             distances = np.sqrt(np.maximum(np.take_along_axis(squares, best, axis=2), 0))
-            others = np.take_along_axis(nodes[seats][:, None, :], best, axis=2)
-            offers.append(_edge_table(np.repeat(nodes[seats], best.shape[2]), others.ravel(), distances.ravel()))
-    return pa.concat_tables(offers)
+            others = np.take_along_axis(seats[:, None, :], best, axis=2)
+            yield np.repeat(seats, count), others.ravel(), _single(distances.ravel())
 
 
 def _best_edges(edges: pa.Table, degree: int) -> pa.Table:
-    """Each node's ``degree`` shortest distinct edges."""
+    """Each node's ``degree`` shortest distinct edges, sorted by node and distance."""
     edges = edges.group_by(["node", "other"], use_threads=False).aggregate([("distance", "min")])
     nodes, others, distances = (edges[name].to_numpy() for name in ("node", "other", "distance_min"))
-    numbers = pa.array(nodes).dictionary_encode().indices.to_numpy().astype(np.int64)
-    order = np.argsort(others)
+    order = np.argsort(nodes << 32 | others)
     # Floats that are not negative sort as their bits do.
-    order = order[np.argsort((numbers << 32 | distances.view(np.int32))[order], kind="stable")]
-    kept = order[ragged.ranges(0, np.diff(ragged.runs(nodes[order]))) < degree]
+    order = order[np.argsort((nodes << 32 | distances.view(np.int32))[order], kind="stable")]
+    kept = order[_places(nodes[order]) < degree]
     return _edge_table(nodes[kept], others[kept], distances[kept])
 
 
+def _places(nodes: np.ndarray) -> np.ndarray:
+    """For sorted nodes, how many equal ones stand before each."""
+    return np.arange(len(nodes)) - np.searchsorted(nodes, nodes)
+
+
+def _single(distances: np.ndarray) -> np.ndarray:
+    return np.fmin(distances, np.finfo(np.float32).max).astype(np.float32)
+
+
 def _edge_table(nodes: np.ndarray, others: np.ndarray, distances: np.ndarray) -> pa.Table:
-    distances = np.minimum(distances, np.finfo(np.float32).max).astype(np.float32)
-    return pa.table({"node": nodes, "other": others, "distance": distances})
+    return pa.table({"node": nodes, "other": others, "distance": _single(distances)})

@@ -1,23 +1,24 @@
 """Approximate nearest neighbours by greedy search of a neighbour graph, for any number of queries at once.
 
-Each query keeps a beam of the nearest nodes that it has seen. In one hop, a join takes it to the unseen neighbours of
-the nodes that have just entered its beam. It ends when none enters. Neither the graph nor the queries are broadcast.
+Each query keeps a beam of the nearest nodes that it has seen. One hop takes it to the unseen neighbours of the nodes
+that have just entered its beam, and it ends when none enters. A shuffle brings each part of the graph together with
+each batch of queries, so all hops stay within a task, and only a query's nearest rows in that part leave it. Neither
+the graph nor the queries are broadcast.
 """
 
 import logging
 import math
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixelframe.batches import Batches, map_batches, slices
-from pixelframe.llm import ragged
 from pixelframe.llm.neighbour_graph import NeighbourGraph, VectorSpace
 from pixelframe.llm.tables import store
-from pixelframe.runtime import broadcast_model
+from pixelframe.runtime import broadcast_model, cores
 
 # Wide enough for vectors without any cluster structure, since a search that falls short has to be done again.
 BEAM_WIDTH = 320
@@ -25,10 +26,9 @@ MIN_RECALL = 0.93
 AUDITED_QUERIES = 200
 
 _ENTRY_POINTS = 32
-_SEARCH_STATE = (
-    "query long, query_id long, target binary, reach double, "
-    "beam array<struct<node long, distance double>>, seen binary, pending array<long>"
-)
+# Each batch of queries gets its own copy of a part, so batches are small only where cores would otherwise be idle.
+_MIN_BATCH, _MAX_BATCH = 64, 4096
+_CANDIDATES = "query_id long, vec_id long, distance double"
 
 log = logging.getLogger(__name__)
 
@@ -60,13 +60,21 @@ def search(graph: NeighbourGraph, queries: DataFrame, k: int = 10, width: int =
     id, and gets fewer rows if there are fewer candidates. Queries that could not be indexed get none. An id with
     several vectors counts once, by the nearest of them.
     """
-    states = _start(graph, queries)
-    finished = [states.limit(0)]
-    while not states.isEmpty():
-        states = store(_hop(graph, states, max(width, k + 1)), "search-state")
-        finished.append(states.where(F.size("pending") == 0))
-        states = states.where(F.size("pending") > 0)
-    return _ranked(graph, reduce(DataFrame.unionByName, finished).select("query_id", F.inline("beam")), k)
+    space, targets = graph.space, store(graph.space.pack(queries).distinct(), "search-targets")
+    n_targets, for_all_cores = targets.count(), math.ceil(4 * cores(queries.sparkSession) / graph.n_parts)
+    n_batches = max(math.ceil(n_targets / _MAX_BATCH), min(for_all_cores, n_targets // _MIN_BATCH), 1)
+
+    def search_part(nodes: pa.Table, batch: pa.Table) -> pa.Table:
+        return _search_part(nodes, batch, space, k, max(width, k + 1))
+
+    ids = _first_members(graph, k).groupBy("node").agg(F.collect_list("vec_id").alias("ids"))
+    nodes = graph.nodes.join(ids, "node").withColumns({"part": graph.part, "draw": F.xxhash64("vector")})
+    targets = targets.withColumn("batch", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n_batches)))
+    parts, batches = (
+        rows.repartition(graph.n_parts * n_batches, "part", "batch").groupBy("part", "batch")
+        for rows in (nodes.withColumn("batch", _each(n_batches)), targets.withColumn("part", _each(graph.n_parts)))
+    )
+    return _top(parts.cogroup(batches).applyInArrow(search_part, _CANDIDATES), k)
 
 
 def exact_search(graph: NeighbourGraph, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -79,14 +87,10 @@ def exact_search(graph: NeighbourGraph, queries: DataFrame, k: int = 10) -> Data
         for block in slices(batches, 2048):
             vectors, ids = space.unpack(block["vector"]), block["vec_id"].to_numpy()
             for query_id, point in zip(query_ids, points):
-                distances = _distances(vectors, point)
-                order = np.lexsort((ids, distances))
-                nearest = order[np.sort(np.unique(ids[order], return_index=True)[1])[: k + 1]]
-                columns = [np.full(len(nearest), query_id), ids[nearest], distances[nearest]]
-                yield pa.record_batch(columns, ["query_id", "vec_id", "distance"])
+                yield _nearest_ids(query_id, ids, _distances(vectors, point), k + 1)
 
     rows = graph.nodes.join(_first_members(graph, k), "node").select("vec_id", "vector")
-    return _top(map_batches(rows, measure_all, "query_id long, vec_id long, distance double"), k)
+    return _top(map_batches(rows, measure_all, _CANDIDATES), k)
 
 
 def recall(found: DataFrame, truth: DataFrame) -> float:
@@ -96,64 +100,65 @@ def recall(found: DataFrame, truth: DataFrame) -> float:
     return found.join(limits, "query_id").where("score <= farthest").count() / n_true if n_true else 1.0
 
 
-def _start(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
-    """Searches that are about to visit a few fixed nodes and, if it is in the graph, their own vector."""
-    entries = graph.nodes.orderBy(F.xxhash64("vector")).select("node").limit(_ENTRY_POINTS).collect()
-    entries = F.lit([entry.node for entry in entries]).cast("array<long>")
-    targets = graph.space.pack(queries).distinct().join(graph.nodes.select("vector", "node"), "vector", "left")
-    states = targets.select(
-        F.col("vec_id").alias("query_id"),
-        F.col("vector").alias("target"),
-        F.lit(math.inf).alias("reach"),
-        F.array().cast("array<struct<node long, distance double>>").alias("beam"),
-        F.lit(b"").alias("seen"),
-        F.array_union(entries, F.array_compact(F.array("node"))).alias("pending"),
-    )
-    return store(states, "search-start", numbered="query")
-
-
-def _hop(graph: NeighbourGraph, states: DataFrame, width: int) -> DataFrame:
-    space = graph.space
-
-    def measure(batches: Batches) -> Batches:
-        return (_within_reach(batch, space) for batch in slices(batches, 2048))
-
-    def advance(state: pa.Table, arrivals: pa.Table) -> pa.Table:
-        return _advance(state, arrivals, width)
-
-    visits = states.select(F.col("query").alias("visitor"), "target", "reach", F.explode("pending").alias("node"))
-    visits = visits.join(graph.nodes, "node")
-    arrivals = map_batches(visits, measure, "visitor long, node long, links array<long>, distance double")
-    return states.groupBy("query").cogroup(arrivals.groupBy("visitor")).applyInArrow(advance, _SEARCH_STATE)
-
-
-def _distances(vectors: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.square(vectors.astype(np.float64) - targets).sum(axis=1))
-
-
-def _within_reach(visits: pa.RecordBatch, space: VectorSpace) -> pa.RecordBatch:
-    distances = _distances(space.unpack(visits["vector"]), space.unpack(visits["target"]))
-    arrivals = visits.select(["visitor", "node", "links"]).append_column("distance", pa.array(distances))
-    return arrivals.filter(distances <= visits["reach"].to_numpy())
-
-
-def _advance(state: pa.Table, arrivals: pa.Table, width: int) -> pa.Table:
-    """Merge the nodes that one query has just measured into its beam, and list what it is to visit next."""
-    beam = state["beam"][0].values
-    nodes = np.append(beam.field("node"), arrivals["node"].to_numpy())
-    distances = np.append(beam.field("distance"), arrivals["distance"].to_numpy())
-    best = np.lexsort((nodes, distances))[:width]
-    seen = np.append(np.frombuffer(state["seen"][0].as_py(), np.int64), state["pending"][0].values)
-    links = arrivals["links"].combine_chunks().take(best[best >= len(beam)] - len(beam)).flatten()
-    pending = np.setdiff1d(links.unique().to_numpy(), seen, assume_unique=True)
-    beam = ragged.to_structs(node=nodes[best], distance=distances[best])
-    changes = {
-        "reach": [distances[best[-1]] if len(best) == width else math.inf],
-        "beam": ragged.to_lists(beam, np.array([0, len(beam)])),
-        "seen": [seen.tobytes() if len(pending) else b""],
-        "pending": ragged.to_lists(pending, np.array([0, len(pending)])),
-    }
-    return pa.table({name: changes.get(name, state[name]) for name in state.column_names})
+def _each(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)).cast("array<long>"))
+
+
+def _search_part(nodes: pa.Table, targets: pa.Table, space: VectorSpace, k: int, width: int) -> pa.Table:
+    """Each target's ``k + 1`` nearest ids, starting from a few fixed nodes and, if it is here, from its own vector."""
+    found = [_nearest_ids(0, np.zeros(0, np.int64), np.zeros(0), 0)]
+    if len(nodes) and len(targets):
+        nodes = nodes.sort_by("node")
+        packed, ids, links = nodes["vector"].combine_chunks(), nodes["ids"].combine_chunks(), _link_matrix(nodes)
+        vectors, points = space.unpack(packed), space.unpack(targets["vector"].combine_chunks())
+        entries = np.argsort(nodes["draw"].to_numpy())[:_ENTRY_POINTS]
+        own_nodes = pc.index_in(targets["vector"], value_set=packed).fill_null(int(entries[0])).to_numpy()
+        for query_id, point, own in zip(targets["vec_id"].to_numpy(), points, own_nodes):
+            beam, distances = _walk(vectors, links, np.union1d(entries, [own]), point, width)
+            members = ids.take(beam)
+            distances = np.repeat(distances, members.value_lengths().to_numpy())
+            found.append(_nearest_ids(query_id, members.flatten().to_numpy(), distances, k + 1))
+    return pa.Table.from_batches(found).combine_chunks()
+
+
+def _link_matrix(nodes: pa.Table) -> np.ndarray:
+    """For nodes in sorted order, the row numbers of each one's neighbours, padded with its own."""
+    links = nodes["links"].combine_chunks()
+    lengths = links.value_lengths().to_numpy()
+    matrix = np.repeat(np.arange(len(nodes))[:, None], lengths.max(), axis=1)
+    neighbours = np.searchsorted(nodes["node"].to_numpy(), links.flatten().to_numpy())
+    matrix[np.arange(lengths.max()) < lengths[:, None]] = neighbours
+    return matrix
+
+
+def _walk(
+    vectors: np.ndarray, links: np.ndarray, pending: np.ndarray, target: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """One query's final beam and its distances, having visited the ``pending`` nodes first."""
+    beam, distances, seen = pending[:0], np.zeros(0), np.zeros(len(vectors), bool)
+    while len(pending):
+        seen[pending] = True
+        nodes, distances = np.append(beam, pending), np.append(distances, _distances(vectors.take(pending, 0), target))
+        reach = np.partition(distances, width - 1)[width - 1] if len(nodes) > width else math.inf
+        near = np.flatnonzero(distances <= reach)
+        best = near[np.lexsort((nodes[near], distances[near]))[:width]]
+        linked = np.zeros_like(seen)
+        linked[links[nodes[best[best >= len(beam)]]]] = True
+        beam, distances, pending = nodes[best], distances[best], np.flatnonzero(linked & ~seen)
+    return beam, distances
+
+
+def _distances(vectors: np.ndarray, target: np.ndarray) -> np.ndarray:
+    differences = vectors.astype(np.float64)
+    differences -= target.astype(np.float64)
+    return np.sqrt(np.square(differences, out=differences).sum(axis=1))
+
+
+def _nearest_ids(query_id: int, ids: np.ndarray, distances: np.ndarray, count: int) -> pa.RecordBatch:
+    order = np.lexsort((ids, distances))
+    nearest = order[np.sort(np.unique(ids[order], return_index=True)[1])[:count]]
+    columns = [np.full(len(nearest), query_id), ids[nearest], distances[nearest]]
+    return pa.record_batch(columns, ["query_id", "vec_id", "distance"])
 
 
 def _first_members(graph: NeighbourGraph, k: int) -> DataFrame:
@@ -162,10 +167,6 @@ def _first_members(graph: NeighbourGraph, k: int) -> DataFrame:
     return graph.members.withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
 
 
-def _ranked(graph: NeighbourGraph, reached: DataFrame, k: int) -> DataFrame:
-    return _top(reached.join(store(_first_members(graph, k), "first-members"), "node"), k)
-
-
 def _top(candidates: DataFrame, k: int) -> DataFrame:
     scored = candidates.where("query_id != vec_id").groupBy("query_id", "vec_id").agg(F.min("distance").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))

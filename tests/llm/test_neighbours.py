@@ -11,6 +11,7 @@ from pixelframe.llm.neighbour_graph import build_graph
 from pixelframe.llm.neighbour_search import exact_search, nearest_neighbours, search
 from tests.llm import support
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.jobs import started_jobs
 
 VECTORS = "vec_id long, embedding array<double>"
 POINTS = np.random.default_rng(0).normal(size=(900, 6)) + np.repeat([0, 0, 50], 300)[:, None]
@@ -47,6 +48,23 @@ def test_new_vectors_find_their_neighbours_in_either_cluster(spark, graph):
     assert_same_rows(exact_search(graph, table, 5), expected, 1e-12)
 
 
+def test_the_hops_of_a_search_take_no_jobs_of_their_own(spark, graph):
+    targets = small_table(spark, [(-n, (POINTS[30 * n] + 0.3).tolist()) for n in range(1, 30)], VECTORS)
+    with started_jobs(spark) as jobs:
+        assert len(search(graph, targets, 5, width=16).collect()) == 29 * 5
+    assert len(jobs) <= 15
+
+
+def test_a_graph_of_several_parts_is_searched_as_a_whole(spark):
+    points = [*enumerate(POINTS.tolist()), *((n, POINTS[0].tolist()) for n in range(1000, 1020))]
+    parted = build_graph(small_table(spark, points, VECTORS), degree=10, part_nodes=200)
+    parts = dict(rows_of(parted.nodes.select("node", parted.part)))
+    assert len(parts) == len(POINTS) and set(parts.values()) == set(range(5))
+    assert all(parts[node] == parts[other] for node, links in rows_of(parted.nodes.drop("vector")) for other in links)
+    found = search(parted, small_table(spark, points[::7], VECTORS), 5, width=64)
+    assert_same_rows(found, brute_force(points, points[::7], 5), 1e-12)
+
+
 def test_the_beam_widens_until_the_measured_recall_suffices(spark, caplog):
     points = list(enumerate(np.random.default_rng(1).normal(size=(150, 30)).tolist()))
     vectors = small_table(spark, points, VECTORS)
