@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -24,7 +25,7 @@ from pixelframe.operators.examples import (
 )
 from pixelframe.operators.ranking import first_n
 from pixelframe.operators.training import Schedule, Shards, train
-from pixelframe.runtime import materialize
+from pixelframe.runtime import cores, materialize, side_by_side
 from pixelframe.sources.csv_files import report_bytes
 from pixelframe.sources.folders import Folder
 
@@ -92,7 +93,7 @@ def search_settings(digits: DataFrame, setup: NetworkClassifier, grid: Sequence[
     examples = materialize(usable.withColumn("is_validation", is_validation))
     candidates = [setup.copy(settings) for settings in grid]
     candidates.sort(key=lambda candidate: (candidate.schedule().epochs, -candidate.schedule().batch_size))
-    models = [candidate.fit(examples.where(F.col("split") == "train")) for candidate in candidates]
+    models = _fit_all(candidates, examples.where(F.col("split") == "train"))
     require_examples(models[0].curve, examples)
 
     predictions, curves = [], []
@@ -131,5 +132,12 @@ def score(digits: DataFrame, model: NetworkClassifierModel) -> DataFrame:
     return model.transform(digits.withColumn("features", features)).drop("features")
 
 
+def _fit_all(candidates: Sequence[NetworkClassifier], examples: DataFrame) -> list[NetworkClassifierModel]:
+    """Fit as many candidates at once as it takes to occupy all cores. The last take longest, so they start first."""
+    spark, workers = examples.sparkSession, min(candidate.schedule().workers for candidate in candidates)
+    n_at_once = math.ceil(cores(spark) / workers)
+    return side_by_side(spark, lambda candidate: candidate.fit(examples), candidates[::-1], n_at_once)[::-1]
+
+
 def _split(digits: DataFrame, name: str) -> DataFrame:
     return labelled_vectors(digits.where(F.col("split") == name))

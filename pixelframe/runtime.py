@@ -8,11 +8,12 @@ import tempfile
 import uuid
 import weakref
 import zipfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
-from pyspark import Broadcast, SparkContext, SparkFiles, cloudpickle
+from pyspark import Broadcast, SparkContext, SparkFiles, cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ BROADCAST_BYTES = 32 << 20
 MAX_MODEL_BYTES = 512 << 20
 SPLITS_PER_TASK = 8
 
+_CACHE_SETTINGS = {"spark.sql.inMemoryColumnarStorage.batchSize": 256}
 _MAX_EXPECTED_CORES = 16_384
 _contexts_with_package: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
@@ -60,7 +62,7 @@ def run(df: DataFrame) -> None:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Hold ``df`` on the executors while an iterative algorithm runs, in blocks small enough for wide rows."""
-    with default_settings(df.sparkSession, {"spark.sql.inMemoryColumnarStorage.batchSize": 256}):
+    with default_settings(df.sparkSession, _CACHE_SETTINGS):
         df.persist()
         try:
             yield df
@@ -68,6 +70,18 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
             df.unpersist()
 
 
+def side_by_side(spark: SparkSession, job: Callable, items: Iterable, n_at_once: int) -> list:
+    """``job`` for each item, for jobs that leave cores idle. They start, and their results come, in the items' order.
+
+    What the jobs would otherwise race to set up in the session is set up beforehand.
+    """
+    ship_package(spark)
+    shared_folder(spark)
+    with default_settings(spark, _CACHE_SETTINGS), ThreadPoolExecutor(n_at_once) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        return [future.result() for future in running]
+
+
 def check_model_size(n_bytes: int, what: str) -> None:
     """Refuse a model that is too large for every task to hold a copy."""
     if n_bytes > MAX_MODEL_BYTES:

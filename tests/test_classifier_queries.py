@@ -1,8 +1,13 @@
 """What the queries that train a classifier promise, apart from their accuracy."""
 
+import threading
+from dataclasses import replace
+
 import pytest
 
-from pixelframe.queries import digits, learning
+from pixelframe.operators.classifiers import NetworkClassifier
+from pixelframe.plans import digits as digit_jobs
+from pixelframe.queries import digits, inputs, learning
 from tests.support import builders
 from tests.support.brute_force import Tables
 from tests.support.compare import assert_same_rows, rows_of
@@ -75,3 +80,19 @@ def test_the_settings_with_most_right_validation_predictions_win(spark, sample_t
         assert set(rows.digit_id[rows.is_validation]) == held_out and set(rows.is_winner) == {settings == winner}
         assert rows.confidence.between(0.1, 1).all()
         assert rows.groupby(rows.digit_id.map(pixels)).confidence.nunique().max() == 1
+
+
+def test_candidates_are_fitted_side_by_side_as_they_would_be_alone(spark, tmp_path, monkeypatch):
+    rows = [example("digits", n, n, n % 3, True) for n in range(1, 30)]
+    table = inputs.digits(spark, builders.write_tables(tmp_path / "tables", {"digits": rows}))
+    schedule = replace(digit_jobs.SCHEDULE, epochs=1, workers=2)
+    alone = digit_jobs.score(table, digit_jobs.fit(table, schedule)).select("digit_id", "confidence")
+    both_started, fit, setup = threading.Barrier(2, timeout=30), NetworkClassifier._fit, digit_jobs.learner(schedule)
+
+    def fit_together(candidate, examples):
+        both_started.wait()
+        return fit(candidate, examples)
+
+    monkeypatch.setattr(NetworkClassifier, "_fit", fit_together)
+    found = digit_jobs.search_settings(table, setup, [{setup.epochs: 1}, {setup.epochs: 2}], str(tmp_path / "out"))
+    assert_same_rows(found.where("epochs = 1").select("digit_id", "confidence"), rows_of(alone))
