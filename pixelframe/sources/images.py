@@ -10,6 +10,7 @@ import hashlib
 import math
 import posixpath
 import re
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -42,6 +43,7 @@ DECODING_SETTINGS = {
 }
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTING_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 # Spark's file sources take names with this ending for unfinished uploads, and never open them.
 _SHUNNED_NAME = r"\._COPYING_(/|\z)"
 
@@ -179,9 +181,7 @@ def stream_images(
     spark.conf.set(_LISTING_TASKS, spark.conf.get(_LISTING_TASKS, None) or cores(spark))
     folder = Folder.at(root)
     store, key = folder.top, F.col("object_key")
-    reader = spark.readStream.format("image").options(**_READ_OPTIONS, **file_stream_options(files_per_batch))
-    schema = "image struct<origin: string, height: int, width: int, nChannels: int, mode: int, data: binary>"
-    files = _by_key(reader.schema(schema).load(_pattern(folder))).where(~_is_hidden(key, [folder.path.lstrip("/")]))
+    files = _watch(spark, folder, files_per_batch).where(~_is_hidden(key, [folder.path.lstrip("/")]))
     fields = (F.col("image")[name].alias(name) for name in FIELDS)
     images = files.coalesce(cores(spark)).select(key, _origin(store, _base_of([folder], base)), *fields)
 
@@ -192,6 +192,27 @@ def stream_images(
     return work(images).drop("data").withColumn("is_decoded", is_decoded).drop("object_key", *FIELDS)
 
 
+def _watch(spark: SparkSession, folder: Folder, files_per_batch: int) -> DataFrame:
+    """A stream ``(object_key, image)`` of the files below a folder.
+
+    A file stream keeps its index on the driver, and builds it anew when it is defined, when it starts and for each
+    batch. On a mounted disk a file is looked up directly, where a task would send back half a kilobyte about it every
+    time; remote stores are slow to answer, and are listed by tasks. The source reads that setting for as long as it
+    runs, so it is defined in a session of its own, which leaves the caller's other scans as they are.
+    """
+    own, view = spark.newSession(), f"watched_{uuid.uuid4().hex}"
+    settings = ({_LISTING_THRESHOLD: 2**31 - 1} if folder.is_mounted else {}) | spark.conf.getAll
+    for name, value in settings.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    reader = own.readStream.format("image").options(**_READ_OPTIONS, **file_stream_options(files_per_batch))
+    schema = "image struct<origin: string, height: int, width: int, nChannels: int, mode: int, data: binary>"
+    _by_key(reader.schema(schema).load(_pattern(folder))).createGlobalTempView(view)
+    try:
+        return spark.readStream.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def _inspect(entries: DataFrame, store: Folder, copies: Folder) -> DataFrame:
     def inspect(entry: tuple) -> tuple:
         key, is_folder, n_bytes, is_selected, flaw, is_shunned = entry

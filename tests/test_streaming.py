@@ -14,6 +14,7 @@ from pixelframe.streaming.output import Output
 from tests.support import builders
 from tests.support.brute_force import BruteForce
 from tests.support.compare import assert_same_rows, rows_of, run_sql
+from tests.support.jobs import stages_of, started_jobs
 
 
 @pytest.fixture
@@ -121,3 +122,13 @@ def test_a_restarted_watch_classifies_only_the_new_files(spark, tmp_path):
         root = builders.write_files(tmp_path / "tree", {key: builders.png(builders.picture(1))})
         table = files.classify_new_files(spark, root, builders.tiny_backbone(), output, base=root).finish()
     assert sorted(rows_of(table.select("origin"))) == [("a/1.png",), ("b/2.png",)]
+
+
+def test_no_task_sends_the_listing_of_a_mounted_tree_to_the_driver(spark, tmp_path):
+    tree = dict.fromkeys((f"{n}/1.png" for n in range(40)), builders.png(builders.picture(1)))
+    root, output = builders.write_files(tmp_path / "tree", tree), Output(str(tmp_path / "out"))
+    with started_jobs(spark) as jobs:
+        table = files.classify_new_files(spark, root, builders.tiny_backbone(), output, base=root).finish()
+    descriptions = [stage.description().toString() for stage in stages_of(spark, jobs)]
+    assert descriptions and not any("Listing leaf files" in description for description in descriptions)
+    assert sorted(row.origin for row in table.collect()) == sorted(tree)
