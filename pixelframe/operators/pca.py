@@ -18,7 +18,7 @@ from pixelframe.batches import Batches, matrix_udf, slices, to_matrix
 from pixelframe.functions.vectors import EMBEDDING_SIZE
 from pixelframe.operators.features import as_array
 from pixelframe.operators.sums import sum_over_tasks
-from pixelframe.runtime import broadcast_model, check_model_size
+from pixelframe.runtime import broadcast_model, check_model_size, small_batches
 from pixelframe.sources.model_files import read_arrays, write_arrays
 
 MAX_SIZE = 4096
@@ -178,7 +178,8 @@ def moments_by_group(
             sums[number, size + 1 :] = product[_upper_triangle(size)]
         return sums.ravel() if products else None
 
-    totals = sum_over_tasks(df.select(group, "features"), task_moments, n_groups * n_sums, n_tasks=n_tasks)
+    with small_batches(df.sparkSession):
+        totals = sum_over_tasks(df.select(group, "features"), task_moments, n_groups * n_sums, n_tasks=n_tasks)
     totals = totals.reshape(n_groups, n_sums)
     if not np.isfinite(totals[:, : size + 1]).all():
         raise ValueError("Vectors hold null, NaN or infinite values; filter them with functions.vectors.is_sound")

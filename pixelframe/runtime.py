@@ -181,6 +181,11 @@ def full_parallelism(spark: SparkSession) -> AbstractContextManager[None]:
     return default_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"})
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, hand Python 8 MB at a time. A task may run several workers, and each holds several batches."""
+    return default_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": 8 << 20})
+
+
 def collect_if_small(keys: DataFrame) -> DataFrame | None:
     """A local copy of a table of keys, or None if it has too many rows or bytes to broadcast."""
     head = keys.limit(BROADCAST_ROWS + 1).toArrow()

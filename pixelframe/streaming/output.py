@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pixelframe.runtime import cores, default_settings, forced_settings
+from pixelframe.runtime import cores, default_settings, forced_settings, small_batches
 from pixelframe.sources.keyed_table import KeyedTable
 from pixelframe.sources.tables import literal_reader
 
@@ -74,5 +74,9 @@ class Output:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         # A query keeps the settings it starts with. Adaptive execution cannot merge needless state partitions.
         n_partitions = self.state_partitions or spark.conf.get(_PARTITIONS, None) or max(cores(spark), 8)
-        with default_settings(spark, _STATE_SETTINGS), forced_settings(spark, {_PARTITIONS: n_partitions}):
+        with (
+            default_settings(spark, _STATE_SETTINGS),
+            forced_settings(spark, {_PARTITIONS: n_partitions}),
+            small_batches(spark),
+        ):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()

@@ -15,3 +15,11 @@ def started_jobs(spark):
         context.removeJobTag(tag)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     jobs += context._jsc.sc().statusTracker().getJobIdsForTag(tag)
+
+
+def stages_of(spark, jobs):
+    """Spark's figures for each stage that these jobs have run."""
+    tracker, store = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
+    numbers = sorted({number for job in jobs for number in tracker.getJobInfo(job).stageIds})
+    stages = [store.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
+    return [stage for stage in stages if stage.numCompleteTasks()]

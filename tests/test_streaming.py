@@ -3,9 +3,13 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from pixelframe.batches import batch_udf
 from pixelframe.functions.paths import is_training
+from pixelframe.operators.pca import fit_pca
 from pixelframe.plans.projection import fit_image_axes
 from pixelframe.queries import inputs, streams
 from pixelframe.sources.tables import stream_table
@@ -132,3 +136,16 @@ def test_no_task_sends_the_listing_of_a_mounted_tree_to_the_driver(spark, tmp_pa
     descriptions = [stage.description().toString() for stage in stages_of(spark, jobs)]
     assert descriptions and not any("Listing leaf files" in description for description in descriptions)
     assert sorted(row.origin for row in table.collect()) == sorted(tree)
+
+
+def test_wide_rows_reach_python_in_small_batches_when_fitting_and_when_streaming(spark, tmp_path):
+    def megabytes(values):
+        return pa.array([[values.nbytes / 2**20]] * len(values))
+
+    batch_size = batch_udf(megabytes, "array<double>", rows=10_000)(F.rpad(F.col("id").cast("string"), 1 << 20, "x"))
+    ids = spark.range(40, numPartitions=1)
+    assert fit_pca(ids, 1, batch_size, size=1).mean[0] < 10
+    ids.write.parquet(f"{tmp_path}/ids")
+    feed = spark.readStream.schema(ids.schema).parquet(f"{tmp_path}/ids")
+    sizes = Output(f"{tmp_path}/out").append(feed.select(batch_size[0].alias("size"))).finish()
+    assert sizes.where("size < 10").count() == 40
