Cut the per-photo network work of grey_colour_agreement

Symptom: grey_colour_agreement took 1,353 CPU seconds per GB on 30,000 photos, nearly all of it in Python.
Evidence: One stage holds the cost. Each grey image was copied into three equal channels and convolved as colour, all images were copied again into a stack, and the widest layer and the head kept leaving the processor's cache.
Fix: Pass images through the network one by one, grey ones as a single channel against summed weights; pool the widest layer in blocks, run the head on more embeddings at once, and skip the network for photos that are already grey. Precision is unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 667 -> 526 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 52 -> 39 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2889 -> 1826 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 2.30 GB, longest task 104 -> 69 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 572 -> 453 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 44 -> 34 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import cached_property
+from functools import cached_property, lru_cache
 from typing import Protocol
 
 import numpy as np
 
-from pixelframe.kernels.layers import Network, forward, pool, softmax
+from pixelframe.kernels.layers import Layer, Network, forward, pool, softmax
 from pixelframe.kernels.pixels import RESNET50_INPUT, InputSpec
 
 FEATURE_MAP, EMBEDDING, PROBABILITIES, LOGITS = "feature_map", "embedding", "probabilities", "logits"
 
+_BLOCK_CHANNELS = 128
+
 
 class Backbone(Protocol):
     """What the inference operators need from a model. It must be picklable."""
@@ -47,15 +49,19 @@ class LayerBackbone:
     def trunk(self) -> Network:
         return [layer for layer in self.layers if layer.activation != "softmax"]
 
-    def run(self, fitted: np.ndarray, outputs: Sequence[str]) -> list[np.ndarray]:
+    def run(self, fitted: Iterable[np.ndarray], outputs: Sequence[str]) -> list[np.ndarray]:
+        """Besides a stack, this takes images that come one by one, and grey ones as a single channel."""
         trunk, head = self._on_bytes[: len(self.trunk)], self._on_bytes[len(self.trunk) :]
         results = {FEATURE_MAP: [], EMBEDDING: []}
         # One image at a time stays in the processor's cache, and gives the same bits wherever it sits in a batch.
         for image in fitted:
-            grid = forward(trunk, image[None])
-            results[EMBEDDING].append(pool(grid)[0])
+            layers = self._trunk_on_grey if image.shape[2] == 1 else trunk
             if FEATURE_MAP in outputs:
+                grid = forward(layers, image[None])
+                results[EMBEDDING].append(pool(grid)[0])
                 results[FEATURE_MAP].append(grid.ravel().astype(np.float32))
+            else:
+                results[EMBEDDING].append(_pooled_outputs(layers[-1], forward(layers[:-1], image[None])))
         if PROBABILITIES in outputs:
             if not head:
                 raise ValueError("The model has no softmax layer")
@@ -90,6 +96,29 @@ class LayerBackbone:
         bias = first.bias - np.tile(self.spec.means, first.kernel**2) @ weights
         return [replace(first, weights=weights, bias=bias), *rest]
 
+    @cached_property
+    def _trunk_on_grey(self) -> Network:
+        """The trunk for one channel that stands for three equal ones, whose weights therefore add up."""
+        first, *rest = self._on_bytes[: len(self.trunk)]
+        return [replace(first, weights=first.weights.reshape(first.kernel**2, 3, -1).sum(axis=1)), *rest]
+
+
+def _pooled_outputs(layer: Layer, grid: np.ndarray) -> np.ndarray:
+    """A convolution's mean outputs over the cells of one image, for when its feature map is not wanted."""
+    cells = layer.gather(grid).reshape(-1, len(layer.weights))
+    ones = np.ones(len(cells), cells.dtype)
+    blocks = np.column_stack([cells, ones]) @ _weight_blocks(layer)
+    if layer.activation == "relu":
+        np.maximum(blocks, np.zeros_like(blocks[0]), out=blocks)
+    return (ones @ blocks).ravel() / len(cells)
+
+
+@lru_cache(maxsize=2)
+def _weight_blocks(layer: Layer) -> np.ndarray:
+    """The weights with the bias as a last row, cut into equal blocks of channels that fit the processor's cache."""
+    n_blocks, left_over = divmod(len(layer.bias), _BLOCK_CHANNELS)
+    return np.stack(np.hsplit(np.vstack([layer.weights, layer.bias]), 1 if left_over else n_blocks))
+
 
 @dataclass(frozen=True, eq=False)
 class OnnxBackbone:

@@ -25,6 +25,11 @@ def to_rgb(image: np.ndarray) -> np.ndarray:
     return np.dstack([colour[:, :, 2], colour[:, :, 1], colour[:, :, 0]])
 
 
+def has_colour(image: np.ndarray) -> bool:
+    """Whether the three colours differ in any pixel."""
+    return image.shape[2] > 1 and any((image[:, :, channel] != image[:, :, 0]).any() for channel in (1, 2))
+
+
 def to_grey(image: np.ndarray) -> np.ndarray:
     """One channel: the plain mean of the three colours, rounded down."""
     if image.shape[2] == 1:

@@ -5,25 +5,29 @@ For images, resizing, normalising and inference are one step, so input tensors n
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pixelframe.batches import batch_udf, from_matrix, matrix_udf
+from pixelframe.batches import batch_udf, from_matrix, matrix_udf, slices
 from pixelframe.functions.images import image, tensor_udf, unpack_images
 from pixelframe.kernels import pixels
-from pixelframe.kernels.backbones import EMBEDDING, FEATURE_MAP, PROBABILITIES, Backbone
+from pixelframe.kernels.backbones import EMBEDDING, FEATURE_MAP, PROBABILITIES, Backbone, LayerBackbone
 from pixelframe.kernels.layers import Network, forward
 from pixelframe.operators.images import valid_images
 from pixelframe.runtime import broadcast_model
 
 BATCH_SIZE = 32
 
+# Images that come one by one are not held together, so more of them can share one reading of the head's weights.
+_UNSTACKED_BATCH_SIZE = 128
+
 Predict = Callable[[np.ndarray], np.ndarray]
 
 
@@ -105,15 +109,15 @@ def colour_dependence(images: DataFrame, model: Backbone) -> DataFrame:
     handle = broadcast_model(model)
 
     def compare(batch: pa.Array) -> pa.Array:
-        network = handle.value
-        colour = [network.spec.fit(samples) for samples in unpack_images(batch)]
-        grey = [pixels.to_bgr(pixels.to_grey(samples)) for samples in colour]
-        embeddings, probabilities = network.run(np.stack(colour + grey), (EMBEDDING, PROBABILITIES))
-        distances = np.linalg.norm(np.subtract(*np.split(embeddings.astype(np.float64), 2)), axis=1)
-        same_class = np.equal(*np.split(probabilities.argmax(axis=1), 2))
+        coloured = np.array([pixels.has_colour(samples) for samples in _each_image(batch)])
+        same_class, distances = np.ones(len(batch), bool), np.zeros(len(batch))
+        if coloured.any():
+            photos = compress(_each_image(batch), coloured)
+            same_class[coloured], distances[coloured] = _colour_changes(handle.value, photos)
         return pa.StructArray.from_arrays([same_class, distances], ["same_class", "distance"])
 
-    change = batch_udf(compare, "same_class boolean, distance double", BATCH_SIZE // 2)(image())
+    batch_size = _UNSTACKED_BATCH_SIZE if isinstance(model, LayerBackbone) else BATCH_SIZE
+    change = batch_udf(compare, "same_class boolean, distance double", batch_size // 2)(image())
     return (
         valid_images(images)
         .select("label", change.alias("change"))
@@ -136,6 +140,22 @@ class _Lazy:
         return self.make()
 
 
+def _each_image(batch: pa.Array) -> Iterator[np.ndarray]:
+    """Unpacking copies the pixels, so it is done for a few images at a time."""
+    for part in slices([batch], BATCH_SIZE // 2):
+        yield from unpack_images(part)
+
+
+def _colour_changes(model: Backbone, photos: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """For each photo, whether it keeps its top class in grey, and the distance between its two embeddings."""
+    fitted = (version for colour in map(model.spec.fit, photos) for version in (colour, pixels.to_grey(colour)))
+    if not isinstance(model, LayerBackbone):
+        fitted = np.stack([pixels.to_bgr(samples) for samples in fitted])
+    embeddings, probabilities = model.run(fitted, (EMBEDDING, PROBABILITIES))
+    classes, moves = probabilities.argmax(axis=1), np.subtract(embeddings[::2], embeddings[1::2], dtype=np.float64)
+    return classes[::2] == classes[1::2], np.linalg.norm(moves, axis=1)
+
+
 def _one_output(images: Column | str, model: Backbone, output: str) -> Column:
     handle = broadcast_model(model)
 

@@ -9,6 +9,7 @@ import pytest
 from pixelframe import runtime
 from pixelframe.batches import small_table
 from pixelframe.functions.images import image, model_input
+from pixelframe.kernels.backbones import LayerBackbone
 from pixelframe.kernels.layers import forward
 from pixelframe.kernels.pixels import InputSpec
 from pixelframe.operators import inference
@@ -16,7 +17,7 @@ from pixelframe.queries.network import pretrained_network_features
 from pixelframe.sources.model_files import read_backbone, write_layers
 from pixelframe.sources.tables import IMAGE_FIELDS
 from tests.support.brute_force import Tables
-from tests.support.builders import image_row, picture, tiny_backbone, write_tables
+from tests.support.builders import conv_layers, image_row, picture, tiny_backbone, write_tables
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.onnx_files import write_onnx
 
@@ -65,6 +66,59 @@ def test_an_embedding_does_not_depend_on_its_neighbours(spark):
     assert embedded.distinct().count() == 3
 
 
+@pytest.mark.parametrize("activation", ["relu", "linear"])
+@pytest.mark.parametrize("shapes", [[(2, 3, 256)], [(2, 3, 4), (2, 4, 130)], [(1, 3, 4), (2, 4, 5), (1, 5, 384)]])
+def test_one_grey_channel_without_a_feature_map_is_embedded_like_three_with_one(shapes, activation):
+    *stem, last, head = conv_layers(shapes, 5)
+    model = LayerBackbone([*stem, replace(last, activation=activation), head], OTHER_SPEC)
+    greys = [picture(n, 8, 12, 1) for n in range(3)]
+    for got, wanted in zip(model.run(iter(greys), OUTPUTS[1:]), model.run(np.repeat(greys, 3, axis=3), OUTPUTS)[1:]):
+        np.testing.assert_allclose(got, wanted, rtol=1e-6, atol=1e-6)
+
+
+def labelled_photos(spark, pictures, *other_rows):
+    rows = [*(image_row(label, samples) for label, samples in pictures), *other_rows]
+    return small_table(spark, rows, IMAGE_FIELDS).withColumnRenamed("origin", "label").coalesce(1)
+
+
+@pytest.mark.parametrize("as_onnx", [False, True])
+def test_colour_dependence_equals_two_whole_runs_for_every_valid_photo(spark, tmp_path, as_onnx):
+    model, changes = tiny_backbone(OTHER_SPEC), {}
+    pictures = [(("a", None, "b", "a")[n % 4], picture(n % 50, channels=(1, 3, 4)[n % 3])) for n in range(200)]
+    for label, samples in pictures:
+        colour = OTHER_SPEC.fit(samples)
+        both = np.uint8([colour, np.dstack([colour.sum(axis=2) // 3] * 3)])
+        _, embeddings, probabilities = model.run(both, OUTPUTS)
+        change = np.equal(*probabilities.argmax(axis=1)), np.linalg.norm(np.subtract(*embeddings))
+        changes.setdefault(label, []).append(change)
+    columns = {label: zip(*rows) for label, rows in changes.items()}
+    expected = [(label, len(same), sum(same), np.mean(far), max(far)) for label, (same, far) in columns.items()]
+
+    if as_onnx:
+        write_onnx(model, f"{tmp_path}/model.onnx")
+        model = read_backbone(f"{tmp_path}/model.onnx", replace(OTHER_SPEC, channels_first=True))
+    table = labelled_photos(spark, pictures, ("a", 1, 1, 3, 16, b""), ("c", None, None, None, None, None))
+    assert_same_rows(inference.colour_dependence(table, model), expected, 1e-5)
+    assert inference.colour_dependence(table.limit(0), model).count() == 0
+
+
+def test_grey_versions_are_run_as_one_channel_and_grey_photos_not_at_all(spark):
+    channels = spark.sparkContext.accumulator(0)
+
+    class Counting(LayerBackbone):
+        def run(self, fitted, outputs):
+            fitted = list(fitted)
+            channels.add(sum(samples.shape[2] for samples in fitted))
+            return super().run(fitted, outputs)
+
+    model, grey = Counting(tiny_backbone().layers, OTHER_SPEC), picture(1, channels=1)
+    greys = [("grey", samples) for samples in (grey, np.dstack([grey] * 3), np.dstack([grey] * 3 + [255 - grey]))]
+    assert rows_of(inference.colour_dependence(labelled_photos(spark, greys), model)) == [("grey", 3, 3, 0.0, 0.0)]
+    assert channels.value == 0
+    rows_of(inference.colour_dependence(labelled_photos(spark, [*greys, ("colour", picture(2))]), model))
+    assert channels.value == 3 + 1
+
+
 def test_top_classes_put_the_lower_class_first_on_ties(spark):
     rows = small_table(spark, [([0.25, 0.125, 0.25, 0.125, 0.25],), ([1.0],)], "p array<float>")
     assert rows_of(rows.select(inference.top_classes("p", 4)["class_no"])) == [([0, 2, 4, 1],), ([0],)]
