@@ -166,6 +166,11 @@ def with_task_count(df: DataFrame) -> tuple[DataFrame, int]:
     return DataFrame(spark._jsparkSession.createDataFrame(rows, df._jdf.schema()), spark), rows.getNumPartitions()
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The planner's estimate of a table's size, which takes no job. It is huge for a source of unknown size."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def is_small_scan(scan: DataFrame) -> bool:
     """Whether a scan has no more splits than there are cores. All its rows may then lie in a single row group."""
     return scan.rdd.getNumPartitions() <= cores(scan.sparkSession)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelframe.functions.vectors import EMBEDDING_SIZE, is_sound
 from pixelframe.operators.metrics import is_correct, is_scored
 from pixelframe.operators.pca import Moments, PrincipalAxes, measure_moments
+from pixelframe.runtime import SPLITS_PER_TASK, cores, estimated_bytes
 from pixelframe.sources.model_files import model_exists, read_arrays, write_arrays
 from pixelframe.streaming.output import Output, StreamJob
 from pixelframe.streaming.redelivery import once_each
@@ -21,7 +24,7 @@ def refresh_axes(stored: DataFrame, output: Output, k: int = 2, size: int = EMBE
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         # A replayed batch is computed too, because only that commits the state of the de-duplication.
-        fresh = measure_moments(batch, size=size)
+        fresh = measure_moments(batch, size=size, n_tasks=_summing_tasks(batch, size))
         last_id, moments = _read_moments(output, size)
         if batch_id > last_id:
             write_arrays({"batch_id": batch_id, "sums": (moments + fresh).sums}, _moments_path(output))
@@ -52,6 +55,16 @@ def track_accuracy(scores: DataFrame, output: Output) -> StreamJob:
     return output.upsert(days, keys)
 
 
+def _summing_tasks(batch: DataFrame, size: int) -> int:
+    """A task shuffles whole moments, however few its rows, so it is worth starting only for as many bytes of input.
+
+    Counting the batch would de-duplicate it twice. No task takes on more than ``SPLITS_PER_TASK`` state partitions.
+    """
+    n_partitions = batch.rdd.getNumPartitions()
+    worthwhile = estimated_bytes(batch) // Moments.empty(size).sums.nbytes
+    return max(min(worthwhile, cores(batch.sparkSession), n_partitions), math.ceil(n_partitions / SPLITS_PER_TASK))
+
+
 def _moments_path(output: Output) -> str:
     return f"{output.folder}/moments.npz"
 

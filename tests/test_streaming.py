@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -95,6 +96,33 @@ def test_running_moments_count_each_vector_once(replay, awkward_tables):
     assert_same_rows(summary, BruteForce(awkward_tables).stream_pca_refresh())
 
 
+@pytest.mark.parametrize("n_vectors, state_partitions, n_tasks", [(30, 12, 2), (30, 24, 3), (1000, 12, 4)])
+def test_the_tasks_that_sum_moments_follow_the_batch_and_the_state(
+    spark, tmp_path, n_vectors, state_partitions, n_tasks
+):
+    vectors = np.random.default_rng(0).random((n_vectors, 128), np.float32)
+    rows = [(f"a/{n}", builders.day(0), vector) for n, vector in enumerate(vectors)]
+    builders.write_rows(tmp_path / "stored_features.parquet", "stored_features", rows)
+    output = Output(str(tmp_path / "out"), state_partitions=state_partitions)
+    with started_jobs(spark) as jobs:
+        monitors.refresh_axes(stream_table(spark, str(tmp_path), "stored_features"), output, size=128).finish()
+    assert [stage.numCompleteTasks() for stage in stages_of(spark, jobs) if stage.shuffleReadRecords()] == [n_tasks]
+    assert monitors.current_axes(output, size=128).n_vectors == n_vectors
+
+
+def test_state_partitions_that_share_a_task_remember_their_origins_after_a_restart(spark, tmp_path):
+    vectors = np.random.default_rng(0).random((60, 64), np.float32)
+    rows = [(f"a/{n}" if n else None, builders.day(0), vector.tolist()) for n, vector in enumerate(vectors)]
+    broken = [("a/59", None, vector) for vector in (None, [], [np.nan] * 64, [None] * 64)]
+    output = Output(str(tmp_path / "out"), state_partitions=12)
+    for number, (batch, n_seen) in enumerate([(broken, 0), (rows[:40] * 2, 40), ([], 40), (rows + broken, 60)]):
+        builders.write_rows(tmp_path / f"stored_features.parquet/{number}", "stored_features", batch)
+        monitors.refresh_axes(stream_table(spark, str(tmp_path), "stored_features"), output, size=64).finish()
+        axes = monitors.current_axes(output, size=64)
+        assert axes.n_vectors == n_seen
+    np.testing.assert_allclose(axes.eigenvalues, np.linalg.eigvalsh(np.cov(vectors.T))[:-3:-1], rtol=1e-9)
+
+
 def test_each_file_is_uploaded_and_logged_once(replay, awkward_tables, tmp_path):
     bucket = tmp_path / "bucket"
     log = replay("local_files", lambda disk, output: files.upload_new_files(disk, str(bucket), output, inputs.CAMERA))
